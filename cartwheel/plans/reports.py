@@ -186,3 +186,147 @@ def quality_report_all(spark: SparkSession, source_dir: str) -> DataFrame:
     row_count = F.col("passed") + F.col("failed")
     return out.select("entity", "rule", row_count.alias("row_count"), "passed", "failed",
                       (F.col("failed") / row_count).alias("failed_share"))
+
+
+# Reference SQL (DuckDB dialect) for the reports above, over the raw tables.
+from cartwheel.operators.cleaning import CLEAN_SQL
+from cartwheel.plans.gold import FIRST_PURCHASE_CTE
+
+_EV = CLEAN_SQL["events"]
+_OR = CLEAN_SQL["orders"]
+_ACTIVE = "user_id IS NOT NULL AND event_time IS NOT NULL"
+_SALES = "status = 'completed' AND price > 0"
+
+WEEKLY_ACTIVE_USERS_ISO_SQL = f"""WITH {_EV}
+SELECT CAST(yearweek(event_time) // 100 AS INTEGER) AS year, CAST(weekofyear(event_time) AS INTEGER) AS week_number,
+       count(DISTINCT user_id) AS weekly_active_users
+FROM clean_events WHERE {_ACTIVE} GROUP BY 1, 2"""
+
+FIRST_PURCHASE_SQL = f"WITH {_OR}, {FIRST_PURCHASE_CTE} SELECT * FROM first_purchase"
+
+COHORT_RETENTION_RATES_SQL = f"""WITH {_OR}, {FIRST_PURCHASE_CTE},
+cells AS (
+  SELECT year(fp.first_purchase_date) AS cy, month(fp.first_purchase_date) AS cm,
+         year(o.order_date) AS ay, month(o.order_date) AS am, count(DISTINCT o.user_id) AS retained
+  FROM clean_orders o JOIN first_purchase fp ON o.user_id = fp.user_id
+  WHERE o.status = 'completed' GROUP BY 1, 2, 3, 4),
+sizes AS (
+  SELECT year(first_purchase_date) AS cy, month(first_purchase_date) AS cm, count(DISTINCT user_id) AS n
+  FROM first_purchase WHERE first_purchase_date IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(c.cy AS INTEGER) AS cohort_year, CAST(c.cm AS INTEGER) AS cohort_month,
+       CAST((c.ay * 12 + c.am) - (c.cy * 12 + c.cm) AS INTEGER) AS months_since,
+       s.n AS cohort_size, c.retained AS retained_users, c.retained / s.n AS retention_rate
+FROM cells c JOIN sizes s ON c.cy = s.cy AND c.cm = s.cm
+WHERE c.ay IS NOT NULL AND c.am IS NOT NULL"""
+
+_KPI = """sum(price) AS total_revenue, count(DISTINCT order_id) AS total_orders,
+       count(DISTINCT user_id) AS unique_customers,
+       CASE WHEN count(DISTINCT order_id) > 0 THEN sum(price) / count(DISTINCT order_id) END AS average_order_value"""
+
+SALES_KPIS_SQL = f"WITH {_OR} SELECT {_KPI} FROM clean_orders WHERE {_SALES}"
+SALES_KPIS_DAILY_SQL = (f"WITH {_OR} SELECT CAST(order_date AS DATE) AS period, {_KPI} "
+                        f"FROM clean_orders WHERE {_SALES} GROUP BY 1")
+SALES_KPIS_WEEKLY_SQL = (f"WITH {_OR} SELECT CAST(date_trunc('week', order_date) AS DATE) AS period, {_KPI} "
+                         f"FROM clean_orders WHERE {_SALES} GROUP BY 1")
+SALES_KPIS_MONTHLY_SQL = (f"WITH {_OR} SELECT CAST(date_trunc('month', order_date) AS DATE) AS period, {_KPI} "
+                          f"FROM clean_orders WHERE {_SALES} GROUP BY 1")
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""WITH {_OR}
+SELECT user_id, count(DISTINCT order_id) AS orders, sum(price) AS revenue,
+       min(CAST(order_date AS DATE)) AS first_order_date, max(CAST(order_date AS DATE)) AS last_order_date,
+       CASE WHEN count(DISTINCT order_id) > 0 THEN sum(price) / count(DISTINCT order_id) END AS average_order_value
+FROM clean_orders WHERE {_SALES} AND user_id IS NOT NULL GROUP BY user_id"""
+
+ORDER_STATUS_SUMMARY_SQL = f"""WITH {_OR}
+SELECT status, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       sum(CASE WHEN price > 0 THEN price END) AS line_value,
+       coalesce(status IN ('completed', 'cancelled', 'pending'), false) AS allowed
+FROM clean_orders GROUP BY status"""
+
+PAYMENT_METHOD_MIX_SQL = f"""WITH {CLEAN_SQL['payments']}
+SELECT payment_method, count(*) AS attempts, count(*) FILTER (WHERE payment_status = 'success') AS successful,
+       count(*) FILTER (WHERE payment_status = 'success') / count(*) AS success_rate,
+       sum(amount) FILTER (WHERE payment_status = 'success') AS success_amount
+FROM clean_payments GROUP BY payment_method"""
+
+PAYMENT_RECONCILIATION_SQL = f"""WITH {_OR}, {CLEAN_SQL['payments']},
+lines AS (SELECT DISTINCT order_id, user_id, product_id, quantity, price, order_date, status FROM clean_orders),
+pays AS (SELECT DISTINCT payment_id, order_id, amount, payment_method, payment_status FROM clean_payments),
+t AS (SELECT order_id, sum(price) AS order_total FROM lines WHERE order_id IS NOT NULL GROUP BY order_id),
+p AS (SELECT order_id, sum(amount) FILTER (WHERE payment_status = 'success') AS paid_amount
+      FROM pays WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT coalesce(t.order_id, p.order_id) AS order_id, t.order_total, p.paid_amount,
+       p.paid_amount - t.order_total AS difference,
+       CASE WHEN t.order_id IS NULL THEN 'orphan_payment'
+            WHEN p.paid_amount IS NULL THEN 'unpaid'
+            WHEN abs(p.paid_amount - t.order_total) <= 0.01 THEN 'match'
+            ELSE 'mismatch' END AS reconciliation
+FROM t FULL OUTER JOIN p ON t.order_id = p.order_id"""
+
+HOURLY_TRAFFIC_PROFILE_SQL = f"""WITH {_EV}
+SELECT CAST(isodow(event_time) AS INTEGER) AS day_of_week, CAST(hour(event_time) AS INTEGER) AS hour_of_day,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM clean_events WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+
+STICKINESS_DAU_MAU_SQL = f"""WITH {_EV},
+d AS (SELECT CAST(event_time AS DATE) AS activity_date, count(DISTINCT user_id) AS dau
+      FROM clean_events WHERE {_ACTIVE} GROUP BY 1),
+m AS (SELECT date_trunc('month', event_time) AS ms, count(DISTINCT user_id) AS mau
+      FROM clean_events WHERE {_ACTIVE} GROUP BY 1)
+SELECT d.activity_date, d.dau AS daily_active_users, m.mau AS monthly_active_users, d.dau / m.mau AS stickiness
+FROM d JOIN m ON date_trunc('month', d.activity_date) = m.ms"""
+
+ROLLING_7DAY_ACTIVE_USERS_SQL = f"""WITH {_EV},
+ud AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS d FROM clean_events WHERE {_ACTIVE}),
+days AS (SELECT DISTINCT d FROM ud)
+SELECT days.d AS activity_date, count(DISTINCT ud.user_id) AS active_users_7d
+FROM days JOIN ud ON ud.d BETWEEN days.d - INTERVAL 6 DAY AND days.d
+GROUP BY days.d"""
+
+NEW_VS_RETURNING_DAILY_SQL = f"""WITH {_EV},
+ud AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS d FROM clean_events WHERE {_ACTIVE}),
+f AS (SELECT user_id, min(d) AS fd FROM ud GROUP BY user_id)
+SELECT ud.d AS activity_date, count(*) AS active_users,
+       count(*) FILTER (WHERE f.fd = ud.d) AS new_users,
+       count(*) - count(*) FILTER (WHERE f.fd = ud.d) AS returning_users
+FROM ud JOIN f USING (user_id) GROUP BY ud.d"""
+
+SUSPECTED_BOT_USERS_SQL = f"""WITH {_EV},
+a AS (SELECT user_id, CAST(event_time AS DATE) AS d FROM clean_events WHERE {_ACTIVE}),
+n AS (SELECT count(*) AS total FROM a),
+pd AS (SELECT user_id, d, count(*) AS c FROM a GROUP BY 1, 2),
+pu AS (SELECT user_id, sum(c) AS events, count(*) AS active_days, max(c) AS max_daily_events FROM pd GROUP BY 1)
+SELECT user_id, CAST(events AS BIGINT) AS events, events / total AS event_share, active_days,
+       max_daily_events
+FROM pu, n WHERE events > 0.01 * total"""
+
+LATE_EVENT_REPORT_SQL = f"""WITH {_EV},
+r AS (SELECT CAST(regexp_extract(_source_file, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS arrival_date,
+             event_time FROM clean_events)
+SELECT arrival_date, count(*) AS row_count, count(event_time) AS timed_rows,
+       count(*) FILTER (WHERE arrival_date - CAST(event_time AS DATE) > 1) AS late_rows,
+       CAST(max(arrival_date - CAST(event_time AS DATE)) AS INTEGER) AS max_lag_days
+FROM r GROUP BY arrival_date"""
+
+
+def _quality_sql(entity: str, rules: dict[str, str]) -> str:
+    parts = [f"SELECT '{name}' AS rule, count(*) FILTER (WHERE coalesce({pred}, false)) AS passed, "
+             f"count(*) FILTER (WHERE NOT coalesce({pred}, false)) AS failed FROM clean_{entity}"
+             for name, pred in rules.items()]
+    return f"WITH {CLEAN_SQL[entity]}\n" + "\nUNION ALL ".join(parts)
+
+
+QUALITY_EVENTS_SQL = _quality_sql("events", quality.EVENT_RULES)
+QUALITY_ORDERS_SQL = _quality_sql("orders", quality.ORDER_RULES)
+QUALITY_USERS_SQL = _quality_sql("users", quality.USER_RULES)
+QUALITY_PRODUCTS_SQL = _quality_sql("products", quality.PRODUCT_RULES)
+QUALITY_PAYMENTS_SQL = _quality_sql("payments", quality.PAYMENT_RULES)
+QUALITY_INVENTORY_SQL = _quality_sql("inventory", quality.INVENTORY_RULES)
+QUALITY_REVIEWS_SQL = _quality_sql("reviews", quality.REVIEW_RULES)
+
+QUALITY_REPORT_ALL_SQL = "WITH " + ",\n".join(CLEAN_SQL[e] for e in ENTITIES) + ",\nallq AS (" + "\nUNION ALL ".join(
+    f"SELECT '{e}' AS entity, '{name}' AS rule, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE coalesce({pred}, false)) AS passed, "
+    f"count(*) FILTER (WHERE NOT coalesce({pred}, false)) AS failed FROM clean_{e}"
+    for e in ENTITIES for name, pred in quality.RULES[e].items()
+) + ")\nSELECT entity, rule, row_count, passed, failed, failed / row_count AS failed_share FROM allq"
