@@ -94,3 +94,28 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no committed table at {path}")
     return spark.read.parquet(f"{path}/{_VERSION_PREFIX}{version}")
+
+
+def append_batch_once(df: DataFrame, path: str, batch_id: int) -> bool:
+    """Append one micro-batch to the table at ``path`` exactly once.
+
+    The batch is written to a hidden staging folder and renamed into place as
+    ``batch=<id>``; a batch whose folder already exists (a replay after a
+    failure before the checkpoint commit) is skipped, so neither this table
+    nor a stream reading it sees the rows twice.  Returns whether it wrote.
+    """
+    spark = df.sparkSession
+    target = f"{path}/batch={batch_id}"
+    if exists(spark, target):
+        return False
+    staging = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
+    df.write.parquet(staging)
+    return rename(spark, staging, target)
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows of a table written with ``append_batch_once``, without the batch column."""
+    names = [f.name for f in schema.fields]
+    if not any(n.startswith("batch=") for n in list_names(spark, path)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch=*").select(*names)
