@@ -330,3 +330,119 @@ QUALITY_REPORT_ALL_SQL = "WITH " + ",\n".join(CLEAN_SQL[e] for e in ENTITIES) +
     f"count(*) FILTER (WHERE NOT coalesce({pred}, false)) AS failed FROM clean_{e}"
     for e in ENTITIES for name, pred in quality.RULES[e].items()
 ) + ")\nSELECT entity, rule, row_count, passed, failed, failed / row_count AS failed_share FROM allq"
+
+
+# --- funnels and sessions ---------------------------------------------------
+
+from cartwheel.operators import approx, baskets, customers, funnel, hygiene, models
+
+
+def funnel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_reach(cleaned(spark, source_dir, "events"))
+
+
+def funnel_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_conversion(cleaned(spark, source_dir, "events"))
+
+
+def funnel_reach_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_reach_by_category(cleaned(spark, source_dir, "events"),
+                                           inputs.products_current(spark, source_dir))
+
+
+def cart_abandonment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.cart_abandonment(cleaned(spark, source_dir, "events"))
+
+
+def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.session_summary(cleaned(spark, source_dir, "events"))
+
+
+def inactivity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.inactivity_sessions(cleaned(spark, source_dir, "events"))
+
+
+def product_conversion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.product_conversion_rates(cleaned(spark, source_dir, "events"))
+
+
+# --- hygiene ------------------------------------------------------------------
+
+# Key column of each raw table for the duplicate-key report: its first column.
+RAW_KEYS = {"events": "event_id", "orders": "order_id", "users": "user_id", "products": "product_id",
+            "payments": "payment_id", "inventory": "product_id", "reviews": "review_id"}
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hygiene.orphan_references({e: cleaned(spark, source_dir, e) for e in ENTITIES})
+
+
+def duplicate_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    prepare(spark)
+    parts = [hygiene.duplicate_keys(read_raw(spark, source_dir, e), f"raw_{e}", RAW_KEYS[e]) for e in ENTITIES]
+    return hygiene._union_all(parts)
+
+
+def rescued_columns_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    prepare(spark)
+    parts = [hygiene.rescued_columns(read_raw(spark, source_dir, e), f"raw_{e}") for e in ENTITIES]
+    return hygiene._union_all(parts)
+
+
+def source_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    parts = [hygiene.source_file_audit(cleaned(spark, source_dir, e, keep=("_source_file", "_rescued_data")),
+                                       e, quality.RULES[e]) for e in ENTITIES]
+    return hygiene._union_all(parts)
+
+
+# --- customers ----------------------------------------------------------------
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.rfm_scores(cleaned(spark, source_dir, "orders"))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_segments(rfm_scores(spark, source_dir))
+
+
+def product_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.product_rating_summary(cleaned(spark, source_dir, "reviews"))
+
+
+def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_360(inputs.users_current(spark, source_dir), cleaned(spark, source_dir, "orders"),
+                                  cleaned(spark, source_dir, "events"), cleaned(spark, source_dir, "reviews"))
+
+
+def co_purchase_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.co_purchase_pairs(cleaned(spark, source_dir, "orders"))
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(cleaned(spark, source_dir, "orders"))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.product_recommendations(cleaned(spark, source_dir, "reviews"))
+
+
+def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.purchase_propensity(cleaned(spark, source_dir, "events"))
+
+
+def churn_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.churn_prediction(cleaned(spark, source_dir, "orders"), cleaned(spark, source_dir, "events"))
+
+
+# --- sketches -------------------------------------------------------------------
+
+def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(cleaned(spark, source_dir, "events"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(cleaned(spark, source_dir, "orders"))
+
+
+def approx_top_viewed_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.top_viewed_products(cleaned(spark, source_dir, "events"))

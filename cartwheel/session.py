@@ -29,8 +29,13 @@ def build_session(master: str | None = None, app_name: str = "cartwheel", **conf
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every job needs (all dates and times are UTC)."""
+    """Apply the runtime settings every job needs.
+
+    All dates and times are UTC, and lineage cuts (``DataFrame.checkpoint``)
+    go to the shared checkpoint folder.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    shared_dir(spark)
     return spark
 
 
@@ -44,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
