@@ -72,9 +72,12 @@ def duplicate_keys(raw: DataFrame, table_name: str, key: str, ignore: Sequence[s
 
 def rescued_columns(raw: DataFrame, table_name: str) -> DataFrame:
     """Per rescued column name: rows carrying it and the first and last file it appeared in."""
+    # A value that is not a JSON object yields NULL keys and counts under a NULL name;
+    # an empty object has no keys and counts nowhere.
     keys = F.array_distinct(F.json_object_keys(F.col("_rescued_data")))
+    names = F.coalesce(keys, F.array(F.lit(None).cast("string")))
     return (raw.filter(F.col("_rescued_data").isNotNull())
-            .select(F.explode_outer(keys).alias("column_name"), "_source_file")
+            .select(F.explode(names).alias("column_name"), "_source_file")
             .groupBy("column_name")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.min("_source_file").alias("first_file"),

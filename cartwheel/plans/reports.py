@@ -446,3 +446,150 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_top_viewed_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.top_viewed_products(cleaned(spark, source_dir, "events"))
+
+
+# Reference SQL (DuckDB dialect) for the funnel, session, hygiene and customer reports.
+_ACT = f"active AS (SELECT * FROM clean_events WHERE {_ACTIVE})"
+_SESS = "sess AS (SELECT * FROM active WHERE session_id IS NOT NULL)"
+_STEPS = ("view", "click", "add_to_cart", "purchase")
+
+FUNNEL_REACH_SQL = f"""WITH {_EV}, {_ACT},
+steps(step, event_type) AS (VALUES {", ".join(f"({i + 1}, '{s}')" for i, s in enumerate(_STEPS))}),
+c AS (SELECT s.step, s.event_type, count(DISTINCT a.user_id) AS users
+      FROM steps s LEFT JOIN active a ON a.event_type = s.event_type GROUP BY 1, 2)
+SELECT CAST(step AS INTEGER) AS step, event_type, users,
+       CASE WHEN first_value(users) OVER (ORDER BY step) > 0 THEN users / first_value(users) OVER (ORDER BY step)
+       END AS share_of_first
+FROM c"""
+
+FUNNEL_CONVERSION_SQL = f"""WITH {_EV}, {_ACT}, {_SESS},
+r1 AS (SELECT user_id, session_id, min(event_time) AS t FROM sess WHERE event_type = 'view' GROUP BY 1, 2),
+r2 AS (SELECT s.user_id, s.session_id, min(s.event_time) AS t FROM sess s
+       JOIN r1 ON s.user_id = r1.user_id AND s.session_id = r1.session_id
+       WHERE s.event_type = 'click' AND s.event_time > r1.t GROUP BY 1, 2),
+r3 AS (SELECT s.user_id, s.session_id, min(s.event_time) AS t FROM sess s
+       JOIN r2 ON s.user_id = r2.user_id AND s.session_id = r2.session_id
+       WHERE s.event_type = 'add_to_cart' AND s.event_time > r2.t GROUP BY 1, 2),
+r4 AS (SELECT s.user_id, s.session_id, min(s.event_time) AS t FROM sess s
+       JOIN r3 ON s.user_id = r3.user_id AND s.session_id = r3.session_id
+       WHERE s.event_type = 'purchase' AND s.event_time > r3.t GROUP BY 1, 2),
+c AS (SELECT 1 AS step, 'view' AS event_type, count(*) AS sessions FROM r1
+      UNION ALL SELECT 2, 'click', count(*) FROM r2
+      UNION ALL SELECT 3, 'add_to_cart', count(*) FROM r3
+      UNION ALL SELECT 4, 'purchase', count(*) FROM r4)
+SELECT CAST(step AS INTEGER) AS step, event_type, sessions,
+       CASE WHEN lag(sessions) OVER (ORDER BY step) > 0 THEN sessions / lag(sessions) OVER (ORDER BY step) END
+         AS step_rate,
+       CASE WHEN first_value(sessions) OVER (ORDER BY step) > 0
+            THEN sessions / first_value(sessions) OVER (ORDER BY step) END AS overall_rate
+FROM c"""
+
+CART_ABANDONMENT_SQL = f"""WITH {_EV}, {_ACT}, {_SESS},
+s AS (SELECT user_id, session_id,
+             min(event_time) FILTER (WHERE event_type = 'add_to_cart') AS cart_at,
+             max(event_time) FILTER (WHERE event_type = 'purchase') AS last_purchase
+      FROM sess GROUP BY 1, 2)
+SELECT CAST(year(cart_at) AS INTEGER) AS year, CAST(month(cart_at) AS INTEGER) AS month,
+       count(*) AS cart_sessions,
+       count(*) FILTER (WHERE last_purchase IS NULL OR last_purchase < cart_at) AS abandoned_sessions,
+       count(*) FILTER (WHERE last_purchase IS NULL OR last_purchase < cart_at) / count(*) AS abandonment_rate
+FROM s WHERE cart_at IS NOT NULL GROUP BY 1, 2"""
+
+SESSION_SUMMARY_SQL = f"""WITH {_EV}, {_ACT}, {_SESS}
+SELECT user_id, session_id, min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+       CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS duration_seconds,
+       count(*) AS events, count(DISTINCT product_id) AS distinct_products,
+       coalesce(bool_or(event_type = 'purchase'), false) AS reached_purchase
+FROM sess GROUP BY 1, 2"""
+
+INACTIVITY_SESSIONS_SQL = f"""WITH {_EV}, {_ACT},
+l AS (SELECT user_id, event_time, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS prev
+      FROM active),
+f AS (SELECT *, CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new FROM l),
+n AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY event_time
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sn FROM f)
+SELECT user_id, CAST(sn AS INTEGER) AS session_number, min(event_time) AS session_start,
+       max(event_time) AS session_end, count(*) AS events
+FROM n GROUP BY 1, 2"""
+
+PRODUCT_CONVERSION_RATES_SQL = f"""WITH {_EV}, {_ACT}
+SELECT product_id,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'view') AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS purchasers,
+       count(*) FILTER (WHERE event_type = 'view') AS view_events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchase_events,
+       CASE WHEN count(DISTINCT user_id) FILTER (WHERE event_type = 'view') > 0
+            THEN count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase')
+                 / count(DISTINCT user_id) FILTER (WHERE event_type = 'view') END AS conversion_rate
+FROM active WHERE product_id IS NOT NULL GROUP BY product_id"""
+
+_ALL_CLEAN = ", ".join(CLEAN_SQL[e] for e in ENTITIES)
+
+ORPHAN_REFERENCES_SQL = f"WITH {_ALL_CLEAN}\n" + "\nUNION ALL ".join(
+    f"""SELECT '{c}.{cc}->{p}.{pc}' AS relation, count(*) AS child_rows,
+       count(*) FILTER (WHERE par.v IS NULL) AS dangling,
+       count(DISTINCT ch.v) FILTER (WHERE par.v IS NULL) AS dangling_keys
+FROM (SELECT {cc} AS v FROM clean_{c} WHERE {cc} IS NOT NULL) ch
+LEFT JOIN (SELECT DISTINCT {pc} AS v FROM clean_{p} WHERE {pc} IS NOT NULL) par ON ch.v = par.v"""
+    for c, cc, p, pc in hygiene.RELATIONS)
+
+
+def _raw_cols(entity: str) -> str:
+    from cartwheel.sources.raw import RAW_COLUMNS
+    return ", ".join(list(RAW_COLUMNS[entity]) + ["_rescued_data"])
+
+
+DUPLICATE_KEYS_REPORT_SQL = "\nUNION ALL ".join(
+    f"""SELECT 'raw_{e}' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE {k} IS NULL) AS null_keys,
+       count(DISTINCT {k}) AS distinct_keys,
+       (SELECT count(*) FROM (SELECT {k} FROM raw_{e} WHERE {k} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+         AS repeated_keys,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_raw_cols(e)} FROM raw_{e})) AS duplicate_rows
+FROM raw_{e}""" for e, k in RAW_KEYS.items())
+
+RESCUED_COLUMNS_REPORT_SQL = "\nUNION ALL ".join(
+    f"""SELECT 'raw_{e}' AS table_name, column_name, count(*) AS row_count, min(_source_file) AS first_file,
+       max(_source_file) AS last_file
+FROM (SELECT unnest(coalesce(
+        CASE WHEN json_valid(_rescued_data) AND json_type(_rescued_data) = 'OBJECT'
+             THEN list_distinct(json_keys(_rescued_data)) END, [NULL::VARCHAR])) AS column_name, _source_file
+      FROM raw_{e} WHERE _rescued_data IS NOT NULL)
+GROUP BY column_name""" for e in ENTITIES)
+
+SOURCE_FILE_AUDIT_SQL = f"WITH {_ALL_CLEAN}\n" + "\nUNION ALL ".join(
+    f"""SELECT '{e}' AS entity, _source_file AS source_file, count(*) AS row_count,
+       count(*) FILTER (WHERE NOT ({" AND ".join(f"coalesce({p}, false)" for p in quality.RULES[e].values())}))
+         AS failing_rows,
+       count(_rescued_data) AS rescued_rows
+FROM clean_{e} GROUP BY _source_file""" for e in ENTITIES)
+
+RFM_SCORES_SQL = f"""WITH {_OR},
+u AS (SELECT user_id, CAST(DATE '2025-04-01' - max(CAST(order_date AS DATE)) AS INTEGER) AS recency_days,
+             count(DISTINCT order_id) AS frequency, round(sum(price), 2) AS monetary
+      FROM clean_orders WHERE {_SALES} AND user_id IS NOT NULL AND order_date IS NOT NULL GROUP BY user_id),
+w AS (SELECT *, count(*) OVER () AS n,
+             rank() OVER (ORDER BY recency_days DESC) - 1 AS wr,
+             rank() OVER (ORDER BY frequency) - 1 AS wf,
+             rank() OVER (ORDER BY monetary) - 1 AS wm FROM u),
+s AS (SELECT user_id, recency_days, frequency, monetary,
+             CAST(1 + floor(5 * wr / n) AS INTEGER) AS r_score, CAST(1 + floor(5 * wf / n) AS INTEGER) AS f_score,
+             CAST(1 + floor(5 * wm / n) AS INTEGER) AS m_score FROM w)
+SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm FROM s"""
+
+PRODUCT_RATING_SUMMARY_SQL = f"""WITH {CLEAN_SQL['reviews']},
+d AS (SELECT DISTINCT review_id, user_id, product_id, rating FROM clean_reviews)
+SELECT product_id, count(*) AS reviews, count(DISTINCT user_id) AS reviewers, avg(rating) AS average_rating,
+       avg(CASE WHEN rating = 5 THEN 1.0 ELSE 0.0 END) AS five_star_share
+FROM d WHERE product_id IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY product_id"""
+
+CO_PURCHASE_PAIRS_SQL = f"""WITH {_OR},
+items AS (SELECT DISTINCT order_id, product_id FROM clean_orders
+          WHERE {_SALES} AND order_id IS NOT NULL AND product_id IS NOT NULL),
+b AS (SELECT count(DISTINCT order_id) AS baskets FROM items),
+per AS (SELECT product_id, count(*) AS with_a FROM items GROUP BY 1),
+pairs AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+          FROM items x JOIN items y ON x.order_id = y.order_id AND x.product_id < y.product_id
+          GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT product_a, product_b, orders_together, orders_together / baskets AS support,
+       orders_together / with_a AS confidence_a_to_b
+FROM pairs JOIN per ON per.product_id = pairs.product_a CROSS JOIN b"""

@@ -48,3 +48,28 @@ def test_report_matches_reference_sql(spark, request, name, which):
     source_dir = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert_matches_sql(job(spark, source_dir), source_dir, sql)
+
+
+MORE_CASES = {
+    "funnel_reach": (reports.funnel_reach, reports.FUNNEL_REACH_SQL),
+    "funnel_conversion": (reports.funnel_conversion, reports.FUNNEL_CONVERSION_SQL),
+    "cart_abandonment": (reports.cart_abandonment, reports.CART_ABANDONMENT_SQL),
+    "session_summary": (reports.session_summary, reports.SESSION_SUMMARY_SQL),
+    "inactivity_sessions": (reports.inactivity_sessions, reports.INACTIVITY_SESSIONS_SQL),
+    "product_conversion_rates": (reports.product_conversion_rates, reports.PRODUCT_CONVERSION_RATES_SQL),
+    "orphan_references": (reports.orphan_references, reports.ORPHAN_REFERENCES_SQL),
+    "duplicate_keys_report": (reports.duplicate_keys_report, reports.DUPLICATE_KEYS_REPORT_SQL),
+    "rescued_columns_report": (reports.rescued_columns_report, reports.RESCUED_COLUMNS_REPORT_SQL),
+    "source_file_audit": (reports.source_file_audit, reports.SOURCE_FILE_AUDIT_SQL),
+    "rfm_scores": (reports.rfm_scores, reports.RFM_SCORES_SQL),
+    "product_rating_summary": (reports.product_rating_summary, reports.PRODUCT_RATING_SUMMARY_SQL),
+    "co_purchase_pairs": (reports.co_purchase_pairs, reports.CO_PURCHASE_PAIRS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_more_reports_match_reference_sql(spark, request, name, which):
+    source_dir = request.getfixturevalue(which)
+    job, sql = MORE_CASES[name]
+    assert_matches_sql(job(spark, source_dir), source_dir, sql)
