@@ -17,17 +17,12 @@ from pyspark.sql import functions as F
 _INT_SHAPE = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 _INT_PART = r"^([+-]?[0-9]+)"
 
-# Timestamp shapes accepted for event and signup times, all read as UTC.
-_INSTANT_FORMATS = (
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-)
-
-# Order dates: strictly month-day-year with two-digit fields and seconds.
+# Timestamp shapes accepted for event and signup times, all read as UTC:
+# yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, and yyyy-MM-ddTHH:mm:ss with an optional Z.
+_INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?)?$"
+
+# Order dates: strictly MM-dd-yyyy HH:mm:ss with two-digit fields and seconds.
 _ORDER_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ORDER_FORMAT = "MM-dd-yyyy HH:mm:ss"
 
 
 def _col(c: Column | str) -> Column:
@@ -64,16 +59,22 @@ def to_double(c: Column | str) -> Column:
 
 
 def parse_instant(c: Column | str) -> Column:
-    """Date or date-time text in one of the accepted ISO-like shapes, as UTC."""
+    """Date or date-time text in one of the accepted ISO shapes, as UTC.
+
+    The shape is checked once; the conversion is a plain cast, which is far
+    cheaper per row than pattern-based parsing.  Impossible dates
+    (2024-02-30) become NULL.
+    """
     text = _col(c)
-    expr = None
-    for shape, fmt in _INSTANT_FORMATS:
-        branch = F.try_to_timestamp(text, F.lit(fmt))
-        expr = F.when(text.rlike(shape), branch) if expr is None else expr.when(text.rlike(shape), branch)
-    return expr
+    return F.when(text.rlike(_INSTANT_SHAPE), text.try_cast("timestamp"))
 
 
 def parse_order_instant(c: Column | str) -> Column:
-    """Order time written strictly as MM-dd-yyyy HH:mm:ss, as UTC."""
+    """Order time written strictly as MM-dd-yyyy HH:mm:ss, as UTC.
+
+    After the shape check the fields are reordered into ISO form and cast.
+    """
     text = _col(c)
-    return F.when(text.rlike(_ORDER_SHAPE), F.try_to_timestamp(text, F.lit(_ORDER_FORMAT)))
+    iso = F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 1, 2), F.lit("-"),
+                   F.substring(text, 4, 2), F.lit(" "), F.substring(text, 12, 8))
+    return F.when(text.rlike(_ORDER_SHAPE), iso.try_cast("timestamp"))

@@ -114,36 +114,32 @@ def session_summary(events: DataFrame) -> DataFrame:
 def inactivity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions rebuilt from activity: a new one starts after more than ``gap_minutes`` idle.
 
-    Events are cut into (user, hour) chunks so that no single task orders all
-    of a very active user's events.  Within a chunk each event is compared
-    with its predecessor; the first event of a chunk is compared with the last
-    event of the user's previous non-empty chunk, found from per-chunk
-    summaries.  Session numbers are per-chunk boundary counts plus a running
-    offset over the user's chunks.
+    Events are read once and cut into (user, hour) chunks, so no task orders
+    more than one user-hour of events.  Each chunk is split into local
+    sessions; the local sessions (at most a few per user-hour, so their count
+    is bounded by time, not by traffic) are then stitched per user: a local
+    session continues the previous one unless it starts more than the gap
+    after the previous one ends.  Equal times always share a session.
     """
-    gap = gap_minutes * 60
+    gap = F.lit(gap_minutes * 60 * 1_000_000)
     ev = (active_events(events).select("user_id", "event_time")
           .withColumn("_ts", F.unix_micros("event_time"))
           .withColumn("_chunk", F.date_trunc("hour", "event_time")))
-    chunks = ev.groupBy("user_id", "_chunk").agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last"))
-    by_user = Window.partitionBy("user_id").orderBy("_chunk")
-    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(by_user))
     in_chunk = Window.partitionBy("user_id", "_chunk").orderBy("_ts")
-    flagged = (ev.join(chunks.select("user_id", "_chunk", "_prev_last"), ["user_id", "_chunk"])
-               .withColumn("_prev", F.coalesce(F.lag("_ts").over(in_chunk), F.col("_prev_last")))
-               .withColumn("_new", (F.col("_prev").isNull()
-                                    | (F.col("_ts") - F.col("_prev") > F.lit(gap * 1_000_000))).cast("int")))
-    # Ties on time share a session: number boundaries by distinct time within the chunk.
+    prev = F.lag("_ts").over(in_chunk)
+    flagged = ev.withColumn("_new", (prev.isNull() | (F.col("_ts") - prev > gap)).cast("int"))
     local = flagged.withColumn("_local", F.sum("_new").over(in_chunk.rangeBetween(Window.unboundedPreceding, 0)))
-    per_chunk = local.groupBy("user_id", "_chunk").agg(F.sum("_new").alias("_starts"))
-    offsets = per_chunk.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_starts").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = local.join(offsets.select("user_id", "_chunk", "_offset"), ["user_id", "_chunk"]).withColumn(
-        "session_number", (F.col("_offset") + F.col("_local")).cast("int"))
+    pieces = (local.groupBy("user_id", "_chunk", "_local")
+              .agg(F.min("_ts").alias("_start"), F.max("_ts").alias("_end"), F.count(F.lit(1)).alias("events")))
+    by_user = Window.partitionBy("user_id").orderBy("_start")
+    prev_end = F.lag("_end").over(by_user)
+    starts = pieces.withColumn("_opens", (prev_end.isNull() | (F.col("_start") - prev_end > gap)).cast("int"))
+    numbered = starts.withColumn(
+        "session_number", F.sum("_opens").over(by_user.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
     return (numbered.groupBy("user_id", "session_number")
-            .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-                 F.count(F.lit(1)).alias("events")))
+            .agg(F.timestamp_micros(F.min("_start")).alias("session_start"),
+                 F.timestamp_micros(F.max("_end")).alias("session_end"),
+                 F.sum("events").alias("events")))
 
 
 def product_conversion_rates(events: DataFrame) -> DataFrame:

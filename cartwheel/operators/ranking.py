@@ -14,11 +14,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_below(df: DataFrame, column: str, ranges: int = 64) -> DataFrame:
-    """(``column``, below, n): for each distinct non-NULL value, rows with a smaller value and rows with it."""
-    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+def range_cuts(df: DataFrame, columns: list[str], ranges: int = 64) -> dict[str, list[float]]:
+    """Approximate quantile cut points of several columns, from one pass over ``df``."""
+    if ranges <= 1:
+        return {c: [] for c in columns}
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(counts.approxQuantile(column, probs, 1.0 / (4 * ranges)))) if ranges > 1 else []
+    found = df.approxQuantile(columns, probs, 1.0 / (4 * ranges))
+    return {c: sorted(set(v)) for c, v in zip(columns, found)}
+
+
+def count_below(df: DataFrame, column: str, ranges: int = 64, cuts: list[float] | None = None) -> DataFrame:
+    """(``column``, below, n): for each distinct non-NULL value, rows with a smaller value and rows with it.
+
+    ``cuts`` may be given (see ``range_cuts``) to share one quantile pass
+    between several columns; any cut points give exact counts, they only
+    balance the work.
+    """
+    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    if cuts is None:
+        cuts = range_cuts(counts, [column], ranges)[column]
     bucket = F.lit(0)
     for cut in cuts:
         bucket = bucket + F.when(F.col(column) > F.lit(cut), 1).otherwise(0)
