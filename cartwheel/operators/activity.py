@@ -115,13 +115,10 @@ def suspected_bots(events: DataFrame, share: float = 0.01) -> DataFrame:
         F.sum("n").alias("events"),
         F.count(F.lit(1)).alias("active_days"),
         F.max("n").alias("max_daily_events"))
-    # One-row total, joined on a constant key: its size is fixed at one row.
-    total = per_user.agg(F.sum("events").alias("_total")).withColumn("_k", F.lit(1))
-    return (per_user.withColumn("_k", F.lit(1))
-            .join(F.broadcast(total), "_k")
-            .filter(F.col("events") > F.col("_total") * F.lit(share))
-            .select("user_id", "events",
-                    (F.col("events") / F.col("_total")).alias("event_share"),
+    # The total is a scalar subquery: computed once, used as a value.
+    total = active_events(events).agg(F.count(F.lit(1))).scalar()
+    return (per_user.filter(F.col("events") > total * F.lit(share))
+            .select("user_id", "events", (F.col("events") / total).alias("event_share"),
                     "active_days", "max_daily_events"))
 
 

@@ -26,7 +26,7 @@ def basket_items(orders: DataFrame) -> DataFrame:
 def co_purchase_pairs(orders: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` baskets."""
     items = basket_items(orders)
-    baskets = items.select("order_id").distinct().agg(F.count(F.lit(1)).alias("_baskets"))
+    baskets = items.agg(F.count_distinct("order_id")).scalar()
     per_item = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_with_a"))
     a = items.select("order_id", F.col("product_id").alias("product_a"))
     b = items.select("order_id", F.col("product_id").alias("product_b"))
@@ -34,9 +34,8 @@ def co_purchase_pairs(orders: DataFrame, min_orders: int = 2) -> DataFrame:
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
              .filter(F.col("orders_together") >= min_orders))
     return (pairs.join(per_item.withColumnRenamed("product_id", "product_a"), "product_a")
-            .withColumn("_k", F.lit(1)).join(F.broadcast(baskets.withColumn("_k", F.lit(1))), "_k")
             .select("product_a", "product_b", "orders_together",
-                    (F.col("orders_together") / F.col("_baskets")).alias("support"),
+                    (F.col("orders_together") / baskets).alias("support"),
                     (F.col("orders_together") / F.col("_with_a")).alias("confidence_a_to_b")))
 
 

@@ -150,31 +150,31 @@ def clean(entity: str, df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the same cleaning, as common table
 # expressions over the raw tables; reports' reference SQL builds on these.
-_DUCK_INSTANT = """CASE
+INSTANT_TEXT_SQL = """CASE
       WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d')
       WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
         THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S')
       WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z?')
         THEN try_strptime(rtrim({c}, 'Z'), '%Y-%m-%dT%H:%M:%S')
     END"""
-_DUCK_INT = """CASE
+INT_TEXT_SQL = """CASE
       WHEN regexp_full_match(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)),
                              '[+-]?[0-9]+([.][0-9]*)?')
       THEN TRY_CAST(regexp_extract(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)),
                                    '^[+-]?[0-9]+') AS INTEGER)
     END"""
-_DUCK_TITLE = ("array_to_string(list_transform(string_split(lower(trim({c}, ' ')), ' '), "
+TITLE_TEXT_SQL = ("array_to_string(list_transform(string_split(lower(trim({c}, ' ')), ' '), "
                "lambda w: upper(w[1:1]) || w[2:]), ' ')")
 
 CLEAN_EVENTS_SQL = f"""clean_events AS (
   SELECT event_id, user_id, product_id, session_id,
-    {_DUCK_INSTANT.format(c='event_time')} AS event_time,
+    {INSTANT_TEXT_SQL.format(c='event_time')} AS event_time,
     lower(trim(event_type, ' ')) AS event_type, _rescued_data, _source_file
   FROM raw_events)"""
 
 CLEAN_ORDERS_SQL = f"""clean_orders AS (
   SELECT order_id, user_id, product_id,
-    {_DUCK_INT.format(c='quantity')} AS quantity,
+    {INT_TEXT_SQL.format(c='quantity')} AS quantity,
     TRY_CAST(trim(price, ' ' || chr(9)) AS DOUBLE) AS price,
     CASE WHEN regexp_full_match(order_date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
          THEN try_strptime(order_date, '%m-%d-%Y %H:%M:%S') END AS order_date,
@@ -183,12 +183,12 @@ CLEAN_ORDERS_SQL = f"""clean_orders AS (
 
 CLEAN_USERS_SQL = f"""clean_users AS (
   SELECT user_id, lower(trim(email, ' ')) AS email,
-    {_DUCK_INSTANT.format(c='signup_date')} AS signup_date,
+    {INSTANT_TEXT_SQL.format(c='signup_date')} AS signup_date,
     upper(trim(city, ' ')) AS city, upper(trim(device, ' ')) AS device, _rescued_data, _source_file
   FROM raw_users)"""
 
 CLEAN_PRODUCTS_SQL = f"""clean_products AS (
-  SELECT product_id, {_DUCK_TITLE.format(c='product_name')} AS product_name,
+  SELECT product_id, {TITLE_TEXT_SQL.format(c='product_name')} AS product_name,
     lower(trim(category, ' ')) AS category,
     TRY_CAST(trim(price, ' ' || chr(9)) AS DOUBLE) AS price, _rescued_data, _source_file
   FROM raw_products)"""
@@ -200,11 +200,11 @@ CLEAN_PAYMENTS_SQL = """clean_payments AS (
   FROM raw_payments)"""
 
 CLEAN_INVENTORY_SQL = f"""clean_inventory AS (
-  SELECT product_id, {_DUCK_INT.format(c='stock_level')} AS stock_level, _rescued_data, _source_file
+  SELECT product_id, {INT_TEXT_SQL.format(c='stock_level')} AS stock_level, _rescued_data, _source_file
   FROM raw_inventory)"""
 
 CLEAN_REVIEWS_SQL = f"""clean_reviews AS (
-  SELECT review_id, user_id, product_id, {_DUCK_INT.format(c='rating')} AS rating,
+  SELECT review_id, user_id, product_id, {INT_TEXT_SQL.format(c='rating')} AS rating,
     _rescued_data, _source_file
   FROM raw_reviews)"""
 

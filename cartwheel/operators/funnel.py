@@ -48,18 +48,18 @@ def funnel_conversion(events: DataFrame, steps: Sequence[str] = DEFAULT_STEPS) -
     key = ["user_id", "session_id"]
     reach = (ev.filter(F.col("event_type") == steps[0]).groupBy(*key)
              .agg(F.min("event_time").alias("reached")))
-    counts = [reach.agg(F.count(F.lit(1)).alias("c1"))]
+    def counted(frame: DataFrame, i: int) -> DataFrame:
+        return frame.agg(F.lit(i).alias("step"), F.lit(steps[i - 1]).alias("event_type"),
+                         F.count(F.lit(1)).alias("sessions"))
+
+    frame = counted(reach, 1)
     for i, step in enumerate(steps[1:], start=2):
         later = (ev.filter(F.col("event_type") == step)
                  .join(reach.withColumnRenamed("reached", "_prev"), key)
                  .filter(F.col("event_time") > F.col("_prev")))
         reach = later.groupBy(*key).agg(F.min("event_time").alias("reached"))
-        counts.append(reach.agg(F.count(F.lit(1)).alias(f"c{i}")))
-    # Each count is a one-row frame; joining them on a constant key is bounded.
-    one_row = counts[0]
-    for c in counts[1:]:
-        one_row = one_row.withColumn("_k", F.lit(1)).join(c.withColumn("_k", F.lit(1)), "_k").drop("_k")
-    frame = _steps_frame(one_row, steps, "sessions")
+        frame = frame.unionByName(counted(reach, i))
+    # One row per step: the rates below run over a handful of rows.
     order = Window.orderBy("step")
     prev = F.lag("sessions").over(order)
     first = F.first("sessions").over(order.rowsBetween(Window.unboundedPreceding, 0))

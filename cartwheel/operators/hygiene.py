@@ -58,10 +58,8 @@ def duplicate_keys(raw: DataFrame, table_name: str, key: str, ignore: Sequence[s
         F.count(F.col(key)).alias("distinct_keys"),
         F.count_if(F.col(key).isNotNull() & (F.col("n") > 1)).alias("repeated_keys"))
     cols = [c for c in raw.columns if c not in ignore]
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.count(F.lit(1)).alias("distinct_rows"))
-    # Both sides are single-row aggregates, joined on a constant key.
-    return (key_stats.withColumn("_k", F.lit(1)).join(distinct_rows.withColumn("_k", F.lit(1)), "_k")
+    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(F.count(F.lit(1))).scalar()
+    return (key_stats.withColumn("distinct_rows", distinct_rows)
             .select(F.lit(table_name).alias("table_name"),
                     F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
                     F.coalesce("null_keys", F.lit(0)).cast("bigint").alias("null_keys"),

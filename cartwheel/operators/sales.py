@@ -259,9 +259,8 @@ def inventory_days_of_cover(inventory_current: DataFrame, orders: DataFrame, win
     lines = (sales_lines(orders)
              .filter((F.col("quantity") > 0) & F.col("order_date").isNotNull())
              .select("product_id", "quantity", F.to_date("order_date").alias("d")))
-    last = lines.agg(F.max("d").alias("_last")).withColumn("_k", F.lit(1))
-    recent = (lines.withColumn("_k", F.lit(1)).join(F.broadcast(last), "_k")
-              .filter(F.col("d") > F.date_sub(F.col("_last"), window_days))
+    last = lines.agg(F.max("d")).scalar()
+    recent = (lines.filter(F.col("d") > F.date_sub(last, window_days))
               .groupBy("product_id").agg(F.sum("quantity").alias("units_sold")))
     stock = inventory_current.filter(F.col("stock_level") >= 0).select("product_id", "stock_level")
     rate = F.col("units_sold") / F.lit(float(window_days))

@@ -335,6 +335,8 @@ QUALITY_REPORT_ALL_SQL = "WITH " + ",\n".join(CLEAN_SQL[e] for e in ENTITIES) +
 # --- funnels and sessions ---------------------------------------------------
 
 from cartwheel.operators import approx, baskets, customers, funnel, hygiene, models
+from cartwheel.plans import gold
+from cartwheel.streaming import silver as silver_sql
 
 
 def funnel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -593,3 +595,155 @@ pairs AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*)
 SELECT product_a, product_b, orders_together, orders_together / baskets AS support,
        orders_together / with_a AS confidence_a_to_b
 FROM pairs JOIN per ON per.product_id = pairs.product_a CROSS JOIN b"""
+
+
+# Reference SQL (DuckDB dialect) for current-state tables and the reports built on them.
+# Where the newest file holds differing copies of a key, any copy is a valid answer, so
+# these are exact only on data without such copies.
+_CUR = {
+    "users": ("user_id", "email, signup_date, city, device"),
+    "products": ("product_id", "product_name, category, price"),
+    "inventory": ("product_id", "stock_level"),
+}
+
+
+def _current_cte(entity: str) -> str:
+    key, cols = _CUR[entity]
+    picks = ", ".join(f"arg_max({c}, _source_file) AS {c}" for c in cols.split(", "))
+    return (f"{entity}_current AS (SELECT {key}, {picks}, max(_source_file) AS source_file "
+            f"FROM clean_{entity} WHERE {key} IS NOT NULL GROUP BY {key})")
+
+
+_FOLDER_DATE = "CAST(regexp_extract({c}, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE)"
+
+USERS_CURRENT_SQL = f"WITH {CLEAN_SQL['users']}, {_current_cte('users')} SELECT * FROM users_current"
+PRODUCTS_CURRENT_SQL = f"WITH {CLEAN_SQL['products']}, {_current_cte('products')} SELECT * FROM products_current"
+INVENTORY_CURRENT_SQL = f"""WITH {CLEAN_SQL['inventory']}, {_current_cte('inventory')}
+SELECT product_id, stock_level, {_FOLDER_DATE.format(c='source_file')} AS snapshot_date, source_file
+FROM inventory_current"""
+
+USERS_HISTORY_SQL = f"""WITH {CLEAN_SQL['users']},
+r AS (SELECT DISTINCT user_id, email, signup_date, city, device, _source_file FROM clean_users
+      WHERE user_id IS NOT NULL),
+l AS (SELECT *, lag(struct_pack(email, signup_date, city, device)) OVER w AS prev,
+             row_number() OVER w AS rn
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY _source_file, email, signup_date, city, device)),
+s AS (SELECT * FROM l WHERE rn = 1 OR prev IS DISTINCT FROM struct_pack(email, signup_date, city, device))
+SELECT user_id, email, signup_date, city, device, {_FOLDER_DATE.format(c='_source_file')} AS valid_from,
+       lead({_FOLDER_DATE.format(c='_source_file')}) OVER w AS valid_to,
+       lead(_source_file) OVER w IS NULL AS is_current
+FROM s WINDOW w AS (PARTITION BY user_id ORDER BY _source_file, email, signup_date, city, device)"""
+
+LOW_STOCK_PRODUCTS_SQL = f"""WITH {CLEAN_SQL['inventory']}, {CLEAN_SQL['products']},
+{_current_cte('inventory')}, {_current_cte('products')}
+SELECT i.product_id, p.product_name, p.category, i.stock_level,
+       {_FOLDER_DATE.format(c='i.source_file')} AS snapshot_date
+FROM inventory_current i JOIN products_current p ON i.product_id = p.product_id
+WHERE i.stock_level >= 0 AND i.stock_level < 5"""
+
+REVENUE_BY_CITY_SQL = f"""WITH {_OR}, {CLEAN_SQL['users']}, {_current_cte('users')}
+SELECT u.city, sum(o.price) AS revenue, count(DISTINCT o.order_id) AS orders,
+       count(DISTINCT o.user_id) AS customers
+FROM clean_orders o LEFT JOIN users_current u ON o.user_id = u.user_id
+WHERE o.{_SALES.replace(' AND price', ' AND o.price')} GROUP BY u.city"""
+
+ACTIVE_USERS_BY_DEVICE_SQL = f"""WITH {_EV}, {CLEAN_SQL['users']}, {_current_cte('users')}
+SELECT CAST(year(e.event_time) AS INTEGER) AS year, CAST(month(e.event_time) AS INTEGER) AS month, u.device,
+       count(DISTINCT e.user_id) AS monthly_active_users
+FROM clean_events e LEFT JOIN users_current u ON e.user_id = u.user_id
+WHERE e.user_id IS NOT NULL AND e.event_time IS NOT NULL GROUP BY 1, 2, 3"""
+
+PRICE_ANOMALIES_SQL = f"""WITH {_OR}, {CLEAN_SQL['products']}, {_current_cte('products')}
+SELECT o.order_id, o.product_id, o.quantity, o.price, p.price AS list_price,
+       o.price / o.quantity / p.price AS ratio
+FROM clean_orders o JOIN products_current p ON o.product_id = p.product_id
+WHERE o.quantity > 0 AND o.price > 0 AND p.price > 0
+  AND (o.price / o.quantity / p.price < 0.5 OR o.price / o.quantity / p.price > 1.5)"""
+
+INVENTORY_DAYS_OF_COVER_SQL = f"""WITH {_OR}, {CLEAN_SQL['inventory']}, {_current_cte('inventory')},
+s AS (SELECT product_id, quantity, CAST(order_date AS DATE) AS d FROM clean_orders
+      WHERE {_SALES} AND quantity > 0 AND order_date IS NOT NULL),
+w AS (SELECT product_id, sum(quantity) AS units FROM s
+      WHERE d > (SELECT max(d) FROM s) - INTERVAL 28 DAY GROUP BY 1)
+SELECT i.product_id, i.stock_level, CAST(coalesce(w.units, 0) AS BIGINT) AS units_sold,
+       coalesce(w.units, 0) / 28.0 AS daily_rate,
+       CASE WHEN coalesce(w.units, 0) > 0 THEN i.stock_level / (w.units / 28.0) END AS days_of_cover
+FROM inventory_current i LEFT JOIN w ON i.product_id = w.product_id WHERE i.stock_level >= 0"""
+
+TIME_TO_FIRST_PURCHASE_SQL = f"""WITH {_OR}, {CLEAN_SQL['users']}, {_current_cte('users')}, {FIRST_PURCHASE_CTE},
+u AS (SELECT u.user_id, year(u.signup_date) AS y, month(u.signup_date) AS m,
+             fp.first_purchase_date - CAST(u.signup_date AS DATE) AS days
+      FROM users_current u LEFT JOIN first_purchase fp ON u.user_id = fp.user_id
+      WHERE u.signup_date IS NOT NULL)
+SELECT CAST(y AS INTEGER) AS signup_year, CAST(m AS INTEGER) AS signup_month, count(*) AS users,
+       count(days) AS buyers, count(days) / count(*) AS conversion_rate,
+       CAST(quantile_disc(days, 0.5) AS INTEGER) AS median_days
+FROM u GROUP BY 1, 2"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""WITH p AS ({gold.PRODUCT_PERFORMANCE_SQL}),
+r AS (SELECT category, row_number() OVER (PARTITION BY category ORDER BY round(total_revenue, 2) DESC,
+             product_id, product_name NULLS LAST) AS revenue_rank, product_id, product_name, total_revenue
+      FROM p WHERE category IS NOT NULL)
+SELECT category, CAST(revenue_rank AS INTEGER) AS revenue_rank, product_id, product_name, total_revenue
+FROM r WHERE revenue_rank <= 3"""
+
+_CAT_LINES = f"""cat_lines AS (
+  SELECT o.order_id, o.user_id, o.price, o.order_date, p.category
+  FROM clean_orders o JOIN clean_products p ON o.product_id = p.product_id
+  WHERE o.status = 'completed' AND o.price > 0 AND p.category IS NOT NULL)"""
+
+CATEGORY_MONTH_PIVOT_SQL = f"""WITH {_OR}, {CLEAN_SQL['products']}, {_CAT_LINES}
+SELECT category, CAST(year(order_date) AS INTEGER) AS year,
+       {", ".join(f"sum(price) FILTER (WHERE month(order_date) = {m}) AS m{m:02d}" for m in range(1, 13))}
+FROM cat_lines WHERE order_date IS NOT NULL GROUP BY 1, 2"""
+
+SALES_CUBE_CATEGORY_MONTH_SQL = f"""WITH {_OR}, {CLEAN_SQL['products']}, {_CAT_LINES},
+l AS (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM cat_lines)
+SELECT 'category_month' AS grouping_level, category, month, sum(price) AS revenue,
+       count(DISTINCT order_id) AS orders FROM l GROUP BY category, month
+UNION ALL SELECT 'category', category, NULL, sum(price), count(DISTINCT order_id) FROM l GROUP BY category
+UNION ALL SELECT 'month', NULL, month, sum(price), count(DISTINCT order_id) FROM l GROUP BY month
+UNION ALL SELECT 'total', NULL, NULL, sum(price), count(DISTINCT order_id) FROM l"""
+
+CUSTOMER_360_SQL = f"""WITH {_OR}, {_EV}, {CLEAN_SQL['users']}, {CLEAN_SQL['reviews']}, {_current_cte('users')},
+clv AS (SELECT user_id, count(DISTINCT order_id) AS orders, sum(price) AS revenue,
+               max(CAST(order_date AS DATE)) AS last_order_date
+        FROM clean_orders WHERE {_SALES} AND user_id IS NOT NULL GROUP BY 1),
+ev AS (SELECT user_id, count(*) AS events, count(DISTINCT session_id) AS sessions,
+              max(event_time) AS last_event_time
+       FROM clean_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1),
+rv AS (SELECT user_id, count(*) AS reviews, avg(rating) AS average_rating
+       FROM (SELECT DISTINCT review_id, user_id, product_id, rating FROM clean_reviews)
+       WHERE user_id IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY 1)
+SELECT u.user_id, u.email, u.city, u.device, u.signup_date, coalesce(clv.orders, 0) AS orders, clv.revenue,
+       clv.last_order_date, coalesce(ev.events, 0) AS events, coalesce(ev.sessions, 0) AS sessions,
+       ev.last_event_time, coalesce(rv.reviews, 0) AS reviews, rv.average_rating
+FROM users_current u LEFT JOIN clv ON u.user_id = clv.user_id LEFT JOIN ev ON u.user_id = ev.user_id
+LEFT JOIN rv ON u.user_id = rv.user_id"""
+
+FUNNEL_REACH_BY_CATEGORY_SQL = f"""WITH {_EV}, {CLEAN_SQL['products']}, {_current_cte('products')}, {_ACT},
+e AS (SELECT a.user_id, a.event_type, p.category FROM active a LEFT JOIN products_current p
+      ON a.product_id = p.product_id),
+cats AS (SELECT DISTINCT category FROM e),
+steps(step, event_type) AS (VALUES {", ".join(f"({i + 1}, '{s}')" for i, s in enumerate(_STEPS))})
+SELECT c.category, CAST(s.step AS INTEGER) AS step, s.event_type,
+       count(DISTINCT e.user_id) AS users
+FROM cats c CROSS JOIN steps s
+LEFT JOIN e ON e.category IS NOT DISTINCT FROM c.category AND e.event_type = s.event_type
+GROUP BY 1, 2, 3"""
+
+QUALITY_EVENTS_INT_IDS_SQL = "WITH " + silver_sql.CLEAN_EVENTS_INT_IDS_SQL + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS rule, count(*) FILTER (WHERE coalesce({pred}, false)) AS passed, "
+    f"count(*) FILTER (WHERE NOT coalesce({pred}, false)) AS failed FROM clean_events_int_ids"
+    for name, pred in quality.EVENT_INT_ID_RULES.items())
+
+STREAMING_HOURLY_EVENT_COUNTS_SQL = f"""WITH {_EV}
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end, event_type, count(*) AS events
+FROM clean_events WHERE event_time IS NOT NULL GROUP BY 1, 2, 3"""
+
+DEDUP_EVENTS_SQL = f"""WITH {_EV}
+SELECT event_id, arg_min(user_id, _source_file) AS user_id, arg_min(product_id, _source_file) AS product_id,
+       arg_min(session_id, _source_file) AS session_id, arg_min(event_time, _source_file) AS event_time,
+       arg_min(event_type, _source_file) AS event_type
+FROM clean_events WHERE event_id IS NOT NULL GROUP BY event_id"""

@@ -200,3 +200,41 @@ def quarantine_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     query.awaitTermination()
     schema = T.StructType(stream.schema.fields + [T.StructField("failed_rules", T.ArrayType(T.StringType()))])
     return read_batches(spark, quarantine_path, schema)
+
+
+# Reference SQL (DuckDB dialect): what each silver table holds after refreshing from the raw tables.
+from cartwheel.operators.cleaning import CLEAN_SQL, INSTANT_TEXT_SQL, INT_TEXT_SQL, SILVER_COLUMNS
+
+
+def _silver_sql(entity: str) -> str:
+    cols = [c for c in SILVER_COLUMNS[entity] if c != "modified_date"]
+    return f"WITH {CLEAN_SQL[entity]} SELECT {', '.join(cols)} FROM clean_{entity}"
+
+
+SILVER_EVENTS_SQL = _silver_sql("events")
+SILVER_ORDERS_SQL = _silver_sql("orders")
+SILVER_USERS_SQL = _silver_sql("users")
+SILVER_PRODUCTS_SQL = _silver_sql("products")
+SILVER_PAYMENTS_SQL = _silver_sql("payments")
+SILVER_REVIEWS_SQL = _silver_sql("reviews")
+
+_EVENT_RULES_SQL = " AND ".join(f"coalesce({p}, false)" for p in RULES["events"].values())
+DROP_INVALID_EVENTS_SQL = (f"WITH {CLEAN_SQL['events']} SELECT {', '.join(SILVER_COLUMNS['events'])} "
+                           f"FROM clean_events WHERE {_EVENT_RULES_SQL}")
+
+CLEAN_EVENTS_INT_IDS_SQL = f"""clean_events_int_ids AS (
+  SELECT {INT_TEXT_SQL.format(c='event_id')} AS event_id, {INT_TEXT_SQL.format(c='user_id')} AS user_id,
+         {INT_TEXT_SQL.format(c='product_id')} AS product_id, {INT_TEXT_SQL.format(c='session_id')} AS session_id,
+         {INSTANT_TEXT_SQL.format(c='event_time')} AS event_time, event_type
+  FROM raw_events)"""
+
+_INT_ID_RULES_SQL = " AND ".join(f"coalesce({p}, false)" for p in EVENT_INT_ID_RULES.values())
+SILVER_EVENTS_INT_IDS_SQL = (f"WITH {CLEAN_EVENTS_INT_IDS_SQL} SELECT * FROM clean_events_int_ids "
+                             f"WHERE {_INT_ID_RULES_SQL}")
+
+_ORDER_FAILS = ", ".join(
+    f"CASE WHEN NOT coalesce({p}, false) THEN '{r}' END" for r, p in sorted(RULES["orders"].items()))
+QUARANTINE_ORDERS_SQL = f"""WITH {CLEAN_SQL['orders']},
+f AS (SELECT {', '.join(SILVER_COLUMNS['orders'])},
+             list_filter([{_ORDER_FAILS}], lambda x: x IS NOT NULL) AS failed_rules FROM clean_orders)
+SELECT * FROM f WHERE len(failed_rules) > 0"""

@@ -73,3 +73,58 @@ def test_more_reports_match_reference_sql(spark, request, name, which):
     source_dir = request.getfixturevalue(which)
     job, sql = MORE_CASES[name]
     assert_matches_sql(job(spark, source_dir), source_dir, sql)
+
+
+from cartwheel.streaming import counts, dedup, silver, upserts  # noqa: E402
+
+# Reports whose answer is exact on the small data set (no differing copies of a key
+# in its newest file), plus the stream-fed tables after one refresh.
+SMALL_ONLY = {
+    "users_current": (reports.users_current, reports.USERS_CURRENT_SQL),
+    "products_current": (reports.products_current, reports.PRODUCTS_CURRENT_SQL),
+    "inventory_current": (reports.inventory_current, reports.INVENTORY_CURRENT_SQL),
+    "users_current_stream": (upserts.users_current, reports.USERS_CURRENT_SQL),
+    "inventory_current_stream": (upserts.inventory_current, reports.INVENTORY_CURRENT_SQL),
+    "users_history": (reports.users_history, reports.USERS_HISTORY_SQL),
+    "low_stock_products": (reports.low_stock_products, reports.LOW_STOCK_PRODUCTS_SQL),
+    "revenue_by_city": (reports.revenue_by_city, reports.REVENUE_BY_CITY_SQL),
+    "active_users_by_device": (reports.active_users_by_device, reports.ACTIVE_USERS_BY_DEVICE_SQL),
+    "price_anomalies": (reports.price_anomalies, reports.PRICE_ANOMALIES_SQL),
+    "inventory_days_of_cover": (reports.inventory_days_of_cover, reports.INVENTORY_DAYS_OF_COVER_SQL),
+    "time_to_first_purchase": (reports.time_to_first_purchase, reports.TIME_TO_FIRST_PURCHASE_SQL),
+    "customer_360": (reports.customer_360, reports.CUSTOMER_360_SQL),
+    "funnel_reach_by_category": (reports.funnel_reach_by_category, reports.FUNNEL_REACH_BY_CATEGORY_SQL),
+    "dedup_events": (dedup.dedup_events, reports.DEDUP_EVENTS_SQL),
+}
+
+BOTH = {
+    "top_products_per_category": (reports.top_products_per_category, reports.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    "category_month_pivot": (reports.category_month_pivot, reports.CATEGORY_MONTH_PIVOT_SQL),
+    "sales_cube_category_month": (reports.sales_cube_category_month, reports.SALES_CUBE_CATEGORY_MONTH_SQL),
+    "quality_events_int_ids": (reports.quality_events_int_ids, reports.QUALITY_EVENTS_INT_IDS_SQL),
+    "silver_events": (silver.silver_events, silver.SILVER_EVENTS_SQL),
+    "silver_orders": (silver.silver_orders, silver.SILVER_ORDERS_SQL),
+    "silver_users": (silver.silver_users, silver.SILVER_USERS_SQL),
+    "silver_products": (silver.silver_products, silver.SILVER_PRODUCTS_SQL),
+    "silver_payments": (silver.silver_payments, silver.SILVER_PAYMENTS_SQL),
+    "silver_reviews": (silver.silver_reviews, silver.SILVER_REVIEWS_SQL),
+    "silver_events_int_ids": (silver.silver_events_int_ids, silver.SILVER_EVENTS_INT_IDS_SQL),
+    "drop_invalid_events": (silver.drop_invalid_events, silver.DROP_INVALID_EVENTS_SQL),
+    "quarantine_orders": (silver.quarantine_orders, silver.QUARANTINE_ORDERS_SQL),
+    "streaming_hourly_event_counts": (counts.streaming_hourly_event_counts,
+                                      reports.STREAMING_HOURLY_EVENT_COUNTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SMALL_ONLY))
+def test_small_reports_match_reference_sql(spark, small_dir, name):
+    job, sql = SMALL_ONLY[name]
+    assert_matches_sql(job(spark, small_dir), small_dir, sql)
+
+
+@pytest.mark.parametrize("name", sorted(BOTH))
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_stream_and_shape_reports_match_reference_sql(spark, request, name, which):
+    source_dir = request.getfixturevalue(which)
+    job, sql = BOTH[name]
+    assert_matches_sql(job(spark, source_dir), source_dir, sql)
