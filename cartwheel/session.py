@@ -7,6 +7,10 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Version of the stored-table layout; a new version starts from empty tables
+# and checkpoints instead of reading ones written in an older layout.
+LAYOUT_VERSION = 2
+
 # Settings the jobs rely on: UTC for every date and time, AQE for runtime
 # re-planning of joins and skewed partitions.
 RECOMMENDED_CONF = {
@@ -69,4 +73,4 @@ def storage_root(spark: SparkSession, source_dir: str) -> str:
     suppress loads of another.
     """
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/cartwheel/{digest}"
+    return f"{shared_dir(spark)}/cartwheel/layout-{LAYOUT_VERSION}/{digest}"
