@@ -84,6 +84,15 @@ def first_line(spark: SparkSession, path: str) -> str:
     return line.lstrip("﻿")
 
 
+def header_lines(spark: SparkSession, paths: list[str], threads: int = 16) -> list[str]:
+    """Header lines of many files, fetched concurrently (one short read per file)."""
+    from concurrent.futures import ThreadPoolExecutor
+    if len(paths) <= 1:
+        return [first_line(spark, p) for p in paths]
+    with ThreadPoolExecutor(max_workers=min(threads, len(paths))) as pool:
+        return list(pool.map(lambda p: first_line(spark, p), paths))
+
+
 def parse_header(line: str) -> list[str]:
     """Column names of a header line (quoted names allowed)."""
     import csv
@@ -163,8 +172,8 @@ def read_csv_files(spark: SparkSession, paths: list[str], pinned: T.StructType,
                    multiline: bool = False) -> DataFrame:
     """Read CSV files whose headers may differ, aligned by name to ``pinned``."""
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        groups.setdefault(tuple(parse_header(first_line(spark, path))), []).append(path)
+    for path, line in zip(paths, header_lines(spark, paths)):
+        groups.setdefault(tuple(parse_header(line)), []).append(path)
     out_schema = T.StructType(list(pinned.fields) + [T.StructField(RESCUE_COLUMN, T.StringType(), True)])
     parts = []
     for header, group in groups.items():
