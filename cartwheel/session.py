@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # Version of the stored-table layout; a new version starts from empty tables
 # and checkpoints instead of reading ones written in an older layout.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 # Settings the jobs rely on: UTC for every date and time, AQE for runtime
 # re-planning of joins and skewed partitions.
@@ -66,11 +66,13 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def storage_root(spark: SparkSession, source_dir: str) -> str:
-    """Folder holding the bronze, silver and gold tables built from ``source_dir``.
+def storage_root(spark: SparkSession, source_dir: str, scope: str = "shared") -> str:
+    """Folder holding the tables and checkpoints a job builds from ``source_dir``.
 
     Each source folder gets its own root, so checkpoints of one data set never
-    suppress loads of another.
+    suppress loads of another.  ``scope`` separates jobs that keep their own
+    streaming state: two jobs refreshing a table of the same name each own a
+    copy with its own checkpoint, so neither sees the other's progress.
     """
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/cartwheel/layout-{LAYOUT_VERSION}/{digest}"
+    return f"{shared_dir(spark)}/cartwheel/layout-{LAYOUT_VERSION}/{digest}/{scope}"

@@ -64,7 +64,7 @@ def run_hourly_counts(spark: SparkSession, stream: DataFrame, table_path: str, c
 def streaming_hourly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream raw events into a table of event counts per hour and event type."""
     prepare(spark)
-    root = storage_root(spark, source_dir)
+    root = storage_root(spark, source_dir, scope="streaming_hourly_event_counts")
     stream = clean_events(read_raw_stream(spark, source_dir, "events"))
     return run_hourly_counts(spark, stream, silver_path(root, "events_hourly_counts"),
                              checkpoint_path(root, "events_hourly_counts"))

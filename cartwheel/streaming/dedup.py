@@ -50,6 +50,6 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, table_path: str, checkp
 def dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream raw events into a table holding the first delivered copy of each event id."""
     prepare(spark)
-    root = storage_root(spark, source_dir)
+    root = storage_root(spark, source_dir, scope="dedup_events")
     stream = clean_events(read_raw_stream(spark, source_dir, "events"), keep=("_source_file",))
     return dedup_stream(spark, stream, silver_path(root, "events_dedup"), checkpoint_path(root, "events_dedup"))

@@ -128,7 +128,7 @@ def refresh_all(spark: SparkSession, sources: dict[str, Callable[[], DataFrame]]
 
 def _silver_job(entity: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        root = storage_root(spark, source_dir)
+        root = storage_root(spark, source_dir, scope=f"silver_{entity}")
         refresh_silver(spark, entity, read_raw_stream(spark, source_dir, entity), root)
         return read_silver(spark, root, entity)
     job.__name__ = f"silver_{entity}"
@@ -148,7 +148,7 @@ silver_reviews = _silver_job("reviews")
 
 def silver_refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh all seven silver tables from the raw tables; return the run's rule metrics."""
-    root = storage_root(spark, source_dir)
+    root = storage_root(spark, source_dir, scope="silver_refresh_all")
     sources = {e: (lambda e=e: read_raw_stream(spark, source_dir, e)) for e in ENTITIES}
     results, _ = refresh_all(spark, sources, root)
     return metrics_frame(spark, results)
@@ -157,7 +157,7 @@ def silver_refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_events_int_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Draft events variant: integer ids, raw event type, failing rows dropped."""
     prepare(spark)
-    root = storage_root(spark, source_dir)
+    root = storage_root(spark, source_dir, scope="silver_events_int_ids")
     stream = drop_invalid(clean_events_int_ids(read_raw_stream(spark, source_dir, "events")),
                           EVENT_INT_ID_RULES)
     table = "silver_events_int_ids"
@@ -168,7 +168,7 @@ def silver_events_int_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 def drop_invalid_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream cleaned events that pass all six event rules into a validated table."""
     prepare(spark)
-    root = storage_root(spark, source_dir)
+    root = storage_root(spark, source_dir, scope="drop_invalid_events")
     stream = drop_invalid(CLEANERS["events"](read_raw_stream(spark, source_dir, "events")), RULES["events"])
     table = "silver_events_valid"
     run_available(stream, silver_path(root, table), checkpoint_path(root, table))
@@ -182,7 +182,7 @@ def quarantine_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     together they hold every input row exactly once.
     """
     prepare(spark)
-    root = storage_root(spark, source_dir)
+    root = storage_root(spark, source_dir, scope="quarantine_orders")
     stream = CLEANERS["orders"](read_raw_stream(spark, source_dir, "orders"))
     valid_path = silver_path(root, "silver_orders_valid")
     quarantine_path = silver_path(root, "quarantine_orders")

@@ -43,7 +43,7 @@ def _current_job(entity: str, key: str, columns: Sequence[str], table: str,
                  finish: Callable[[DataFrame], DataFrame] = lambda df: df):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         prepare(spark)
-        root = storage_root(spark, source_dir)
+        root = storage_root(spark, source_dir, scope=table)
         stream = clean(entity, read_raw_stream(spark, source_dir, entity), keep=("_source_file",))
         return run_upserts(spark, stream, key, columns, silver_path(root, table), checkpoint_path(root, table),
                            finish)

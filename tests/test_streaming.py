@@ -61,13 +61,16 @@ def test_silver_matches_batch_and_rerun_appends_nothing(spark, copied):
 
 def test_refresh_metrics_equal_quality_report(spark, small_dir, tmp_path):
     source = fresh_copy(small_dir, str(tmp_path / "src"))
+    # A single-entity job run first keeps its own state and does not consume the refresh's input.
+    silver.silver_orders(spark, source)
     metrics = {(r.entity, r.rule): (r.passed, r.failed) for r in silver.silver_refresh_all(spark, source).collect()}
     expected = {(r.entity, r.rule): (r.passed, r.failed) for r in reports.quality_report_all(spark, source).collect()}
     assert metrics == expected
     rerun = silver.silver_refresh_all(spark, source).collect()
     assert {(r.passed, r.failed) for r in rerun} == {(0, 0)}
     for e in ENTITIES:
-        assert silver.read_silver(spark, storage_root(spark, source), e).count() == read_raw(spark, source, e).count()
+        root = storage_root(spark, source, scope="silver_refresh_all")
+        assert silver.read_silver(spark, root, e).count() == read_raw(spark, source, e).count()
 
 
 def test_inventory_stamp_is_processing_time(spark, copied):
