@@ -609,9 +609,9 @@ _CUR = {
 
 def _current_cte(entity: str) -> str:
     key, cols = _CUR[entity]
-    picks = ", ".join(f"arg_max({c}, _source_file) AS {c}" for c in cols.split(", "))
-    return (f"{entity}_current AS (SELECT {key}, {picks}, max(_source_file) AS source_file "
-            f"FROM clean_{entity} WHERE {key} IS NOT NULL GROUP BY {key})")
+    return (f"{entity}_current AS (SELECT {key}, {cols}, _source_file AS source_file FROM ("
+            f"SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _source_file DESC) AS _rn "
+            f"FROM clean_{entity} WHERE {key} IS NOT NULL) WHERE _rn = 1)")
 
 
 _FOLDER_DATE = "CAST(regexp_extract({c}, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE)"
