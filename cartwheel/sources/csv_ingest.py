@@ -195,10 +195,35 @@ def bronze_schema(pinned: T.StructType) -> T.StructType:
     return T.StructType(list(pinned.fields) + [T.StructField(RESCUE_COLUMN, T.StringType(), True)])
 
 
+_LISTING_CONF = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
+
 def ingest_csv_incremental(spark: SparkSession, source: str, bronze_path: str, checkpoint: str,
                            max_files_per_trigger: int | None = None, multiline: bool = False,
-                           target_bytes: int = 128 * 1024 * 1024) -> IngestResult:
-    """Append the rows of CSV files under ``source`` not loaded before, then stop."""
+                           target_bytes: int = 128 * 1024 * 1024,
+                           listing_threshold: int | None = 1024) -> IngestResult:
+    """Append the rows of CSV files under ``source`` not loaded before, then stop.
+
+    ``listing_threshold`` is how many paths Spark lists from the driver before
+    it starts a distributed listing job; drops arrive as many small day
+    folders, where a listing job costs more than it saves.  It applies to this
+    run only (None keeps the session's setting).
+    """
+    previous = spark.conf.get(_LISTING_CONF, None)
+    if listing_threshold is not None:
+        spark.conf.set(_LISTING_CONF, str(listing_threshold))
+    try:
+        return _ingest(spark, source, bronze_path, checkpoint, max_files_per_trigger, multiline, target_bytes)
+    finally:
+        if listing_threshold is not None:
+            if previous is None:
+                spark.conf.unset(_LISTING_CONF)
+            else:
+                spark.conf.set(_LISTING_CONF, previous)
+
+
+def _ingest(spark: SparkSession, source: str, bronze_path: str, checkpoint: str,
+            max_files_per_trigger: int | None, multiline: bool, target_bytes: int) -> IngestResult:
     pinned = pin_schema(spark, source, f"{checkpoint}/{_SCHEMA_FILE}")
     stats = {"batches": 0}
 
