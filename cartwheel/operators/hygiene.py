@@ -22,7 +22,7 @@ RELATIONS = (
 )
 
 
-def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -46,7 +46,7 @@ def orphan_references(tables: Mapping[str, DataFrame], relations=RELATIONS) -> D
             F.count_if(dangling).alias("dangling"),
             F.count_distinct(F.when(dangling, F.col("v"))).alias("dangling_keys"),
         ).select(F.lit(f"{child}.{ccol}->{parent}.{pcol}").alias("relation"), "*"))
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def duplicate_keys(raw: DataFrame, table_name: str, key: str, ignore: Sequence[str] = ("_source_file",)) -> DataFrame:

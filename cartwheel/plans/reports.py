@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import ENTITIES
-from cartwheel.operators import activity, current, quality, sales
-from cartwheel.operators.cleaning import clean_events_int_ids
-from cartwheel.plans import inputs
+from cartwheel.operators import activity, approx, baskets, current, customers, funnel, hygiene, models, quality, sales
+from cartwheel.operators.cleaning import CLEAN_SQL, clean_events_int_ids
+from cartwheel.plans import gold, inputs
+from cartwheel.plans.gold import FIRST_PURCHASE_CTE
 from cartwheel.plans.inputs import cleaned
+from cartwheel.streaming import silver as silver_sql
 from cartwheel.session import prepare
 from cartwheel.sources.raw import read_raw
 
@@ -189,8 +191,6 @@ def quality_report_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the reports above, over the raw tables.
-from cartwheel.operators.cleaning import CLEAN_SQL
-from cartwheel.plans.gold import FIRST_PURCHASE_CTE
 
 _EV = CLEAN_SQL["events"]
 _OR = CLEAN_SQL["orders"]
@@ -334,9 +334,6 @@ QUALITY_REPORT_ALL_SQL = "WITH " + ",\n".join(CLEAN_SQL[e] for e in ENTITIES) +
 
 # --- funnels and sessions ---------------------------------------------------
 
-from cartwheel.operators import approx, baskets, customers, funnel, hygiene, models
-from cartwheel.plans import gold
-from cartwheel.streaming import silver as silver_sql
 
 
 def funnel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,19 +379,19 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     parts = [hygiene.duplicate_keys(read_raw(spark, source_dir, e), f"raw_{e}", RAW_KEYS[e]) for e in ENTITIES]
-    return hygiene._union_all(parts)
+    return hygiene.union_all(parts)
 
 
 def rescued_columns_report(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     parts = [hygiene.rescued_columns(read_raw(spark, source_dir, e), f"raw_{e}") for e in ENTITIES]
-    return hygiene._union_all(parts)
+    return hygiene.union_all(parts)
 
 
 def source_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = [hygiene.source_file_audit(cleaned(spark, source_dir, e, keep=("_source_file", "_rescued_data")),
                                        e, quality.RULES[e]) for e in ENTITIES]
-    return hygiene._union_all(parts)
+    return hygiene.union_all(parts)
 
 
 # --- customers ----------------------------------------------------------------

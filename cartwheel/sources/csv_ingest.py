@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from cartwheel.sources.raw import RESCUE_COLUMN
 from cartwheel.sources.tables import (
-    _hadoop_path,
+    hadoop_path,
     append_batch_once,
     exists,
     read_batches,
@@ -72,7 +72,7 @@ def _csv_reader(spark: SparkSession, schema: T.StructType, multiline: bool):
 
 def first_line(spark: SparkSession, path: str) -> str:
     """The header line of a CSV file, without a byte-order mark."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     jvm = spark.sparkContext._jvm
     stream = fs.open(hpath)
     try:
@@ -115,7 +115,7 @@ def text_schema(names: list[str]) -> T.StructType:
 
 def list_source_files(spark: SparkSession, source: str, suffix: str = ".csv") -> list[str]:
     """All files under ``source`` ending in ``suffix``, in path order."""
-    fs, hpath = _hadoop_path(spark, source)
+    fs, hpath = hadoop_path(spark, source)
     if not fs.exists(hpath):
         return []
     it = fs.listFiles(hpath, True)

@@ -19,7 +19,7 @@ _COMMITS = "_commits"
 _VERSION_PREFIX = "_v"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -27,13 +27,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file atomically (fails if it already exists)."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -42,7 +42,7 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     stream = fs.open(hpath)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -58,7 +58,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
@@ -66,8 +66,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a folder; atomic on HDFS and local file systems."""
-    fs, src = _hadoop_path(spark, source)
-    _, dst = _hadoop_path(spark, target)
+    fs, src = hadoop_path(spark, source)
+    _, dst = hadoop_path(spark, target)
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)

@@ -16,11 +16,17 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel import ENTITIES
-from cartwheel.operators.cleaning import CLEANERS, clean_events_int_ids
+from cartwheel.operators.cleaning import (
+    CLEAN_SQL,
+    CLEANERS,
+    INSTANT_TEXT_SQL,
+    INT_TEXT_SQL,
+    SILVER_COLUMNS,
+    clean_events_int_ids,
+)
 from cartwheel.operators.quality import EVENT_INT_ID_RULES, RULES, drop_invalid, observe_rules, split_quarantine
 from cartwheel.session import prepare, storage_root
 from cartwheel.sources.raw import read_raw_stream
@@ -203,7 +209,6 @@ def quarantine_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect): what each silver table holds after refreshing from the raw tables.
-from cartwheel.operators.cleaning import CLEAN_SQL, INSTANT_TEXT_SQL, INT_TEXT_SQL, SILVER_COLUMNS
 
 
 def _silver_sql(entity: str) -> str:

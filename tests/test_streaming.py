@@ -120,3 +120,14 @@ def test_streaming_upsert_equals_latest_rows(spark, copied):
             .exceptAll(batch.join(ambiguous, "user_id", "left_anti")).count()) == 0
     again = upserts.users_current(spark, copied)
     assert multiset(again) == multiset(current)
+
+
+def test_quarantine_and_valid_rows_partition_the_input(spark, copied):
+    from cartwheel.operators.quality import RULES, all_pass
+    quarantine = silver.quarantine_orders(spark, copied)
+    cleaned = reports.cleaned(spark, copied, "orders")
+    failing = cleaned.filter(~all_pass(RULES["orders"]))
+    assert multiset(quarantine.drop("failed_rules")) == multiset(failing)
+    assert quarantine.filter(F.size("failed_rules") == 0).count() == 0
+    valid = spark.read.parquet(f"{storage_root(spark, copied, scope='quarantine_orders')}/silver/silver_orders_valid")
+    assert valid.count() + quarantine.count() == cleaned.count()
