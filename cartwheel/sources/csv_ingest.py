@@ -113,18 +113,34 @@ def text_schema(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def list_source_files(spark: SparkSession, source: str, suffix: str = ".csv") -> list[str]:
-    """All files under ``source`` ending in ``suffix``, in path order."""
+def first_source_file(spark: SparkSession, source: str, suffix: str = ".csv") -> str | None:
+    """The first file under ``source`` in path order, listing only the folders on the way to it."""
     fs, hpath = hadoop_path(spark, source)
     if not fs.exists(hpath):
-        return []
-    it = fs.listFiles(hpath, True)
-    out = []
-    while it.hasNext():
-        p = str(it.next().getPath().toString())
-        if p.endswith(suffix):
-            out.append(p)
-    return sorted(out)
+        return None
+
+    def walk(folder) -> str | None:
+        entries = sorted(fs.listStatus(folder), key=lambda st: str(st.getPath().getName()))
+        for st in entries:
+            name = str(st.getPath().getName())
+            if name.startswith((".", "_")):
+                continue
+            if st.isDirectory():
+                found = walk(st.getPath())
+                if found is not None:
+                    return found
+            elif name.endswith(suffix):
+                return str(st.getPath().toString())
+        return None
+
+    return walk(hpath)
+
+
+def count_source_files(spark: SparkSession, source: str) -> int:
+    """Number of CSV files under ``source``, counted by a distributed listing."""
+    return (spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+            .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true")
+            .load(source).select("path").count())
 
 
 def pin_schema(spark: SparkSession, source: str, schema_path: str) -> T.StructType:
@@ -135,10 +151,10 @@ def pin_schema(spark: SparkSession, source: str, schema_path: str) -> T.StructTy
     """
     if exists(spark, schema_path):
         return T.StructType.fromJson(json.loads(read_text(spark, schema_path)))
-    files = list_source_files(spark, source)
-    if not files:
+    first = first_source_file(spark, source)
+    if first is None:
         raise FileNotFoundError(f"no CSV files under {source} to pin a schema from")
-    schema = text_schema(parse_header(first_line(spark, files[0])))
+    schema = text_schema(parse_header(first_line(spark, first)))
     try:
         write_marker(spark, schema_path, schema.json())
     except Exception:
@@ -287,7 +303,7 @@ def ingest_sources(spark: SparkSession, raw_root: str, root: str, names: list[st
         try:
             ingest_csv_incremental(spark, source, table, checkpoint, max_files_per_trigger)
             count = read_bronze(spark, table, checkpoint).count()
-            rows.append((name, len(list_source_files(spark, source)), count))
+            rows.append((name, count_source_files(spark, source), count))
         except Exception:
             rows.append((name, None, None))
     return spark.createDataFrame(rows, "source string, files bigint, row_count bigint")
