@@ -22,6 +22,8 @@ bounds how many per batch.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -225,17 +227,25 @@ def ingest_csv_incremental(spark: SparkSession, source: str, bronze_path: str, c
     folders, where a listing job costs more than it saves.  It applies to this
     run only (None keeps the session's setting).
     """
+    with listing_threshold_set(spark, listing_threshold):
+        return _ingest(spark, source, bronze_path, checkpoint, max_files_per_trigger, multiline, target_bytes)
+
+
+@contextmanager
+def listing_threshold_set(spark: SparkSession, threshold: int | None):
+    """Temporarily set how many paths Spark lists from the driver (None: leave as is)."""
+    if threshold is None:
+        yield
+        return
     previous = spark.conf.get(_LISTING_CONF, None)
-    if listing_threshold is not None:
-        spark.conf.set(_LISTING_CONF, str(listing_threshold))
+    spark.conf.set(_LISTING_CONF, str(threshold))
     try:
-        return _ingest(spark, source, bronze_path, checkpoint, max_files_per_trigger, multiline, target_bytes)
+        yield
     finally:
-        if listing_threshold is not None:
-            if previous is None:
-                spark.conf.unset(_LISTING_CONF)
-            else:
-                spark.conf.set(_LISTING_CONF, previous)
+        if previous is None:
+            spark.conf.unset(_LISTING_CONF)
+        else:
+            spark.conf.set(_LISTING_CONF, previous)
 
 
 def _ingest(spark: SparkSession, source: str, bronze_path: str, checkpoint: str,
@@ -290,20 +300,26 @@ def bronze_paths(root: str, source_name: str) -> tuple[str, str]:
 
 
 def ingest_sources(spark: SparkSession, raw_root: str, root: str, names: list[str],
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, parallel: int = 8,
+                   listing_threshold: int | None = 1024) -> DataFrame:
     """Load each named source folder under ``raw_root`` into its own bronze table.
 
-    Sources share no state; one that fails is reported with NULL counts and
+    Sources share no state, so their streaming loads run concurrently (up to
+    ``parallel`` at once); one that fails is reported with NULL counts and
     does not stop the others.  Returns (source, files, row_count) per source.
     """
-    rows = []
-    for name in names:
+    def load(name: str) -> tuple:
         table, checkpoint = bronze_paths(root, name)
         source = f"{raw_root.rstrip('/')}/{name}"
         try:
-            ingest_csv_incremental(spark, source, table, checkpoint, max_files_per_trigger)
+            ingest_csv_incremental(spark, source, table, checkpoint, max_files_per_trigger,
+                                   listing_threshold=None)
             count = read_bronze(spark, table, checkpoint).count()
-            rows.append((name, count_source_files(spark, source), count))
+            return name, count_source_files(spark, source), count
         except Exception:
-            rows.append((name, None, None))
+            return name, None, None
+
+    with listing_threshold_set(spark, listing_threshold):
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
+            rows = list(pool.map(load, names))
     return spark.createDataFrame(rows, "source string, files bigint, row_count bigint")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,15 +119,24 @@ def metrics_frame(spark: SparkSession, results: dict[str, RunMetrics | None]) ->
 
 def refresh_all(spark: SparkSession, sources: dict[str, Callable[[], DataFrame]], root: str,
                 entities=ENTITIES) -> tuple[dict[str, RunMetrics | None], dict[str, str]]:
-    """Refresh each silver table from its own source; one failing entity does not stop the rest."""
+    """Refresh each silver table from its own source.
+
+    Entities share no state, so their streaming queries run concurrently; one
+    failing entity is reported and does not stop the rest.
+    """
+    def refresh(entity: str):
+        try:
+            return entity, refresh_silver(spark, entity, sources[entity](), root), None
+        except Exception as exc:
+            return entity, None, f"{type(exc).__name__}: {exc}"
+
     results: dict[str, RunMetrics | None] = {}
     errors: dict[str, str] = {}
-    for entity in entities:
-        try:
-            results[entity] = refresh_silver(spark, entity, sources[entity](), root)
-        except Exception as exc:  # reported per entity, the others still run
-            results[entity] = None
-            errors[entity] = f"{type(exc).__name__}: {exc}"
+    with ThreadPoolExecutor(max_workers=max(1, len(entities))) as pool:
+        for entity, result, error in pool.map(refresh, list(entities)):
+            results[entity] = result
+            if error is not None:
+                errors[entity] = error
     return results, errors
 
 
