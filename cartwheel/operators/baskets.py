@@ -17,16 +17,21 @@ from pyspark.sql import functions as F
 from cartwheel.operators.sales import sales_lines
 
 
+def basket_lines(orders: DataFrame) -> DataFrame:
+    """Sales lines with an order id: every such order is a basket, even one without products."""
+    return sales_lines(orders).filter(F.col("order_id").isNotNull())
+
+
 def basket_items(orders: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) of sales lines with both ids."""
-    return (sales_lines(orders).filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    return (basket_lines(orders).filter(F.col("product_id").isNotNull())
             .select("order_id", "product_id").distinct())
 
 
 def co_purchase_pairs(orders: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` baskets."""
     items = basket_items(orders)
-    baskets = items.agg(F.count_distinct("order_id")).scalar()
+    baskets = basket_lines(orders).agg(F.count_distinct("order_id")).scalar()
     per_item = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_with_a"))
     a = items.select("order_id", F.col("product_id").alias("product_a"))
     b = items.select("order_id", F.col("product_id").alias("product_b"))
@@ -42,7 +47,7 @@ def co_purchase_pairs(orders: DataFrame, min_orders: int = 2) -> DataFrame:
 def frequent_itemsets(orders: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Every product set contained in at least ``min_support`` of baskets, with its basket count."""
     from pyspark.ml.fpm import FPGrowth
-    baskets = basket_items(orders).groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
+    baskets = basket_lines(orders).groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
     n = baskets.count()
     if n == 0:
         return baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint")

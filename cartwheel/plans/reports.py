@@ -187,7 +187,7 @@ def quality_report_all(spark: SparkSession, source_dir: str) -> DataFrame:
         out = out.unionByName(p)
     row_count = F.col("passed") + F.col("failed")
     return out.select("entity", "rule", row_count.alias("row_count"), "passed", "failed",
-                      (F.col("failed") / row_count).alias("failed_share"))
+                      F.try_divide(F.col("failed"), row_count).alias("failed_share"))
 
 
 # Reference SQL (DuckDB dialect) for the reports above, over the raw tables.
@@ -584,7 +584,7 @@ FROM d WHERE product_id IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY product_
 CO_PURCHASE_PAIRS_SQL = f"""WITH {_OR},
 items AS (SELECT DISTINCT order_id, product_id FROM clean_orders
           WHERE {_SALES} AND order_id IS NOT NULL AND product_id IS NOT NULL),
-b AS (SELECT count(DISTINCT order_id) AS baskets FROM items),
+b AS (SELECT count(DISTINCT order_id) AS baskets FROM clean_orders WHERE {_SALES} AND order_id IS NOT NULL),
 per AS (SELECT product_id, count(*) AS with_a FROM items GROUP BY 1),
 pairs AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
           FROM items x JOIN items y ON x.order_id = y.order_id AND x.product_id < y.product_id

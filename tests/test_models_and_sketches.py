@@ -71,8 +71,9 @@ def test_top_viewed_products_bounds(spark, mid_dir):
 
 
 def test_frequent_itemsets_match_brute_force(spark, small_dir):
+    # Every order id is a basket, also one whose lines carry no product id.
     items = (sales_lines(reports.cleaned(spark, small_dir, "orders"))
-             .filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+             .filter(F.col("order_id").isNotNull())
              .groupBy("order_id").agg(F.collect_set("product_id").alias("items")).collect())
     counts: Counter = Counter()
     for r in items:
