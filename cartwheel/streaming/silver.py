@@ -11,12 +11,14 @@ stops, which suits scheduled runs; a continuous trigger works the same way.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel import ENTITIES
@@ -162,12 +164,35 @@ silver_inventory = _silver_job("inventory")
 silver_reviews = _silver_job("reviews")
 
 
+QUALITY_RUNS_SCHEMA = T.StructType([
+    T.StructField("run_time", T.TimestampType()),
+    T.StructField("entity", T.StringType()),
+    T.StructField("rule", T.StringType()),
+    T.StructField("passed", T.LongType()),
+    T.StructField("failed", T.LongType()),
+])
+
+
+def publish_metrics(metrics: DataFrame, root: str) -> None:
+    """Append one run's rule metrics to the ``quality_runs`` table, at most once per run."""
+    run = time.time_ns()
+    stamped = metrics.select(F.current_timestamp().alias("run_time"), "entity", "rule", "passed", "failed")
+    append_batch_once(stamped, silver_path(root, "quality_runs"), run)
+
+
+def quality_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Rule metrics of every published refresh run, for trending data quality over time."""
+    return read_batches(spark, silver_path(root, "quality_runs"), QUALITY_RUNS_SCHEMA)
+
+
 def silver_refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh all seven silver tables from the raw tables; return the run's rule metrics."""
+    """Refresh all seven silver tables from the raw tables; publish and return the run's rule metrics."""
     root = storage_root(spark, source_dir, scope="silver_refresh_all")
     sources = {e: (lambda e=e: read_raw_stream(spark, source_dir, e)) for e in ENTITIES}
     results, _ = refresh_all(spark, sources, root)
-    return metrics_frame(spark, results)
+    metrics = metrics_frame(spark, results)
+    publish_metrics(metrics, root)
+    return metrics
 
 
 def silver_events_int_ids(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,6 +68,8 @@ def test_refresh_metrics_equal_quality_report(spark, small_dir, tmp_path):
     assert metrics == expected
     rerun = silver.silver_refresh_all(spark, source).collect()
     assert {(r.passed, r.failed) for r in rerun} == {(0, 0)}
+    runs = silver.quality_runs(spark, storage_root(spark, source, scope="silver_refresh_all"))
+    assert runs.select("run_time").distinct().count() == 2 and runs.count() == 56
     for e in ENTITIES:
         root = storage_root(spark, source, scope="silver_refresh_all")
         assert silver.read_silver(spark, root, e).count() == read_raw(spark, source, e).count()
