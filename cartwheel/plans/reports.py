@@ -1,7 +1,10 @@
-"""Report jobs over the raw tables of one folder.
+"""Report jobs over the raw tables of one folder, with their reference SQL.
 
 Each function reads the raw tables it needs, cleans them as their silver
-tables and returns the report as a lazy DataFrame; nothing is collected.
+tables and returns the report as a DataFrame.  Only bounded values reach the
+driver (quantile cut points, model parameters); rows never do.  The ``*_SQL``
+constants state the same reports in DuckDB's dialect over the raw tables and
+serve as independent checks.
 """
 
 from __future__ import annotations
@@ -15,9 +18,9 @@ from cartwheel.operators.cleaning import CLEAN_SQL, clean_events_int_ids
 from cartwheel.plans import gold, inputs
 from cartwheel.plans.gold import FIRST_PURCHASE_CTE
 from cartwheel.plans.inputs import cleaned
-from cartwheel.streaming import silver as silver_sql
 from cartwheel.session import prepare
 from cartwheel.sources.raw import read_raw
+from cartwheel.streaming import silver as silver_sql
 
 
 # --- activity -------------------------------------------------------------
