@@ -71,7 +71,9 @@ def funnel_reach_by_category(events: DataFrame, products_current: DataFrame,
                              steps: Sequence[str] = DEFAULT_STEPS) -> DataFrame:
     """Funnel reach per product category (NULL for unknown or uncategorised products)."""
     cats = products_current.select("product_id", "category")
-    ev = active_events(events).select("user_id", "product_id", "event_type").join(cats, "product_id", "left")
+    # Distinct (user, product, type) first: a best seller's repeated views are one join row per user.
+    ev = (active_events(events).select("user_id", "product_id", "event_type").distinct()
+          .join(cats, "product_id", "left"))
     counts = ev.groupBy("category").agg(
         *[F.count_distinct(F.when(F.col("event_type") == s, F.col("user_id"))).alias(f"c{i + 1}")
           for i, s in enumerate(steps)])

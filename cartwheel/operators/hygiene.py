@@ -32,19 +32,21 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def orphan_references(tables: Mapping[str, DataFrame], relations=RELATIONS) -> DataFrame:
     """Per relation: child rows with a value, those matching no parent id, and distinct such values.
 
-    Parent ids are reduced to distinct values first, so the left join never
-    multiplies child rows.
+    Both sides are reduced to one row per distinct value before the join
+    (child values with their row counts), so a value held by a third of the
+    child rows is a single join row and the join never multiplies rows.
     """
     parts = []
     for child, ccol, parent, pcol in relations:
-        values = tables[child].select(F.col(ccol).alias("v")).filter(F.col("v").isNotNull())
+        values = (tables[child].select(F.col(ccol).alias("v")).filter(F.col("v").isNotNull())
+                  .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
         ids = tables[parent].select(F.col(pcol).alias("v")).filter(F.col("v").isNotNull()).distinct()
         joined = values.join(ids.withColumn("_hit", F.lit(True)), "v", "left")
         dangling = F.col("_hit").isNull()
         parts.append(joined.agg(
-            F.count(F.lit(1)).alias("child_rows"),
-            F.count_if(dangling).alias("dangling"),
-            F.count_distinct(F.when(dangling, F.col("v"))).alias("dangling_keys"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("child_rows"),
+            F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).cast("bigint").alias("dangling"),
+            F.count_if(dangling).alias("dangling_keys"),
         ).select(F.lit(f"{child}.{ccol}->{parent}.{pcol}").alias("relation"), "*"))
     return union_all(parts)
 
