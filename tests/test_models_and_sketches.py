@@ -133,3 +133,14 @@ def test_churn_scores_are_probabilities(spark, small_dir):
     assert rows
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
     assert len({r.user_id for r in rows}) == len(rows)
+
+
+def test_prior_session_counts_match_a_per_user_window(spark, small_dir):
+    from pyspark.sql import Window
+    from cartwheel.operators.models import session_features
+    feats = session_features(reports.cleaned(spark, small_dir, "events"))
+    earlier = Window.partitionBy("user_id").orderBy("session_start", "session_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    brute = (feats.withColumn("n", F.count(F.lit(1)).over(earlier).cast("double"))
+             .withColumn("p", F.coalesce(F.sum("label").over(earlier), F.lit(0.0))))
+    assert brute.filter((F.col("n") != F.col("prior_sessions")) | (F.col("p") != F.col("prior_purchases"))).count() == 0
