@@ -217,11 +217,14 @@ _LISTING_CONF = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 def ingest_csv_incremental(spark: SparkSession, source: str, bronze_path: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None, multiline: bool = False,
+                           max_files_per_trigger: int | None = 10000, multiline: bool = False,
                            target_bytes: int = 128 * 1024 * 1024,
                            listing_threshold: int | None = 1024) -> IngestResult:
     """Append the rows of CSV files under ``source`` not loaded before, then stop.
 
+    A backlog is loaded in micro-batches of at most ``max_files_per_trigger``
+    files, which bounds the paths and header lines the driver handles at once.
+
     ``listing_threshold`` is how many paths Spark lists from the driver before
     it starts a distributed listing job; drops arrive as many small day
     folders, where a listing job costs more than it saves.  It applies to this
@@ -300,7 +303,7 @@ def bronze_paths(root: str, source_name: str) -> tuple[str, str]:
 
 
 def ingest_sources(spark: SparkSession, raw_root: str, root: str, names: list[str],
-                   max_files_per_trigger: int | None = None, parallel: int = 8,
+                   max_files_per_trigger: int | None = 10000, parallel: int = 8,
                    listing_threshold: int | None = 1024) -> DataFrame:
     """Load each named source folder under ``raw_root`` into its own bronze table.
 
