@@ -128,3 +128,7 @@ def test_stream_and_shape_reports_match_reference_sql(spark, request, name, whic
     source_dir = request.getfixturevalue(which)
     job, sql = BOTH[name]
     assert_matches_sql(job(spark, source_dir), source_dir, sql)
+
+
+def test_gold_refresh_counts_match_reference_sql(spark, small_dir):
+    assert_matches_sql(gold.refresh_gold(spark, small_dir), small_dir, gold.GOLD_REFRESH_ALL_SQL)
