@@ -89,7 +89,13 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a replaced table."""
+    """The newest committed version of a replaced table, or a catalog table given by name.
+
+    A plain name without a folder separator or scheme (``db.table``) is read
+    from the session catalog.
+    """
+    if "/" not in path and ":" not in path:
+        return spark.table(path)
     version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no committed table at {path}")

@@ -27,3 +27,8 @@ def test_append_batch_once_skips_replays(spark, scratch_dir):
     assert append_batch_once(spark.createDataFrame([(3,)], schema), path, 1)
     assert sorted(r.x for r in read_batches(spark, path, schema).collect()) == [1, 2, 3]
     assert read_batches(spark, path, schema).columns == ["x"]
+
+
+def test_read_table_by_catalog_name(spark):
+    spark.createDataFrame([(7,)], "x int").createOrReplaceTempView("cartwheel_example_view")
+    assert [r.x for r in read_table(spark, "cartwheel_example_view").collect()] == [7]
