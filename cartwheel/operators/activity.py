@@ -117,7 +117,9 @@ def suspected_bots(events: DataFrame, share: float = 0.01) -> DataFrame:
         F.max("n").alias("max_daily_events"))
     # The total is a scalar subquery: computed once, used as a value.
     total = active_events(events).agg(F.count(F.lit(1))).scalar()
-    return (per_user.filter(F.col("events") > total * F.lit(share))
+    # Compare in decimal so that a share such as 0.01 is exact at the threshold.
+    threshold = total.cast("decimal(38,0)") * F.lit(str(share)).cast("decimal(20,10)")
+    return (per_user.filter(F.col("events").cast("decimal(38,0)") > threshold)
             .select("user_id", "events", (F.col("events") / total).alias("event_share"),
                     "active_days", "max_daily_events"))
 

@@ -248,7 +248,9 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame, tolerance: fl
     difference = F.col("paid_amount") - F.col("order_total")
     outcome = (F.when(F.col("_has_lines").isNull(), "orphan_payment")
                .when(F.col("paid_amount").isNull(), "unpaid")
-               .when(difference.isNotNull() & (F.abs(difference) <= tolerance), "match")
+               # Cent amounts differ by exact multiples of 0.01; the epsilon absorbs
+               # binary floating-point error at the boundary (100.00 - 99.99).
+               .when(difference.isNotNull() & (F.abs(difference) <= tolerance + 1e-9), "match")
                .otherwise("mismatch"))
     return joined.select("order_id", "order_total", "paid_amount", difference.alias("difference"),
                          outcome.alias("reconciliation"))

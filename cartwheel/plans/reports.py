@@ -262,7 +262,7 @@ SELECT coalesce(t.order_id, p.order_id) AS order_id, t.order_total, p.paid_amoun
        p.paid_amount - t.order_total AS difference,
        CASE WHEN t.order_id IS NULL THEN 'orphan_payment'
             WHEN p.paid_amount IS NULL THEN 'unpaid'
-            WHEN abs(p.paid_amount - t.order_total) <= 0.01 THEN 'match'
+            WHEN abs(p.paid_amount - t.order_total) <= 0.01 + 1e-9 THEN 'match'
             ELSE 'mismatch' END AS reconciliation
 FROM t FULL OUTER JOIN p ON t.order_id = p.order_id"""
 
