@@ -51,7 +51,9 @@ def frequent_itemsets(orders: DataFrame, min_support: float = 0.001) -> DataFram
     n = baskets.count()
     if n == 0:
         return baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint")
-    # FP-growth keeps sets with freq >= ceil(min_support * n), the same threshold.
-    support = min(1.0, math.ceil(min_support * n - 1e-9) / n)
+    # Keep sets in at least ``need`` baskets.  FP-growth recomputes its count as
+    # ceil(support * n); aiming half a basket below ``need`` keeps that exact.
+    need = max(1, math.ceil(min_support * n - 1e-9))
+    support = min(1.0, (need - 0.5) / n)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
