@@ -85,6 +85,19 @@ def funnel_reach_by_category(events: DataFrame, products_current: DataFrame,
     return counts.select("category", F.inline(rows))
 
 
+def daily_purchase_conversion(events: DataFrame) -> DataFrame:
+    """Per UTC date: active users, users with a purchase event, and their ratio.
+
+    One aggregation whose first stage groups by (date, user), so a very
+    active account collapses before the shuffle.
+    """
+    day = F.to_date("event_time").alias("activity_date")
+    return (active_events(events).groupBy(day)
+            .agg(F.count_distinct("user_id").alias("active_users"),
+                 F.count_distinct(F.when(F.col("event_type") == "purchase", F.col("user_id"))).alias("purchasers"))
+            .withColumn("conversion_rate", F.col("purchasers") / F.col("active_users")))
+
+
 def cart_abandonment(events: DataFrame) -> DataFrame:
     """Per month of a session's first add-to-cart: cart sessions and those never purchased after."""
     t, typ = F.col("event_time"), F.col("event_type")

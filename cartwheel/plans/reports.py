@@ -356,6 +356,10 @@ def cart_abandonment(spark: SparkSession, source_dir: str) -> DataFrame:
     return funnel.cart_abandonment(cleaned(spark, source_dir, "events"))
 
 
+def daily_purchase_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.daily_purchase_conversion(cleaned(spark, source_dir, "events"))
+
+
 def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return funnel.session_summary(cleaned(spark, source_dir, "events"))
 
@@ -747,3 +751,9 @@ SELECT event_id, arg_min(user_id, _source_file) AS user_id, arg_min(product_id,
        arg_min(session_id, _source_file) AS session_id, arg_min(event_time, _source_file) AS event_time,
        arg_min(event_type, _source_file) AS event_type
 FROM clean_events WHERE event_id IS NOT NULL GROUP BY event_id"""
+
+DAILY_PURCHASE_CONVERSION_SQL = f"""WITH {_EV}, {_ACT}
+SELECT CAST(event_time AS DATE) AS activity_date, count(DISTINCT user_id) AS active_users,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS purchasers,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') / count(DISTINCT user_id) AS conversion_rate
+FROM active GROUP BY 1"""

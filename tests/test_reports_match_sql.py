@@ -65,6 +65,7 @@ MORE_CASES = {
     "rfm_scores": (reports.rfm_scores, reports.RFM_SCORES_SQL),
     "product_rating_summary": (reports.product_rating_summary, reports.PRODUCT_RATING_SUMMARY_SQL),
     "co_purchase_pairs": (reports.co_purchase_pairs, reports.CO_PURCHASE_PAIRS_SQL),
+    "daily_purchase_conversion": (reports.daily_purchase_conversion, reports.DAILY_PURCHASE_CONVERSION_SQL),
 }
 
 
