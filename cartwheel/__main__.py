@@ -69,7 +69,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(jobs()))
+        for name, fn in jobs().items():
+            summary = (fn.__doc__ or "").strip().split("\n")[0]
+            print(f"{name:34s} {summary}")
         return 0
     spark = build_session()
     if args.command == "full-refresh":

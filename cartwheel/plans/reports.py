@@ -26,131 +26,161 @@ from cartwheel.streaming import silver as silver_sql
 # --- activity -------------------------------------------------------------
 
 def weekly_active_users_iso(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly active users per ISO week-numbering year and ISO week."""
     return activity.weekly_active_users(cleaned(spark, source_dir, "events"), iso_year=True)
 
 
 def stickiness_dau_mau(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each date's active users divided by its calendar month's active users."""
     return activity.stickiness(cleaned(spark, source_dir, "events"))
 
 
 def rolling_7day_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users over the ``days`` dates ending on each date that has events."""
     return activity.rolling_active_users(cleaned(spark, source_dir, "events"), days=7)
 
 
 def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per date: active users, those seen for the first time, and returning ones."""
     return activity.new_vs_returning(cleaned(spark, source_dir, "events"))
 
 
 def hourly_traffic_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and distinct users per (weekday 1=Monday..7=Sunday, UTC hour)."""
     return activity.hourly_traffic_profile(cleaned(spark, source_dir, "events"))
 
 
 def active_users_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly active users split by each user's current device (NULL when unknown)."""
     return activity.active_users_by_device(cleaned(spark, source_dir, "events"),
                                            inputs.users_current(spark, source_dir))
 
 
 def suspected_bot_users(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+    """Users whose event rows exceed ``share`` of all active event rows."""
     return activity.suspected_bots(cleaned(spark, source_dir, "events"), share=share)
 
 
 def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per arrival date: rows, timed rows, rows late by more than a day, largest lag."""
     return activity.late_event_report(cleaned(spark, source_dir, "events", keep=("_source_file",)))
 
 
 # --- sales ----------------------------------------------------------------
 
 def first_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each buyer's earliest completed order date (any price); NULL if none is dated."""
     return sales.first_purchase(cleaned(spark, source_dir, "orders"))
 
 
 def cohort_retention_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention as shares of each dated cohort, by months since the first purchase."""
     return sales.cohort_retention_rates(cleaned(spark, source_dir, "orders"))
 
 
 def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, distinct orders and customers, and average order value."""
     return sales.sales_kpis(cleaned(spark, source_dir, "orders"))
 
 
 def sales_kpis_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, distinct orders and customers, and average order value."""
     return sales.sales_kpis(cleaned(spark, source_dir, "orders"), grain="day")
 
 
 def sales_kpis_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, distinct orders and customers, and average order value."""
     return sales.sales_kpis(cleaned(spark, source_dir, "orders"), grain="week")
 
 
 def sales_kpis_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, distinct orders and customers, and average order value."""
     return sales.sales_kpis(cleaned(spark, source_dir, "orders"), grain="month")
 
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: distinct orders, revenue, first and last order dates, average order value."""
     return sales.customer_lifetime_value(cleaned(spark, source_dir, "orders"))
 
 
 def revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders and customers per current customer city (NULL when unknown)."""
     return sales.revenue_by_city(cleaned(spark, source_dir, "orders"), inputs.users_current(spark, source_dir))
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three best sellers by revenue within each category."""
     perf = sales.product_performance(cleaned(spark, source_dir, "orders"), cleaned(spark, source_dir, "products"))
     return sales.top_products_per_category(perf)
 
 
 def category_month_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per (category, year) with one column per calendar month m01..m12."""
     return sales.category_month_pivot(cleaned(spark, source_dir, "orders"), cleaned(spark, source_dir, "products"))
 
 
 def sales_cube_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and distinct orders at four grouping levels of (category, month)."""
     return sales.sales_cube_category_month(cleaned(spark, source_dir, "orders"),
                                            cleaned(spark, source_dir, "products"))
 
 
 def price_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose unit price is below ``low`` or above ``high`` times the current list price."""
     return sales.price_anomalies(cleaned(spark, source_dir, "orders"), inputs.products_current(spark, source_dir))
 
 
 def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, distinct orders and positive line value per status, flagging unknown statuses."""
     return sales.order_status_summary(cleaned(spark, source_dir, "orders"))
 
 
 def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attempts, successes, success rate and collected amount per payment method."""
     return sales.payment_method_mix(cleaned(spark, source_dir, "payments"))
 
 
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classify each order id as match, mismatch, unpaid or orphan_payment."""
     return sales.payment_reconciliation(cleaned(spark, source_dir, "orders"), cleaned(spark, source_dir, "payments"))
 
 
 def inventory_days_of_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold per stocked product over the last ``window_days`` sales dates and days of cover."""
     return sales.inventory_days_of_cover(inputs.inventory_current(spark, source_dir),
                                          cleaned(spark, source_dir, "orders"))
 
 
 def low_stock_products(spark: SparkSession, source_dir: str, threshold: int = 5) -> DataFrame:
+    """Catalogue products whose latest stock is at least 0 and below ``threshold``."""
     return sales.low_stock_products(inputs.inventory_current(spark, source_dir),
                                     inputs.products_current(spark, source_dir), threshold=threshold)
 
 
 def time_to_first_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per signup month: users, buyers, conversion and exact median days to first purchase."""
     return sales.time_to_first_purchase(inputs.users_current(spark, source_dir), cleaned(spark, source_dir, "orders"))
 
 
 # --- current state --------------------------------------------------------
 
 def users_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current profile per user id (batch form of the streaming upsert)."""
     return inputs.users_current(spark, source_dir)
 
 
 def products_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current catalogue entry per product id (batch form of the streaming upsert)."""
     return inputs.products_current(spark, source_dir)
 
 
 def inventory_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest stock snapshot per product id (batch form of the streaming upsert)."""
     return inputs.inventory_current(spark, source_dir)
 
 
 def users_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity intervals of each user's distinct consecutive profile versions."""
     return current.users_history(cleaned(spark, source_dir, "users", keep=("_source_file",)))
 
 
@@ -174,6 +204,7 @@ quality_reviews = _quality("reviews")
 
 
 def quality_events_int_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule counts for the draft integer-id events variant, before any row is dropped."""
     prepare(spark)
     events = clean_events_int_ids(read_raw(spark, source_dir, "events"))
     return quality.quality_report(events, quality.EVENT_INT_ID_RULES)
@@ -340,35 +371,43 @@ QUALITY_REPORT_ALL_SQL = "WITH " + ",\n".join(CLEAN_SQL[e] for e in ENTITIES) +
 
 
 def funnel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users who did each step's event type at least once, in any order."""
     return funnel.funnel_reach(cleaned(spark, source_dir, "events"))
 
 
 def funnel_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions reaching each step strictly after reaching the previous one."""
     return funnel.funnel_conversion(cleaned(spark, source_dir, "events"))
 
 
 def funnel_reach_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funnel reach per product category (NULL for unknown or uncategorised products)."""
     return funnel.funnel_reach_by_category(cleaned(spark, source_dir, "events"),
                                            inputs.products_current(spark, source_dir))
 
 
 def cart_abandonment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of a session's first add-to-cart: cart sessions and those never purchased after."""
     return funnel.cart_abandonment(cleaned(spark, source_dir, "events"))
 
 
 def daily_purchase_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC date: active users, users with a purchase event, and their ratio."""
     return funnel.daily_purchase_conversion(cleaned(spark, source_dir, "events"))
 
 
 def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per (user, session): span, events, distinct products, purchase reached."""
     return funnel.session_summary(cleaned(spark, source_dir, "events"))
 
 
 def inactivity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions rebuilt from activity: a new one starts after more than ``gap_minutes`` idle."""
     return funnel.inactivity_sessions(cleaned(spark, source_dir, "events"))
 
 
 def product_conversion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: distinct viewers and purchasers, view and purchase rows, conversion."""
     return funnel.product_conversion_rates(cleaned(spark, source_dir, "events"))
 
 
@@ -380,22 +419,26 @@ RAW_KEYS = {"events": "event_id", "orders": "order_id", "users": "user_id", "pro
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per relation: child rows with a value, those matching no parent id, and distinct such values."""
     return hygiene.orphan_references({e: cleaned(spark, source_dir, e) for e in ENTITIES})
 
 
 def duplicate_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw table: rows, NULL keys, distinct and repeated keys, fully repeated rows."""
     prepare(spark)
     parts = [hygiene.duplicate_keys(read_raw(spark, source_dir, e), f"raw_{e}", RAW_KEYS[e]) for e in ENTITIES]
     return hygiene.union_all(parts)
 
 
 def rescued_columns_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw table and rescued column: rows carrying it, first and last file."""
     prepare(spark)
     parts = [hygiene.rescued_columns(read_raw(spark, source_dir, e), f"raw_{e}") for e in ENTITIES]
     return hygiene.union_all(parts)
 
 
 def source_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entity and raw file: rows, rows failing a rule, rows with rescued data."""
     parts = [hygiene.source_file_audit(cleaned(spark, source_dir, e, keep=("_source_file", "_rescued_data")),
                                        e, quality.RULES[e]) for e in ENTITIES]
     return hygiene.union_all(parts)
@@ -404,53 +447,65 @@ def source_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- customers ----------------------------------------------------------------
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary values and their 1-5 scores per customer."""
     return customers.rfm_scores(cleaned(spark, source_dir, "orders"))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assign customers to ``k`` segments by standardised recency, log frequency and log spend."""
     return models.customer_segments(rfm_scores(spark, source_dir))
 
 
 def product_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: review rows, distinct reviewers, mean rating, five-star share."""
     return customers.product_rating_summary(cleaned(spark, source_dir, "reviews"))
 
 
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide row per current user; every side is pre-aggregated to one row per user."""
     return customers.customer_360(inputs.users_current(spark, source_dir), cleaned(spark, source_dir, "orders"),
                                   cleaned(spark, source_dir, "events"), cleaned(spark, source_dir, "reviews"))
 
 
 def co_purchase_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unordered product pairs bought together in at least ``min_orders`` baskets."""
     return baskets.co_purchase_pairs(cleaned(spark, source_dir, "orders"))
 
 
 def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product set contained in at least ``min_support`` of baskets, with its basket count."""
     return baskets.frequent_itemsets(cleaned(spark, source_dir, "orders"))
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``top`` products per reviewer that they have not reviewed, by ALS matrix factorisation."""
     return models.product_recommendations(cleaned(spark, source_dir, "reviews"))
 
 
 def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase probability of sessions starting on or after ``split``, learned from earlier ones."""
     return models.purchase_propensity(cleaned(spark, source_dir, "events"))
 
 
 def churn_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each buyer as of ``score_cutoff`` makes no purchase in the next quarter."""
     return models.churn_prediction(cleaned(spark, source_dir, "orders"), cleaned(spark, source_dir, "events"))
 
 
 # --- sketches -------------------------------------------------------------------
 
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct users per date (HyperLogLog++, relative standard deviation ``rsd``)."""
     return approx.approx_daily_active_users(cleaned(spark, source_dir, "events"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of an order's first dated line: order count and approximate p50/p90/p99 of order value."""
     return approx.approx_order_value_quantiles(cleaned(spark, source_dir, "orders"))
 
 
 def approx_top_viewed_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``top`` most viewed products with their view counts."""
     return approx.top_viewed_products(cleaned(spark, source_dir, "events"))
 
 
