@@ -78,7 +78,7 @@ def _with_repeated_words(step: DataFrame) -> DataFrame:
 
 def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
            host_column: str = "source") -> DataFrame:
-    """One row per different (id, text, host): the document's figures, removed_words and kept.
+    """One row per input row: the document's figures, removed_words and kept.
 
     removed_words are words of lines that are boilerplate of the host.  kept is false if
     the document's own figures fail or removal leaves too few of its words.
@@ -134,3 +134,13 @@ def boilerplate_words(slim: DataFrame) -> DataFrame:
     same = [removed[k].eqNullSafe(copies[f"{k}_c"]) for k in ("id", "text_key", "host")]
     return removed.join(copies, same, "left").select(
         "id", "text_key", "host", (F.col("all_words") / F.coalesce("rows", F.lit(1))).cast("long").alias("removed_words"))
+
+
+def only_kept(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
+    """The documents whose verdict is to keep them, with all their columns."""
+    rejected = (judged(docs, id_column, text_column, host_column).where(~F.col("kept"))
+                .select(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("host").alias("_host")).distinct())
+    # Text key and host are never NULL; they spread the rows, and the id is compared with NULL as a value.
+    same = ((F.xxhash64(_text(text_column)) == F.col("_text_key")) & (_host(host_column) == F.col("_host"))
+            & F.col(id_column).eqNullSafe(F.col("_id")))
+    return docs.join(rejected, same, "left_anti")

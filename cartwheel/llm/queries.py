@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, quality_rules, sharding
+from cartwheel.llm import bpe, decontamination, html_text, language_id, license_scan, quality_rules, sharding, surrogates, warc
 from cartwheel.llm.jaccard_join import jaccard_classes
+from cartwheel.llm.tables import written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +49,48 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                        F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
                        sharding.jump_shard(F.xxhash64("doc_id"), 9).alias("grown_shard"))
+
+
+def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.pseudonymised(docs, key="corpus")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them, chosen by id, is never learned from."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.train(docs.where(~held_out))
+    return language_id.predicted(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in the documents, with matched coverage and spans."""
+    return license_scan.license_notices(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = html_text.extracted(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the place of each."""
+    return decontamination.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back through the capture index."""
+    pages = _table(spark, folder, "pages")
+    index = warc.write_index(spark, warc.write_archives(pages))
+    records = warc.read_records(warc.find_captures(index)).select(
+        F.col("page_id").cast(pages.schema["page_id"].dataType).alias("page_id"), "url", "record_type", "record_id",
+        "refers_to_id", "payload_digest", F.octet_length("payload").cast("long").alias("own_bytes"))
+    records = written(records, "records")
+    wanted = records.select(F.col("refers_to_id").alias("wanted")).distinct()
+    referred = records.join(wanted, F.col("record_id") == F.col("wanted"), "left_semi").groupBy(
+        F.col("record_id").alias("refers_to_id")).agg(F.min("page_id").alias("refers_to"), F.min("own_bytes").alias("referred_bytes"))
+    return records.join(referred, "refers_to_id", "left").select(
+        "page_id", F.coalesce("own_bytes", "referred_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to", "url")

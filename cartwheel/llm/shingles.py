@@ -51,11 +51,17 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
     ``offsets`` bounds the texts in ``data``; the second result has one entry more than texts.
     """
+    hashes, first, _ = placed_words(data, offsets, _IN_WORD)
+    return hashes, np.searchsorted(first, offsets)
+
+
+def placed_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and length of every word; ``in_word`` says which byte values make up words."""
     size = len(data)
     if size == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     inside = np.zeros(size + 2, dtype=bool)
-    inside[1:-1] = _IN_WORD[data]
+    inside[1:-1] = in_word[data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
@@ -82,7 +88,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         hashes[at] = mix(hashes[at] * _ODD + (eight[first[at] + done] & _FIRST_BYTES[rest]))
         done += 8
         at = at[length[at] > done]
-    return mix(hashes), np.searchsorted(first, offsets)
+    return mix(hashes), first, length
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -93,17 +99,18 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """
     for _, _, data, offsets in text_chunks(texts):
         hashes, starts = word_hashes(data, offsets)
-        runs = _combine(hashes, words)
+        runs = word_runs(hashes, words)
         for begin, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
             if end - begin >= words:
                 yield np.unique(runs[begin:end - words + 1])
             elif end > begin:
-                yield _combine(hashes[begin:end], end - begin)
+                yield word_runs(hashes[begin:end], end - begin)
             else:
                 yield hashes[:0]
 
 
-def _combine(hashes: np.ndarray, words: int) -> np.ndarray:
+def word_runs(hashes: np.ndarray, words: int) -> np.ndarray:
+    """Hash of each run of ``words`` consecutive words."""
     count = len(hashes) - words + 1
     if count <= 0:
         return hashes[:0]
