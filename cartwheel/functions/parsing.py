@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 # Integer text: optional sign, digits, optionally a plain decimal fraction that
 # is truncated toward zero ('2.0' -> 2, '5.9' -> 5, '-1' -> -1).
-_INT_SHAPE = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+_INT_SHAPE = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
+# Decimal numbers with an optional exponent; no type suffixes, hexadecimal forms, NaN or Infinity.
+_NUMBER_SHAPE = r"^[ \t-\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t-\r]*\z"
+
 _INT_PART = r"^([+-]?[0-9]+)"
 
 # Timestamp shapes accepted for event and signup times, all read as UTC:
 # yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, and yyyy-MM-ddTHH:mm:ss with an optional Z.
-_INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?)?$"
+_INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?)?\z"
 
 # Order dates: strictly MM-dd-yyyy HH:mm:ss with two-digit fields and seconds.
-_ORDER_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_ORDER_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,7 +58,8 @@ def to_int(c: Column | str) -> Column:
 
 def to_double(c: Column | str) -> Column:
     """Number the text denotes as a double; other text ('N/A', '1,299.00') is NULL."""
-    return _col(c).try_cast("double")
+    text = _col(c)
+    return F.when(text.rlike(_NUMBER_SHAPE), text.try_cast("double"))
 
 
 def parse_instant(c: Column | str) -> Column:

@@ -22,6 +22,7 @@ bounds how many per batch.
 from __future__ import annotations
 
 import json
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.sources.raw import RESCUE_COLUMN
+from cartwheel.sources.raw import MAX_FILE_AGE, RESCUE_COLUMN
 from cartwheel.sources.tables import (
     hadoop_path,
     append_batch_once,
@@ -167,27 +168,35 @@ def pin_schema(spark: SparkSession, source: str, schema_path: str) -> T.StructTy
     return schema
 
 
-def rescue_json(extra: list[str]) -> Column:
-    """JSON object of the non-empty values of ``extra`` columns; NULL when none."""
+def rescue_json(extra: dict[str, Column]) -> Column:
+    """JSON object of the non-empty values of ``extra`` columns by name; NULL when none."""
     if not extra:
         return F.lit(None).cast("string")
-    entries = F.array(*[F.struct(F.lit(n).alias("k"), F.col(f"`{n}`").alias("v")) for n in extra])
+    entries = F.array(*[F.struct(F.lit(n).alias("k"), value.alias("v")) for n, value in extra.items()])
     kept = F.filter(entries, lambda e: e["v"].isNotNull() & (e["v"] != F.lit("")))
     return F.when(F.size(kept) > 0, F.to_json(F.map_from_entries(kept)))
 
 
+def column_at(place: int) -> str:
+    return f"field_{place}"
+
+
 def align_to_schema(df: DataFrame, header: list[str], pinned: T.StructType) -> DataFrame:
-    """Bind columns by name to the pinned schema and rescue the rest as JSON."""
+    """Bind columns by exact name to the pinned schema and rescue the rest as JSON.
+
+    ``df`` has a column for each header name in order, named by ``column_at``, so
+    names that differ only in case stay apart.
+    """
     pinned_names = [f.name for f in pinned.fields]
-    extra = [n for n in header if n not in pinned_names]
-    rescued_cols = extra + [CORRUPT_COLUMN]
-    cols = [F.col(f"`{n}`") if n in header else F.lit(None).cast("string") for n in pinned_names]
+    by_name = {n: F.col(column_at(i)) for i, n in enumerate(header)}
+    rescued_cols = {n: c for n, c in by_name.items() if n not in pinned_names} | {CORRUPT_COLUMN: F.col(CORRUPT_COLUMN)}
+    cols = [by_name.get(n, F.lit(None).cast("string")) for n in pinned_names]
     return df.select(*[c.alias(n) for c, n in zip(cols, pinned_names)],
                      rescue_json(rescued_cols).alias(RESCUE_COLUMN))
 
 
 def read_csv_files(spark: SparkSession, paths: list[str], pinned: T.StructType,
-                   multiline: bool = False) -> DataFrame:
+                   multiline: bool = True) -> DataFrame:
     """Read CSV files whose headers may differ, aligned by name to ``pinned``."""
     groups: dict[tuple[str, ...], list[str]] = {}
     for path, line in zip(paths, header_lines(spark, paths)):
@@ -197,7 +206,7 @@ def read_csv_files(spark: SparkSession, paths: list[str], pinned: T.StructType,
     for header, group in groups.items():
         if not header:
             continue
-        schema = T.StructType(text_schema(list(header)).fields
+        schema = T.StructType(text_schema([column_at(i) for i in range(len(header))]).fields
                               + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
         raw = _csv_reader(spark, schema, multiline).csv(group)
         parts.append(align_to_schema(raw, list(header), pinned))
@@ -217,7 +226,7 @@ _LISTING_CONF = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 def ingest_csv_incremental(spark: SparkSession, source: str, bronze_path: str, checkpoint: str,
-                           max_files_per_trigger: int | None = 10000, multiline: bool = False,
+                           max_files_per_trigger: int | None = 10000, multiline: bool = True,
                            target_bytes: int = 128 * 1024 * 1024,
                            listing_threshold: int | None = 1024) -> IngestResult:
     """Append the rows of CSV files under ``source`` not loaded before, then stop.
@@ -272,6 +281,7 @@ def _ingest(spark: SparkSession, source: str, bronze_path: str, checkpoint: str,
     files = (spark.readStream.format("binaryFile")
              .schema(_BINARY_FILE_SCHEMA)
              .option("pathGlobFilter", "*.csv")
+             .option("maxFileAge", MAX_FILE_AGE)
              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         files = files.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -320,6 +330,7 @@ def ingest_sources(spark: SparkSession, raw_root: str, root: str, names: list[st
             count = read_bronze(spark, table, checkpoint).count()
             return name, count_source_files(spark, source), count
         except Exception:
+            logging.getLogger(__name__).exception("source %s was not loaded", name)
             return name, None, None
 
     with listing_threshold_set(spark, listing_threshold):

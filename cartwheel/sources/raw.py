@@ -49,10 +49,14 @@ def stream_path(path: str) -> str:
     return path
 
 
+# File streams forget files older than this; the default of a week would skip backfills.
+MAX_FILE_AGE = "36500d"
+
+
 def read_raw_stream(spark: SparkSession, source_dir: str, entity: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw table of ``entity`` as a stream of new files, with a fixed schema."""
-    reader = spark.readStream.schema(raw_schema(entity))
+    reader = spark.readStream.schema(raw_schema(entity)).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(raw_path(source_dir, entity)))

@@ -116,7 +116,9 @@ def append_batch_once(df: DataFrame, path: str, batch_id: int) -> bool:
         return False
     staging = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
     df.write.parquet(staging)
-    return rename(spark, staging, target)
+    if not rename(spark, staging, target) and not exists(spark, target):
+        raise OSError(f"batch {batch_id} could not be moved into place at {target}")
+    return True
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:

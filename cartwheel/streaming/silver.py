@@ -11,6 +11,7 @@ stops, which suits scheduled runs; a continuous trigger works the same way.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Callable
@@ -35,8 +36,8 @@ from cartwheel.session import prepare, storage_root
 from cartwheel.sources.raw import read_raw_stream
 from cartwheel.sources.tables import append_batch_once, read_batches
 
-# Keep enough progress reports to sum the metrics of long runs.
-_PROGRESS_HISTORY = "100000"
+# Keep the progress report of every micro-batch: a run's rule counts are their sum.
+_PROGRESS_HISTORY = str(2**31 - 1)
 
 
 @dataclass
@@ -130,6 +131,7 @@ def refresh_all(spark: SparkSession, sources: dict[str, Callable[[], DataFrame]]
         try:
             return entity, refresh_silver(spark, entity, sources[entity](), root), None
         except Exception as exc:
+            logging.getLogger(__name__).exception("silver_%s was not refreshed", entity)
             return entity, None, f"{type(exc).__name__}: {exc}"
 
     results: dict[str, RunMetrics | None] = {}
@@ -147,11 +149,12 @@ def refresh_all(spark: SparkSession, sources: dict[str, Callable[[], DataFrame]]
 def _silver_job(entity: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         root = storage_root(spark, source_dir, scope=f"silver_{entity}")
-        refresh_silver(spark, entity, read_raw_stream(spark, source_dir, entity), root)
+        metrics = refresh_silver(spark, entity, read_raw_stream(spark, source_dir, entity), root)
+        publish_metrics(metrics_frame(spark, {entity: metrics}), root)
         return read_silver(spark, root, entity)
     job.__name__ = f"silver_{entity}"
     job.__doc__ = (f"Stream new raw {entity} rows through cleaning into silver_{entity}, "
-                   "counting its rules, and return the silver table.")
+                   "and return the silver table; its rule counts go to the quality_runs table.")
     return job
 
 
@@ -225,7 +228,7 @@ def quarantine_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     root = storage_root(spark, source_dir, scope="quarantine_orders")
     stream = CLEANERS["orders"](read_raw_stream(spark, source_dir, "orders"))
-    valid_path = silver_path(root, "silver_orders_valid")
+    valid_path = silver_path(root, "silver_orders")
     quarantine_path = silver_path(root, "quarantine_orders")
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from cartwheel.functions import parsing
 from cartwheel.functions import parse_instant, parse_order_instant, title_trimmed, to_double, to_int, trim_spaces
 
 INTS = [("2.0", 2), (" 3 ", 3), ("-1", -1), ("5.9", 5), ("+4", 4), ("-0.5", 0), ("0012", 12), ("\t7\t", 7),
@@ -38,3 +39,13 @@ def test_text_cleaning(spark):
     rows = df.select(trim_spaces("s").alias("t"), title_trimmed("s").alias("c")).collect()
     assert [r.t for r in rows] == ["a\t", "usb-c HUB", "o'neil mug", ""]
     assert [r.c for r in rows] == ["A\t", "Usb-c Hub", "O'neil Mug", ""]
+
+
+def test_only_plain_numbers_and_whole_times(spark):
+    """Type suffixes, hexadecimal forms, NaN and a line break after a time are not values."""
+    numbers = ["12d", "12f", "-0x1p3", "NaN", "Infinity", "1,299.00", "", "1e3", " 12.5 ", "-.5", "7."]
+    rows = spark.createDataFrame([(i, n) for i, n in enumerate(numbers)], "i int, t string")
+    got = [r[0] for r in rows.orderBy("i").select(parsing.to_double("t")).collect()]
+    assert got == [None] * 7 + [1000.0, 12.5, -0.5, 7.0]
+    times = spark.createDataFrame([("2024-01-01\n", "01-02-2024 03:04:05\n")], "a string, b string")
+    assert tuple(times.select(parsing.parse_instant("a"), parsing.parse_order_instant("b")).first()) == (None, None)

@@ -131,5 +131,5 @@ def test_quarantine_and_valid_rows_partition_the_input(spark, copied):
     failing = cleaned.filter(~all_pass(RULES["orders"]))
     assert multiset(quarantine.drop("failed_rules")) == multiset(failing)
     assert quarantine.filter(F.size("failed_rules") == 0).count() == 0
-    valid = spark.read.parquet(f"{storage_root(spark, copied, scope='quarantine_orders')}/silver/silver_orders_valid")
+    valid = spark.read.parquet(f"{storage_root(spark, copied, scope='quarantine_orders')}/silver/silver_orders")
     assert valid.count() + quarantine.count() == cleaned.count()
