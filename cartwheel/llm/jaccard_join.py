@@ -88,8 +88,8 @@ def _key(shingles: np.ndarray) -> int:
 def _fronts(texts: DataFrame, words: int, part: int, whole: int) -> DataFrame:
     """Per row: set size, set key, and the rarest shingles that any linked document must share one of.
 
-    ``density`` is the count of the most common shingle among them: high for a
-    text in the middle of a group of near copies, which has few shingles of its own.
+    ``density`` is their mean count, in hundredths: highest for the text in the
+    middle of a group of near copies, which has no shingles of its own.
     """
     bits = np.uint64(64 - COUNT_BITS)
 
@@ -115,7 +115,7 @@ def _fronts(texts: DataFrame, words: int, part: int, whole: int) -> DataFrame:
                 order = np.lexsort((shingles, common))[:length]
                 sizes.append(len(shingles))
                 keys.append(_key(shingles))
-                densities.append(int(common[order[-1]]) if length else 0)
+                densities.append(int(100 * common[order].sum(dtype=np.int64) // length) if length else 0)
                 anchors.append(shingles[order].view(np.int64))
             ends = np.cumsum([0, *map(len, anchors)], dtype=np.int32)
             flat = pa.array(np.concatenate(anchors) if anchors else np.zeros(0, np.int64))
