@@ -68,6 +68,7 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 for text in np.unique(in_text).tolist():
                     own = hashes[starts[text]:starts[text + 1]]
                     places = hits[in_text == text] - starts[text]
+                    places = places[places + GRAM <= len(own)]  # others run into the next text
                     for template, coverage, a, b in _notices(own, places.tolist(), words, entries, grams, least):
                         a, b = a + starts[text], b + starts[text]
                         rows.append((row + text, template, coverage, first[a] - offsets[text], first[b] + length[b] - offsets[text]))

@@ -9,7 +9,7 @@ def test_notices(spark):
         2: "RELEASED UNDER THE MIT LICENSE! and later: licensed  under CC-BY-NC 4.0",
         3: "Redistribution and use in source and in binary forms, with or without any modification, is permitted provided that the "
            "following conditions are met:",
-        4: "Licensed under nothing; the general public may read it.", 5: "", 6: None, 7: "word " * 5000 + "Licensed under CC BY 4.0",
+        4: "Licensed under nothing; the general public may read it.", 5: "Released under", 6: None, 8: "the MIT License.", 9: "", 7: "word " * 5000 + "Licensed under CC BY 4.0",
     }
     frame = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, license string")
     rows = license_scan.license_notices(frame).collect()
