@@ -21,7 +21,7 @@ _NAME_WORD = "\\p{Lu}\\p{Ll}[\\p{L}'-]*"
 # What counts as an entity, in order of preference.
 PATTERNS = {
     "email": f"(?<![{_WORD}._%+-])[{_WORD}._%+-]++@[{_WORD}-]++(?:\\.[{_WORD}-]++)+",
-    "secret": f"(?<![{_WORD}])(?:[0-9a-fA-F]{{32,}}+|(?:sk-|ghp_|AKIA|xox[bp]-)[0-9A-Za-z_-]{{16,}}+)(?![{_WORD}])",
+    "secret": f"(?<![{_WORD}])(?:(?=[a-fA-F]*[0-9])[0-9a-fA-F]{{32,}}+|(?:sk-|ghp_|AKIA|xox[bp]-)[0-9A-Za-z_-]{{16,}}+)(?![{_WORD}])",
     "iban": f"(?<![{_WORD}])[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{3,7}}(?: ?[0-9A-Z]{{1,3}})?(?![{_WORD}])",
     "card": f"(?<![{_WORD}])(?:[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}})(?![{_WORD}])",
     "ip": f"(?<![{_WORD}.])(?:[0-9]{{1,3}}\\.){{3}}[0-9]{{1,3}}(?![{_WORD}])(?!\\.[0-9])",
@@ -31,6 +31,8 @@ PATTERNS = {
     "name": f"(?<![{_WORD}])(?:{_MALE}|{_FEMALE})\\.? {_NAME_WORD}(?: {_NAME_WORD})?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# Every entity has a digit, an @ or one of these beginnings; this test is much cheaper than the patterns.
+_HINT = f"[0-9@]|sk-|ghp_|AKIA|xox[bp]-|(?:{_MALE}|{_FEMALE})\\.? \\p{{Lu}}"
 # Given names by script and gender; surnames are built from syllables of the same script.
 _GIVEN = {
     ("latin", "m"): ["Adam", "Bruno", "Daniel", "Emil", "Felix", "Hugo", "Jonas", "Leo", "Marco", "Oscar", "Paul", "Simon"],
@@ -53,7 +55,7 @@ def pseudonymised(docs: DataFrame, key: str, text_column: str = "text") -> DataF
     """
     start(docs.sparkSession)
     docs = docs.drop("n_replaced")
-    found = F.coalesce(F.col(text_column).rlike(_ANY), F.lit(False))
+    found = F.coalesce(F.col(text_column).rlike(_HINT) & F.col(text_column).rlike(_ANY), F.lit(False))
     clean = docs.where(~found).withColumn("n_replaced", F.lit(0).cast("long"))
     marked = docs.where(found).withColumn("_text_key", F.sha2(F.col(text_column), 256))
     mentions = written(_mentions(marked, text_column), "mentions")

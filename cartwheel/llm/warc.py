@@ -182,7 +182,8 @@ def read_records(captures: DataFrame) -> DataFrame:
                     rows = [_parsed(file.read_at(int(n), int(o))) for o, n in zip(group["offset"], group["length"])]
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in _RECORD.split(", ")])
 
-    return captures.mapInPandas(read, _RECORD)
+    # One task reads a file from front to back; files are of similar size.
+    return captures.repartition("file").mapInPandas(read, _RECORD)
 
 
 def _parsed(record: bytes) -> tuple:
