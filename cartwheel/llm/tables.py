@@ -13,6 +13,7 @@ from cartwheel.session import prepare, shared_dir
 
 # Rows per Arrow batch sent to Python: texts can be long, so batches stay short.
 ARROW_ROWS = 512
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def start(spark: SparkSession) -> SparkSession:
@@ -28,10 +29,20 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def written(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` as Parquet in the shared folder and read it back, which cuts its lineage."""
-    path = new_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Write ``frame`` as Parquet in the shared folder and read it back, which cuts its lineage.
+
+    The shuffle files behind it go once it is written, so a job of many steps
+    holds those of one step at a time.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, name)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def merge_arrays(parts: DataFrame, add: Callable[[np.ndarray, np.ndarray], np.ndarray],
