@@ -2,9 +2,7 @@
 
 Revenue is the sum of the order lines' ``price`` (the line amount), never
 price times quantity.  Joins to the catalogue are left unhinted: adaptive
-execution broadcasts the catalogue when its shuffled size is small and
-otherwise keeps a sort-merge join with skewed partitions split, so a few best
-sellers do not stall one task.
+execution broadcasts the catalogue when its shuffled size is small.
 """
 
 from __future__ import annotations
@@ -27,18 +25,22 @@ def product_performance(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per catalogue row group (product_id, product_name, category).
 
     Lines pair with every catalogue row of the same id, so a product row
-    delivered twice doubles its sums but not its distinct order count.
+    delivered twice doubles its sums but not its distinct order count.  Lines
+    are summed per product before they meet the catalogue, so a best seller is
+    one row in the join.
     """
-    lines = (sales_lines(orders).filter(F.col("product_id").isNotNull())
-             .select("order_id", "product_id", "quantity", "price"))
-    catalogue = products.filter(F.col("product_id").isNotNull()).select(
-        "product_id", "product_name", "category")
-    return (lines.join(catalogue, "product_id")
-            .groupBy("product_id", "product_name", "category")
+    sold = (sales_lines(orders).filter(F.col("product_id").isNotNull())
+            .groupBy("product_id")
             .agg(F.count_distinct("order_id").alias("total_orders"),
-                 F.sum("quantity").alias("total_quantity_sold"),
-                 F.sum("price").alias("total_revenue"),
+                 F.sum("quantity").alias("quantity"),
+                 F.sum("price").alias("revenue"),
                  F.avg("price").alias("average_selling_price")))
+    catalogue = (products.filter(F.col("product_id").isNotNull())
+                 .groupBy("product_id", "product_name", "category").agg(F.count(F.lit(1)).alias("copies")))
+    return sold.join(catalogue, "product_id").select(
+        "product_id", "product_name", "category", "total_orders",
+        (F.col("quantity") * F.col("copies")).alias("total_quantity_sold"),
+        (F.col("revenue") * F.col("copies")).alias("total_revenue"), "average_selling_price")
 
 
 def _category_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -183,17 +185,23 @@ def category_month_pivot(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def sales_cube_category_month(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue and distinct orders at four grouping levels of (category, month)."""
+    """Revenue and distinct orders at four grouping levels of (category, month).
+
+    The total row is there even when nothing was sold.
+    """
     lines = _category_lines(orders, products).withColumn(
         "month", F.trunc(F.to_date("order_date"), "month"))
     level = (F.when(F.grouping_id() == 0, "category_month")
              .when(F.grouping_id() == 1, "category")
              .when(F.grouping_id() == 2, "month")
              .otherwise("total"))
-    return (lines.cube("category", "month")
+    cube = (lines.cube("category", "month")
             .agg(F.sum("price").alias("revenue"), F.count_distinct("order_id").alias("orders"),
                  level.alias("grouping_level"))
             .select("grouping_level", "category", "month", "revenue", "orders"))
+    nothing_sold = orders.sparkSession.createDataFrame([("total", None, None, None, 0)], cube.schema)
+    return (cube.unionByName(nothing_sold).groupBy("grouping_level", "category", "month")
+            .agg(F.max("revenue").alias("revenue"), F.max("orders").alias("orders")))
 
 
 def price_anomalies(orders: DataFrame, products_current: DataFrame,

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from cartwheel import ENTITIES
+from cartwheel.operators import customers, sales
 from cartwheel.plans import gold, reports
 from tests.fixtures import write_fixture_tables
 
@@ -82,3 +83,32 @@ def test_gold_refresh_replaces_tables(spark, hand_dir):
     assert first == again
     assert first["gold_dau"] == 4 and len(first) == 6
     assert gold.daily_active_users_table(spark, hand_dir).count() == 4
+
+
+ORDER_LINES = ("order_id string, user_id string, product_id string, quantity int, price double, "
+               "order_date timestamp, status string")
+
+
+def test_sales_cube_has_a_total_when_nothing_was_sold(spark):
+    orders = spark.createDataFrame([], ORDER_LINES)
+    products = spark.createDataFrame([], "product_id string, category string")
+    assert rows(sales.sales_cube_category_month(orders, products)) == [("total", None, None, None, 0)]
+
+
+def test_rfm_scores_of_known_customers(spark):
+    # Customer n of five buys n times for n each, last on day n; u5b ties with u5 in all three.
+    lines = [(f"{user}-{i}", user, "p1", 1, float(n), dt.datetime(2025, 3, n), "completed")
+             for user, n in [("u1", 1), ("u2", 2), ("u3", 3), ("u4", 4), ("u5", 5), ("u5b", 5)] for i in range(n)]
+    scores = customers.rfm_scores(spark.createDataFrame(lines, ORDER_LINES))
+    assert {r.user_id: r.rfm for r in scores.collect()} == {
+        "u1": "111", "u2": "111", "u3": "222", "u4": "333", "u5": "444", "u5b": "444"}
+
+
+def test_catalogue_copies_multiply_sums_but_not_orders(spark):
+    day = dt.datetime(2025, 3, 1)
+    orders = spark.createDataFrame([("o1", "u", "p", 2, 3.0, day, "completed"), ("o1", "u", "p", None, 5.0, day, "completed"),
+                                    ("o2", "u", "lost", 1, 9.0, day, "completed")], ORDER_LINES)
+    products = spark.createDataFrame([("p", None, "c"), ("p", None, "c"), ("p", "new name", "c"), ("unsold", "x", "c")],
+                                     "product_id string, product_name string, category string")
+    assert rows(sales.product_performance(orders, products)) == [
+        ("p", "new name", "c", 1, 2, 8.0, 4.0), ("p", None, "c", 1, 4, 16.0, 4.0)]
