@@ -21,6 +21,8 @@ MIN_LINE_DOCS = 10
 MIN_LINE_PERCENT = 1
 # A document is depleted if at most this percentage of its words is left.
 DEPLETED_PERCENT = 30
+# A depleted document with at most this percentage of its words left is a near copy of others.
+COPY_PERCENT = 10
 
 _SPACE = " \t\n\x0b\x0c\r"
 _SPACES = "[ \\t-\\r]+"
@@ -78,22 +80,41 @@ def _with_repeated_words(step: DataFrame) -> DataFrame:
 
 def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
            host_column: str = "source") -> DataFrame:
-    """One row per input row: the document's figures, removed_words and kept.
+    """One row per input row: the document's figures, removed_lines, removed_words and kept.
 
-    removed_words are words of lines that are boilerplate of the host.  kept is false if
-    the document's own figures fail or removal leaves too few of its words.
+    removed_lines are the places of lines that are boilerplate of the host, counted from 0,
+    or NULL; removed_words are their words.  kept is false if the document's own figures
+    fail or removal leaves too few of its words.  Of near copies that share nearly all
+    their lines with each other only, one text is kept and loses no line.
     """
     start(docs.sparkSession)
     keys = ["id", "text_key", "host"]
     slim = docs.select(F.col(id_column).alias("id"), _text(text_column).alias("text"), _host(host_column).alias("host"))
     slim = slim.withColumn("text_key", F.xxhash64("text"))
     own = measured(slim, "text").drop("text")
-    removed = boilerplate_words(slim).withColumnsRenamed({k: f"{k}_r" for k in keys})
+    removed = boilerplate(slim).withColumnsRenamed({k: f"{k}_r" for k in keys})
     same = [own[k].eqNullSafe(removed[f"{k}_r"]) for k in keys]
     joined = own.join(removed, same, "left").drop(*[f"{k}_r" for k in keys])
     joined = joined.withColumn("removed_words", F.coalesce("removed_words", F.lit(0).cast("long")))
     left = F.col("n_words") - F.col("removed_words")
-    return joined.withColumn("kept", ~F.col("base_failed") & (left * 100 > F.col("n_words") * DEPLETED_PERCENT))
+    joined = written(joined.withColumn("kept", ~F.col("base_failed") & (left * 100 > F.col("n_words") * DEPLETED_PERCENT)), "figures")
+    return _with_one_of_each_family(joined)
+
+
+def _with_one_of_each_family(figures: DataFrame) -> DataFrame:
+    """Keep one text, whole, of near copies that would all go because they share their lines."""
+    copy = (~F.col("base_failed") & ~F.col("kept")
+            & ((F.col("n_words") - F.col("removed_words")) * 100 <= F.col("n_words") * COPY_PERCENT))
+    spared = (figures.where("rarest_line IS NOT NULL").groupBy("host", "rarest_line")
+              .agg(F.max("kept").alias("any_kept"), F.min(F.when(copy, F.col("text_key"))).alias("_text_key"))
+              .where("NOT any_kept AND _text_key IS NOT NULL").select(F.col("host").alias("_host"), "_text_key").distinct())
+    joined = figures.join(spared, (figures["text_key"] == spared["_text_key"]) & (figures["host"] == spared["_host"]), "left")
+    whole = F.col("_text_key").isNotNull()
+    return joined.withColumns({
+        "kept": F.col("kept") | whole,
+        "removed_lines": F.when(~whole, F.col("removed_lines")),
+        "removed_words": F.when(whole, 0).otherwise(F.col("removed_words")).cast("long"),
+    }).drop("_text_key", "_host", "rarest_line")
 
 
 def _text(column: str) -> Column:
@@ -104,36 +125,29 @@ def _host(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def boilerplate_words(slim: DataFrame) -> DataFrame:
-    """Words in boilerplate lines: one row per document that has such lines.
+def boilerplate(slim: DataFrame) -> DataFrame:
+    """Places and words of boilerplate lines, and the rarest one: one row per document that has such lines.
 
     ``slim`` has id, text, host and text_key.  Lines are compared in lower case, with
-    digits as 0 and runs of white space as one space.  A line counts once per group of
-    copies: documents are told apart by the smallest hash among their other lines, so
-    a text that was copied many times does not turn its own lines into boilerplate.
+    digits as 0 and runs of white space as one space.  A line counts once per different
+    text, so a text that was copied many times does not turn its own lines into boilerplate.
     """
+    keys = ["id", "text_key", "host"]
     plain = F.regexp_replace(F.regexp_replace(F.lower("text"), "[0-9]", "0"), "[ \\t\\x0B\\f\\r]+", " ")
-    lines = F.filter(F.transform(F.split(plain, "\n", -1), lambda x: F.btrim(x)), lambda x: x != "")
-    hashed = slim.select("id", "text_key", "host", F.transform(lines, lambda x: F.struct(
-        F.xxhash64(x).alias("line"), F.size(F.split(x, " ", -1)).cast("long").alias("words"))).alias("lines"))
-    hashed = hashed.withColumn("low", F.slice(F.sort_array(F.array_distinct("lines.line")), 1, 2))
-    lowest, second = F.get("low", F.lit(0)), F.get("low", F.lit(1))
-    single = hashed.select("id", "text_key", "host", "low", F.inline("lines")).select(
-        "id", "text_key", "host", "line", "words", F.when(lowest == F.col("line"), second).otherwise(lowest).alias("other"))
-    # A repeated row repeats its lines; a line twice in one text counts its words twice.
-    single = written(single.groupBy("id", "text_key", "host", "line", "other", "words").agg(F.count("*").alias("times")), "lines")
-    copies = slim.groupBy("id", "text_key", "host").agg(F.count("*").alias("rows")).where("rows > 1")
+    lines = F.transform(F.split(plain, "\n", -1), lambda x, i: F.struct(i.alias("place"), F.btrim(x).alias("plain")))
+    hashed = F.transform(F.filter(lines, lambda x: x["plain"] != ""), lambda x: F.struct(
+        x["place"].alias("place"), F.xxhash64(x["plain"]).alias("line"),
+        F.size(F.split(x["plain"], " ", -1)).cast("long").alias("words")))
+    # A repeated row repeats its lines.
+    single = written(slim.select(*keys, F.inline(hashed)).distinct(), "lines")
     sizes = slim.groupBy("host").agg(F.count("*").alias("docs"))
-    common = (single.select("host", "line", "other").distinct()
-              .groupBy("host", "line").agg(F.count("*").alias("found_in")).where(F.col("found_in") >= MIN_LINE_DOCS)
+    common = (single.select("host", "line", "words", "text_key").distinct()
+              .groupBy("host", "line", "words").agg(F.count("*").alias("found_in")).where(F.col("found_in") >= MIN_LINE_DOCS)
               .join(sizes, "host").where(F.col("found_in") * 100 >= F.col("docs") * MIN_LINE_PERCENT)
-              .select("host", "line"))
-    removed = (single.join(common, ["host", "line"], "left_semi").groupBy("id", "text_key", "host")
-               .agg(F.sum(F.col("words") * F.col("times")).alias("all_words")))
-    copies = copies.withColumnsRenamed({k: f"{k}_c" for k in ("id", "text_key", "host")})
-    same = [removed[k].eqNullSafe(copies[f"{k}_c"]) for k in ("id", "text_key", "host")]
-    return removed.join(copies, same, "left").select(
-        "id", "text_key", "host", (F.col("all_words") / F.coalesce("rows", F.lit(1))).cast("long").alias("removed_words"))
+              .select("host", "line", "found_in"))
+    return (single.join(common, ["host", "line"]).groupBy(*keys)
+            .agg(F.sort_array(F.collect_list("place")).alias("removed_lines"), F.sum("words").alias("removed_words"),
+                 F.min(F.struct("found_in", "line"))["line"].alias("rarest_line")))
 
 
 def only_kept(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:

@@ -48,3 +48,27 @@ def test_documents_of_shared_lines_are_depleted(spark):
     kept = quality_rules.only_kept(frame)
     assert kept.columns == frame.columns and kept.count() == len(docs) - 2
     assert quality_rules.only_kept(frame.limit(0)).count() == 0
+
+
+def letters(pick, words):
+    return " ".join("".join(pick.choices("abcdefghijklmnop", k=7)) for _ in range(words))
+
+
+def test_lines_shared_together_are_all_counted(spark):
+    """Several lines that stand in every document of a host are each boilerplate."""
+    pick = random.Random(6)
+    menu = [letters(pick, 4) for _ in range(20)]
+    docs = [(i, "\n".join([*menu, letters(pick, 24)]), "a") for i in range(50)]
+    judged = quality_rules.judged(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    assert [(r.removed_words, r.kept) for r in judged] == [(80, False)] * 50
+
+
+def test_one_of_many_near_copies_stays_whole(spark):
+    pick = random.Random(7)
+    menu, lines = letters(pick, 8), [letters(pick, 12) for _ in range(20)]
+    docs = [(i, "\n".join([menu, *lines[:i], letters(pick, 12), *lines[i + 1:]]), "a") for i in range(20)]
+    docs += [(100 + i, f"{menu}\n{letters(pick, 80)}", "a") for i in range(20)]
+    judged = quality_rules.judged(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    kept = [r for r in judged if r.id < 100 and r.kept]
+    assert 1 <= len(kept) <= 3 and all(r.removed_words == 0 for r in kept)
+    assert all(r.kept and r.removed_words == 8 for r in judged if r.id >= 100)
