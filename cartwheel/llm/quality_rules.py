@@ -19,6 +19,9 @@ MAX_REPEAT_PERCENT = 50
 # and in at least this percentage of the host's documents.
 MIN_LINE_DOCS = 10
 MIN_LINE_PERCENT = 1
+# A line of several words does not recur by chance: in this many documents it is boilerplate of a host of any size.
+LONG_LINE_WORDS = 5
+LONG_LINE_DOCS = 100
 # A document is depleted if at most this percentage of its words is left.
 DEPLETED_PERCENT = 30
 # A depleted document with at most this percentage of its words left is a near copy of others.
@@ -143,7 +146,8 @@ def boilerplate(slim: DataFrame) -> DataFrame:
     sizes = slim.groupBy("host").agg(F.count("*").alias("docs"))
     common = (single.select("host", "line", "words", "text_key").distinct()
               .groupBy("host", "line", "words").agg(F.count("*").alias("found_in")).where(F.col("found_in") >= MIN_LINE_DOCS)
-              .join(sizes, "host").where(F.col("found_in") * 100 >= F.col("docs") * MIN_LINE_PERCENT)
+              .join(sizes, "host").where((F.col("found_in") * 100 >= F.col("docs") * MIN_LINE_PERCENT)
+                                         | ((F.col("words") >= LONG_LINE_WORDS) & (F.col("found_in") >= LONG_LINE_DOCS)))
               .select("host", "line", "found_in"))
     return (single.join(common, ["host", "line"]).groupBy(*keys)
             .agg(F.sort_array(F.collect_list("place")).alias("removed_lines"), F.sum("words").alias("removed_words"),

@@ -72,3 +72,13 @@ def test_one_of_many_near_copies_stays_whole(spark):
     kept = [r for r in judged if r.id < 100 and r.kept]
     assert 1 <= len(kept) <= 3 and all(r.removed_words == 0 for r in kept)
     assert all(r.kept and r.removed_words == 8 for r in judged if r.id >= 100)
+
+
+def test_long_notices_count_in_hosts_of_any_size(spark):
+    """A notice in fewer than 1 % of a large host's documents is boilerplate; a short line as frequent is not."""
+    pick = random.Random(8)
+    notice = letters(pick, 60)
+    docs = [(i, f"{notice}\nread more\n{letters(pick, 5)}", "a") for i in range(110)]
+    docs += [(1000 + i, letters(pick, 2), "a") for i in range(12_000)]
+    judged = quality_rules.judged(spark.createDataFrame(docs, "doc_id long, text string, source string")).where("id < 1000")
+    assert {r.removed_words for r in judged.collect() if not r.kept} == {60}
