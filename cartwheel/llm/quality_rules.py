@@ -155,10 +155,22 @@ def boilerplate(slim: DataFrame) -> DataFrame:
 
 
 def only_kept(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
-    """The documents whose verdict is to keep them, with all their columns."""
-    rejected = (judged(docs, id_column, text_column, host_column).where(~F.col("kept"))
-                .select(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("host").alias("_host")).distinct())
+    """The documents whose verdict is to keep them, without their host's boilerplate lines.
+
+    All columns stay; n_chars, if there is one, follows a text that lost lines.
+    """
+    verdicts = (judged(docs, id_column, text_column, host_column).where(~F.col("kept") | F.col("removed_lines").isNotNull())
+                .select(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("host").alias("_host"),
+                        F.col("kept").alias("_kept"), F.col("removed_lines").alias("_removed")).distinct())
     # Text key and host are never NULL; they spread the rows, and the id is compared with NULL as a value.
     same = ((F.xxhash64(_text(text_column)) == F.col("_text_key")) & (_host(host_column) == F.col("_host"))
             & F.col(id_column).eqNullSafe(F.col("_id")))
-    return docs.join(rejected, same, "left_anti")
+    kept = docs.join(verdicts, same, "left").where(F.coalesce("_kept", F.lit(True)))
+    kept = kept.withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split(text_column, "\n", -1)))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
+    left = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
+    kept = kept.withColumn(text_column, F.when(F.col("_removed").isNotNull(), left).otherwise(F.col(text_column)))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col("_removed").isNotNull(), F.length(text_column)).otherwise(F.col("n_chars"))
+        kept = kept.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)

@@ -20,7 +20,7 @@ from cartwheel.session import build_session
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, and boilerplate lines from the others."""
     return quality_rules.only_kept(docs)
 
 

@@ -82,3 +82,18 @@ def test_long_notices_count_in_hosts_of_any_size(spark):
     docs += [(1000 + i, letters(pick, 2), "a") for i in range(12_000)]
     judged = quality_rules.judged(spark.createDataFrame(docs, "doc_id long, text string, source string")).where("id < 1000")
     assert {r.removed_words for r in judged.collect() if not r.kept} == {60}
+
+
+def test_kept_texts_lose_boilerplate_lines(spark):
+    pick = random.Random(9)
+    own = [(letters(pick, 60), letters(pick, 9)) for _ in range(12)]
+    docs = [(i, f"{a}\n\nAll  rights reserved {i}\n{b}\n", "a", -1) for i, (a, b) in enumerate(own)]
+    docs += [(None, docs[0][1], "a", -1), (50, letters(pick, 60), "b", -1)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string, n_chars int")
+    kept = quality_rules.only_kept(frame)
+    assert kept.schema == frame.schema
+    rows = {r.doc_id: r for r in kept.collect()}
+    # Numbers of one digit are alike in a line; those of two digits make another line.
+    assert [rows[i].text for i in range(10)] == [f"{a}\n\n{b}\n" for a, b in own[:10]]
+    assert all(rows[i].n_chars == len(rows[i].text) for i in range(10)) and rows[None].text == rows[0].text
+    assert [tuple(rows[i]) for i in (10, 11, 50)] == [docs[10], docs[11], docs[-1]]
