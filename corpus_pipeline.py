@@ -25,14 +25,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies.
+    """Keep one document of each class of near copies: the one with the smallest id, if any has one.
 
-    Documents without an id stay.  Rows with equal ids and equal texts count as one document.
+    Rows are told apart by id and text, as ids may be repeated or NULL; rows that have
+    both in common count as one document.
     """
-    classes = jaccard_classes(docs, words=5, similarity=(80, 100))
-    copies = classes.where("component_id <> doc_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return named.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
+    named = docs.withColumn("_row", row)
+    classes = jaccard_classes(named, id_column="_row", words=5, similarity=(80, 100))
+    copies = classes.where("component_id <> _row").select("_row").distinct()
+    return named.join(copies, "_row", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -27,3 +27,15 @@ def test_every_stage_takes_effect(spark, scratch_dir):
         assert list(result[i].token_ids) == ids
         assert result[i].decoded == tokenizer.decode(ids, skip_special_tokens=False)
     assert "bell" not in result[40].decoded and result[40].n_tokens == len(result[40].token_ids)
+
+
+def test_one_row_of_each_class_stays(spark, scratch_dir):
+    """Repeated and missing ids neither save a near copy nor drop a different text."""
+    pick = random.Random(6)
+    first, second, third, fourth = (" ".join(f"w{pick.randrange(10**6)}" for _ in range(80)) for _ in range(4))
+    rows = [(3, first), (5, first), (5, second), (7, third), (7, f"{third} more"), (None, fourth), (None, f"{fourth} more"), (None, second)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.one_of_each_class(spark, docs, scratch_dir).collect()]
+    assert len(left) == 4 and {(3, first), (5, second)} < set(left)
+    assert sorted((i is None, text.removesuffix(" more")) for i, text in left) == sorted(
+        [(False, first), (False, second), (False, third), (True, fourth)])
