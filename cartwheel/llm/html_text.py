@@ -29,6 +29,8 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 # Inline tags do not end a block of text.
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
               "strike strong sub sup time tt u var wbr".split())
+# Tags that articles and navigation share: where only navigation has them, that says little about a list in an article.
+_SHARED = _INLINE | {"dd", "dl", "dt", "li", "ol", "ul"}
 _CONTAINERS = set("article aside body dialog div fieldset figure footer form header html main menu nav section table ul ol select button head title".split())
 # Elements that never hold content, and words in a class, id or role that say so.
 _CHROME_TAGS = set("aside button dialog fieldset footer form head menu nav select title".split())
@@ -39,11 +41,12 @@ _CHROME_WORDS = re.compile(
 _NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def segments(page: str) -> Iterator[tuple[str, str, bool]]:
-    """Yield (kind, text, labelled) for each tag and text of a page.
+def segments(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+    """Yield (kind, text, labelled, hidden) for each tag and text of a page.
 
     kind is a tag name, ``word`` for text, or ``chrome`` for text in navigation, forms,
-    adverts and the like; labelled is True inside ``article`` or ``main``.
+    adverts and the like; labelled is True inside ``article`` or ``main``, and hidden
+    for such text and the tags around and inside it.
     """
     open_tags: list[tuple[str, bool]] = []
     for match in _TOKEN.finditer(page):
@@ -52,7 +55,7 @@ def segments(page: str) -> Iterator[tuple[str, str, bool]]:
         chrome = any(c for _, c in open_tags)
         if tag is None:
             if match[1] is None and not match[0].startswith(("<!", "<?")):
-                yield "chrome" if chrome else "word", match[0], inside
+                yield "chrome" if chrome else "word", match[0], inside, chrome
             continue
         name = tag.lower()
         if name.startswith("/"):
@@ -64,7 +67,7 @@ def segments(page: str) -> Iterator[tuple[str, str, bool]]:
             named = " ".join(filter(None, (x for m in _NAMED.findall(attributes) for x in m)))
             hidden = name not in ("html", "body", "article", "main") and bool(_CHROME_WORDS.search(named))
             open_tags.append((name, name in _CHROME_TAGS or hidden or (name == "header" and not inside)))
-        yield name, "", inside
+        yield name, "", inside, chrome or any(c for _, c in open_tags)
 
 
 def learned_weights(pages: DataFrame, html_column: str = "html", most: int = LABELLED_PAGES) -> dict[str, float]:
@@ -77,7 +80,7 @@ def learned_weights(pages: DataFrame, html_column: str = "html", most: int = LAB
         counts: Counter = Counter()
         for frame in frames:
             for page in frame["html"]:
-                for kind, text, inside in segments(page):
+                for kind, text, inside, _ in segments(page):
                     if kind in ("word", "chrome") or kind.strip("/") in _INLINE | _CONTAINERS | _VOID | {"p", "li", "h1", "h2", "h3"}:
                         counts[kind, inside] += len(text.split()) if text else kind not in ("word", "chrome")
         yield pd.DataFrame([(k, i, n) for (k, i), n in counts.items()], columns=["kind", "inside", "n"])
@@ -86,7 +89,7 @@ def learned_weights(pages: DataFrame, html_column: str = "html", most: int = LAB
     counts = {(r["kind"], r["inside"]): r["n"] for r in rows}
     total = {side: 1 + sum(n for (_, i), n in counts.items() if i is side) for side in (True, False)}
     # Tags stay within these limits: a list or link inside an article must not cut it in two.
-    weights = {kind: min(0.5, max(-3.0, math.log((counts.get((kind, True), 0) + 1) / total[True])
+    weights = {kind: min(0.5, max(-0.5 if kind.strip("/") in _SHARED else -3.0, math.log((counts.get((kind, True), 0) + 1) / total[True])
                                   - math.log((counts.get((kind, False), 0) + 1) / total[False]))) for kind, _ in counts}
     return weights | {"word": 1.0, "chrome": -1.0}
 
@@ -95,14 +98,16 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     """Blocks of the best run, one per line, without the navigation and adverts inside it."""
     found = list(segments(page))
     best, begin, end, total, since = 0.0, 0, 0, 0.0, 0
-    for i, (kind, text, _) in enumerate(found):
+    for i, (kind, text, labelled, hidden) in enumerate(found):
+        if labelled and hidden:
+            continue  # an advert inside an article is left out below and must not cut it in two
         total += weights.get(kind, -0.5) * (len(text.split()) if kind in ("word", "chrome") else 1)
         if total <= 0:
             total, since = 0.0, i + 1
         elif total > best:
             best, begin, end = total, since, i + 1
     blocks, block = [], []
-    for kind, text, _ in found[begin:end]:
+    for kind, text, _, _ in found[begin:end]:
         if kind == "word":
             block.append(text)
         elif kind in ("br", "img"):

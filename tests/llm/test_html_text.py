@@ -19,3 +19,19 @@ def test_pages(spark):
     got = {r.page_id: r.text for r in html_text.extracted(frame).collect()}
     assert [got[i] for i in range(21)] == [TEXT] * 21
     assert [got[i] for i in range(21, 25)] == ["", "", "", "cut off &am"]
+
+
+def test_lists_and_adverts_do_not_cut_an_article(spark):
+    """Other pages have lists, links and asides outside their articles only."""
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    items = [f"item {i}" for i in range(15)]
+    listed = "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>"
+    linked = "<ul>" + "".join(f"<li><a href='/'>{x}</a></li>" for x in items) + "</ul>"
+    advert = f"<aside><div><p>{words('buy', 90)}</p></div></aside>"
+    start, end = words("start", 40), words("end", 60)
+    plain = [PAGE.replace("{0}", "article").replace("{1}", f"<p>{words('text', 50)}</p>") for _ in range(20)]
+    for first, last in ((start, end), (end, start)):
+        pages = [PAGE.replace("{0}", "article").replace("{1}", f"<p>{first}</p>{x}<p>{last}</p>") for x in (listed, linked, advert)]
+        frame = spark.createDataFrame([(i, p) for i, p in enumerate(pages + plain * 10)], "page_id long, html string")
+        got = {r.page_id: r.text for r in html_text.extracted(frame).where("page_id < 3").collect()}
+        assert got == {0: "\n".join([first, *items, last]), 1: "\n".join([first, *items, last]), 2: f"{first}\n{last}"}
