@@ -22,7 +22,6 @@ change the amount of work, never the result.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,13 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
+from cartwheel.llm.set_overlap import compared_sets, set_key
 from cartwheel.llm.shingles import shingle_sets
 from cartwheel.llm.tables import merge_arrays, pack, start, written
 
 # Buckets of the table of shingle counts, 4 MB in all.
 COUNT_BITS = 20
-# Bits of the filter that names the sets a comparison needs, 4 MB in all.
-FILTER_BITS = 25
 
 
 def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
@@ -61,7 +59,7 @@ def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links, seen = None, None
     for level in range(levels + 1):
         pairs = _pivot_pairs(members, part, whole) if level < levels else _remaining_pairs(members, part, whole)
-        compared = written(_compare(texts, pairs, words), "distances")
+        compared = written(compared_sets(texts, pairs, words), "distances")
         linked = compared.where(_linked("shared", "n_a", "n_b", part, whole)).select("a", "b")
         links = linked if links is None else links.unionByName(linked)
         if level < levels:
@@ -81,10 +79,6 @@ def _linked(shared: str, n_a: str, n_b: str, part: int, whole: int):
     return (F.col(shared) * (whole + part)) >= (F.col(n_a) + F.col(n_b)) * part
 
 
-def _key(shingles: np.ndarray) -> int:
-    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
-
-
 def _fronts(texts: DataFrame, words: int, part: int, whole: int) -> DataFrame:
     """Per row: set size, set key, and the rarest shingles that any linked document must share one of.
 
@@ -114,7 +108,7 @@ def _fronts(texts: DataFrame, words: int, part: int, whole: int) -> DataFrame:
                 length = len(shingles) - -(-part * len(shingles) // whole) + 1 if len(shingles) else 0
                 order = np.lexsort((shingles, common))[:length]
                 sizes.append(len(shingles))
-                keys.append(_key(shingles))
+                keys.append(set_key(shingles))
                 densities.append(int(100 * common[order].sum(dtype=np.int64) // length) if length else 0)
                 anchors.append(shingles[order].view(np.int64))
             ends = np.cumsum([0, *map(len, anchors)], dtype=np.int32)
@@ -189,55 +183,3 @@ def _remaining_pairs(members: DataFrame, part: int, whole: int) -> DataFrame:
                       & ~F.coalesce(F.col("ball") == F.col("ball_b"), F.lit(False)) & ~F.coalesce(apart, F.lit(False))
                       & _possible(F.col("n"), F.col("place"), F.col("n_b"), F.col("place_b"), part, whole))
     return pairs.select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
-
-
-def _compare(texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """Set sizes and shared shingles of each pair of set keys."""
-    pairs = written(pairs, "pairs")
-    slots = np.uint64(64 - FILTER_BITS)
-
-    def spots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = keys.view(np.uint64)
-        return keys >> slots, (keys * np.uint64(0x9E3779B97F4A7C15)) >> slots
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(1 << FILTER_BITS, dtype=bool)
-        for batch in batches:
-            for column in batch.columns:
-                for spot in spots(column.to_numpy()):
-                    bits[spot] = True
-        yield pa.record_batch([pa.array([pack(np.packbits(bits))], pa.binary())], names=["part"])
-
-    wanted = merge_arrays(pairs.mapInArrow(mark, "part binary"), np.bitwise_or,
-                          np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8))
-    shared_filter = texts.sparkSession.sparkContext.broadcast(wanted)
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared_filter.value
-        sent: set[int] = set()
-        for batch in batches:
-            found = []
-            for shingles in shingle_sets(batch.column(0), words):
-                if not len(shingles):
-                    continue
-                key = _key(shingles)
-                places = [int(x[0]) for x in spots(np.array([key], dtype=np.int64))]
-                if key not in sent and all(bits[x >> 3] >> (7 - (x & 7)) & 1 for x in places):
-                    if len(sent) < 100_000:  # copies beyond these are only dropped later
-                        sent.add(key)
-                    found.append((key, shingles.view(np.int64)))
-            if found:
-                ends = pa.array(np.cumsum([0, *(len(s) for _, s in found)], dtype=np.int32))
-                yield pa.record_batch([pa.array([k for k, _ in found], pa.int64()),
-                                       pa.ListArray.from_arrays(ends, pa.array(np.concatenate([s for _, s in found])))],
-                                      names=["key", "shingles"])
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    kept = (texts.select("text").mapInArrow(sets, "key long, shingles array<long>")
-            .join(needed, "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles")))
-    kept = written(kept, "sets")
-    first = kept.select(F.col("key").alias("a"), F.col("shingles").alias("shingles_a"))
-    second = kept.select(F.col("key").alias("b"), F.col("shingles").alias("shingles_b"))
-    return pairs.join(first, "a").join(second, "b").select(
-        "a", "b", F.size("shingles_a").cast("long").alias("n_a"), F.size("shingles_b").cast("long").alias("n_b"),
-        F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long").alias("shared"))

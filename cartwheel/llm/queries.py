@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import bpe, decontamination, html_text, language_id, license_scan, quality_rules, sharding, surrogates, warc
 from cartwheel.llm.jaccard_join import jaccard_classes
+from cartwheel.llm.setsketch import near_copies
 from cartwheel.llm.tables import written
 
 
@@ -94,3 +95,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("record_id").alias("refers_to_id")).agg(F.min("page_id").alias("refers_to"), F.min("own_bytes").alias("referred_bytes"))
     return records.join(referred, "refers_to_id", "left").select(
         "page_id", F.coalesce("own_bytes", "referred_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to", "url")
+
+
+def sketched_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-copy class of every document at a similarity of 0.8 in 4-word shingles, and whether it stays."""
+    return near_copies(_table(spark, folder, "documents"), words=4, similarity=(80, 100))
