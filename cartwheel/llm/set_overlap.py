@@ -23,11 +23,16 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def compared_sets(texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """Set sizes and shared shingles of each pair of set keys: columns a, b, n_a, n_b, shared.
+    """Set sizes and shared shingles of each pair (a, b) of set keys: columns a, b, n_a, n_b, shared."""
+    pairs = written(pairs, "pairs")
+    return overlaps(pairs, full_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("key")), words))
+
+
+def full_sets(texts: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """Shingles of the named sets: columns key, shingles.
 
-    ``texts`` has a column text; only sets that some pair names are sent to other tasks.
+    ``texts`` has a column text and ``keys`` a column key; only sets that it names are sent to other tasks.
     """
-    pairs = written(pairs, "pairs")
     slots = np.uint64(64 - FILTER_BITS)
 
     def spots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,13 +42,11 @@ def compared_sets(texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(1 << FILTER_BITS, dtype=bool)
         for batch in batches:
-            for column in batch.columns:
-                for spot in spots(column.to_numpy()):
-                    bits[spot] = True
+            for spot in spots(batch.column(0).to_numpy()):
+                bits[spot] = True
         yield pa.record_batch([pa.array([pack(np.packbits(bits))], pa.binary())], names=["part"])
 
-    wanted = merge_arrays(pairs.mapInArrow(mark, "part binary"), np.bitwise_or,
-                          np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8))
+    wanted = merge_arrays(keys.mapInArrow(mark, "part binary"), np.bitwise_or, np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8))
     shared_filter = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,12 +69,14 @@ def compared_sets(texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
                                        pa.ListArray.from_arrays(ends, pa.array(np.concatenate([s for _, s in found])))],
                                       names=["key", "shingles"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     kept = (texts.select("text").mapInArrow(sets, "key long, shingles array<long>")
-            .join(needed, "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles")))
-    kept = written(kept, "sets")
-    first = kept.select(F.col("key").alias("a"), F.col("shingles").alias("shingles_a"))
-    second = kept.select(F.col("key").alias("b"), F.col("shingles").alias("shingles_b"))
+            .join(keys.distinct(), "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles")))
+    return written(kept, "sets")
+
+
+def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Set sizes and shared shingles of each pair (a, b): columns a, b, n_a, n_b, shared."""
+    first, second = (sets.select(F.col("key").alias(name), F.col("shingles").alias(f"shingles_{name}")) for name in "ab")
     return pairs.join(first, "a").join(second, "b").select(
         "a", "b", F.size("shingles_a").cast("long").alias("n_a"), F.size("shingles_b").cast("long").alias("n_b"),
         F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long").alias("shared"))

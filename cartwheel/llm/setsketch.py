@@ -5,11 +5,10 @@
    Registers of a union are the greater ones of its parts', so sets are sketched in blocks.
 2. *Bands.*  A register is equal in two sets about as often as their Jaccard similarity says.
    Sets that agree in all four registers of a band are candidates: at similarity 0.8,
-   two sets miss each other in all 32 bands once in 20 million times, and once in a million
-   they agree in only one.
-3. *Pivots.*  A group of sets with an equal band is not compared pair by pair: all meet one pivot,
-   and sets that links through pivots already connect are done.  If a large group holds others,
-   it is split by what a second and a third band say, and only then do its sets meet each other.
+   two sets miss each other in all 32 bands once in 20 million times.
+3. *Pivots.*  A group of sets with an equal band is not compared pair by pair: all meet one pivot.
+   A group that links through pivots connect is done.  The sets of other groups meet only if they share
+   one of their rarest shingles, as two linked sets always do; how many of them count depends on both sizes.
 4. *Estimate.*  A pair's similarity is judged by maximum likelihood from how many registers
    are greater, smaller and equal, given both sets' true sizes.  Only pairs for which the
    threshold is out of reach are dropped.
@@ -26,15 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
-from cartwheel.llm.set_overlap import compared_sets, set_key
-from cartwheel.llm.shingles import shingle_sets
-from cartwheel.llm.tables import start, written
+from cartwheel.llm.set_overlap import compared_sets, full_sets, overlaps, set_key
+from cartwheel.llm.shingles import mix, shingle_sets
+from cartwheel.llm.tables import merge_arrays, pack, start, written
 
 REGISTERS, BAND = 128, 4
 BANDS = REGISTERS // BAND
 BASE = 1.001
-# Groups beyond this many sets are split by further bands before their sets meet each other.
-LARGE_GROUP = 50
+# Buckets of the table that tells rare shingles from common ones, 4 MB in all; errors only change the amount of work.
+COUNT_BITS = 20
+# Sets within this factor in size are of one class.
+SIZE_CLASS = 1.05
 # A pair is dropped if the threshold is this much less likely (in nats) than the best estimate: once in a million.
 UNLIKELY = 12.0
 _BLOCK = 1 << 16
@@ -59,9 +60,12 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rows = written(_sketched(texts, words), "sketches")
     sets = written(rows.where("n > 0").groupBy("key").agg(F.first("n").alias("n"), F.first("bands").alias("bands")), "sets")
     groups = written(_groups(sets), "groups")
-    links = _links(texts, sets, _pivot_pairs(groups), words, part, whole)
+    links = _linked(compared_sets(texts, _likely(sets, _pivot_pairs(groups), part, whole), words), part, whole)
     roots = written(connected_components(links), "roots")
-    late = _links(texts, sets, _open_pairs(groups, sets, roots), words, part, whole)
+    left = _open_sets(groups, roots)
+    full = full_sets(texts, left.select("key"), words)
+    pairs = _pairs_with_rare_shingles(full.join(left, "key"), part, whole)
+    late = _linked(overlaps(_likely(sets, pairs, part, whole), full), part, whole)
     root_of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
     bridges = (late.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
                .select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
@@ -150,30 +154,67 @@ def _pairs(pairs: DataFrame) -> DataFrame:
             .select(F.col("low.key").alias("a"), F.col("low.n").alias("n_a"), F.col("high.key").alias("b"), F.col("high.n").alias("n_b")))
 
 
-def _open_pairs(groups: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs within a group that no links connect yet."""
+def _open_sets(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """Sets in groups that links don't connect yet: key and root."""
     members = (groups.join(roots, F.col("key") == F.col("node"), "left")
-               .select(F.xxhash64("place", "value").alias("group"), "place", "key", "n", F.coalesce("root", "key").alias("root")))
-    found = None
-    for split in range(3):
-        state = (members.groupBy("group").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-                 .where("low <> high").select("group", "size"))
-        members = written(members.join(state, "group"), "open")
-        small = members.where(F.col("size") <= LARGE_GROUP) if split < 2 else members
-        other = small.select("group", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-        pairs = (small.join(other, "group").where((F.col("key") < F.col("b")) & (F.col("root") != F.col("root_b")))
-                 .select(F.col("key").alias("a"), F.col("n").alias("n_a"), "b", "n_b"))
-        found = pairs if found is None else found.unionByName(pairs)
-        # Sets that agree in two bands meet under the first of them, split by the second.
-        bands = sets.select("key", F.posexplode("bands").alias("next_place", "value"))
-        members = (members.where(F.col("size") > LARGE_GROUP).join(bands, "key").where("next_place > place")
-                   .select(F.xxhash64("group", "next_place", "value").alias("group"), F.col("next_place").alias("place"),
-                           "key", "n", "root"))
-    return _pairs(found)
-
-
-def _links(texts: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, part: int, whole: int) -> DataFrame:
-    """The pairs that are linked: sorted out by size and registers, then counted on the full sets."""
+               .select("place", "value", "key", F.coalesce("root", "key").alias("root")))
+    several = (members.groupBy("place", "value").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+               .where("low <> high").select("place", "value"))
+    return written(members.join(several, ["place", "value"], "left_semi").select("key", "root").distinct(), "open")
+
+
+def _pairs_with_rare_shingles(sets: DataFrame, part: int, whole: int) -> DataFrame:
+    """Pairs with different roots that share one of the rarest shingles of both."""
+    bits = np.uint64(64 - COUNT_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, dtype=np.int32)
+        for batch in batches:
+            counts += np.bincount(batch.column(0).flatten().to_numpy().view(np.uint64) >> bits, minlength=len(counts)).astype(np.int32)
+        yield pa.record_batch([pa.array([pack(counts)], pa.binary())], names=["part"])
+
+    counts = merge_arrays(sets.select("shingles").mapInArrow(count, "part binary"), np.add, np.zeros(1 << COUNT_BITS, dtype=np.int32))
+    table = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for shingles in batch.column(3):
+                shingles = shingles.values.to_numpy().view(np.uint64)
+                found.append(_anchors(shingles[np.lexsort((shingles, table.value[shingles >> bits]))], part, whole).view(np.int64))
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            anchors = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+            yield pa.record_batch([*batch.columns[:3], anchors], names=["key", "n", "root", "anchors"])
+
+    members = (sets.select("key", F.size("shingles").cast("long").alias("n"), "root", "shingles")
+               .mapInArrow(rarest, "key long, n long, root long, anchors array<long>")
+               .select("key", "n", "root", F.explode("anchors").alias("anchor")))
+    members = written(members, "anchors")
+    # Sets of the root that has most of an anchor's sets don't meet each other.
+    most = (members.groupBy("anchor", "root").agg(F.count("*").alias("size")).groupBy("anchor")
+            .agg(F.max(F.struct("size", "root")).alias("most"), F.count("*").alias("roots"))
+            .where("roots > 1").select("anchor", F.col("most.root").alias("most")))
+    members = members.join(most, "anchor")
+    one = members.where("root <> most").select("anchor", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
+    other = members.select("anchor", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
+    return _pairs(one.join(other, "anchor").where(F.col("root_a") != F.col("root_b")))
+
+
+def _anchors(shingles: np.ndarray, part: int, whole: int) -> np.ndarray:
+    """Names of the shingles, rarest first, that a linked set of each size class must share one of."""
+    size = len(shingles)
+    size_class = lambda n: int(np.log(n) / np.log(SIZE_CLASS))
+    own, names = size_class(size), []
+    for other in range(size_class(-(-size * part // whole)), size_class(size * whole // part) + 1):
+        least = max(int(0.999 * SIZE_CLASS ** other), -(-size * part // whole))
+        shared = -(-part * (size + least) // (whole + part))
+        name = np.uint64(min(own, other) << 32 | max(own, other))
+        names.append(mix(shingles[:max(size - shared + 1, 0)] ^ mix(np.array([name]))))
+    return np.concatenate(names)
+
+
+def _likely(sets: DataFrame, pairs: DataFrame, part: int, whole: int) -> DataFrame:
+    """The pairs (a, b) that may be linked by their sizes and registers."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -183,7 +224,9 @@ def _links(texts: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, part
 
     alike = pairs.where(F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * part)
     bands = lambda name: sets.select(F.col("key").alias(name), F.col("bands").alias(f"bands_{name}"))
-    likely = (alike.join(bands("a"), "a").join(bands("b"), "b").select("a", "n_a", "b", "n_b", "bands_a", "bands_b")
-              .mapInArrow(judge, "a long, b long"))
-    compared = compared_sets(texts, likely, words)
+    return (alike.join(bands("a"), "a").join(bands("b"), "b").select("a", "n_a", "b", "n_b", "bands_a", "bands_b")
+            .mapInArrow(judge, "a long, b long"))
+
+
+def _linked(compared: DataFrame, part: int, whole: int) -> DataFrame:
     return written(compared.where(F.col("shared") * (whole + part) >= (F.col("n_a") + F.col("n_b")) * part).select("a", "b"), "links")

@@ -9,9 +9,8 @@ from cartwheel.llm import setsketch
 from tests.llm.test_jaccard_join import brute_force
 
 
-@pytest.mark.parametrize("words, part, large", [(4, 80, 50), (5, 90, 3)])
-def test_classes_equal_all_pairs(spark, monkeypatch, words, part, large):
-    monkeypatch.setattr(setsketch, "LARGE_GROUP", large)
+@pytest.mark.parametrize("words, part", [(4, 80), (5, 90)])
+def test_classes_equal_all_pairs(spark, words, part):
     pick = random.Random(words)
     word = lambda: pick.choice(["The", "of", "é", "and"]) if pick.random() < 0.3 else f"w{pick.randrange(4000)}"
     bases = [[word() for _ in range(pick.choice([3, 30, 80]))] for _ in range(12)]
@@ -19,7 +18,7 @@ def test_classes_equal_all_pairs(spark, monkeypatch, words, part, large):
     docs = []
     for i in range(260):
         text = list(bases[0] if i % 3 == 0 else pick.choice(bases))
-        for _ in range(pick.choice([0, 0, 1, 2, 5])):
+        for _ in range(pick.choice([0, 0, 1, 2, 3, 5])):
             text[pick.randrange(len(text))] = word()
         docs.append((i, pick.choice([" ", "\n", " \t"]).join(text)))
     docs += [(i, " ".join(passage + [word() for _ in range(25)])) for i in range(300, 400)]
