@@ -8,7 +8,7 @@
    two sets miss each other in all 32 bands once in 20 million times.
 3. *Pivots.*  A group of sets with an equal band is not compared pair by pair: all meet one pivot.
    A group that links through pivots connect is done.  The sets of other groups meet only if they share
-   one of their rarest shingles, as two linked sets always do; how many of them count depends on both sizes.
+   one of their rarest shingles, as two linked sets always do, and only if enough of both is left from there on.
 4. *Estimate.*  A pair's similarity is judged by maximum likelihood from how many registers
    are greater, smaller and equal, given both sets' true sizes.  Only pairs for which the
    threshold is out of reach are dropped.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.set_overlap import compared_sets, full_sets, overlaps, set_key
-from cartwheel.llm.shingles import mix, shingle_sets
+from cartwheel.llm.shingles import shingle_sets
 from cartwheel.llm.tables import merge_arrays, pack, start, written
 
 REGISTERS, BAND = 128, 4
@@ -178,39 +178,40 @@ def _pairs_with_rare_shingles(sets: DataFrame, part: int, whole: int) -> DataFra
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found = [np.zeros(0, np.int64)]
             for shingles in batch.column(3):
-                shingles = shingles.values.to_numpy().view(np.uint64)
-                found.append(_anchors(shingles[np.lexsort((shingles, table.value[shingles >> bits]))], part, whole).view(np.int64))
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            anchors = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
-            yield pa.record_batch([*batch.columns[:3], anchors], names=["key", "n", "root", "anchors"])
-
-    members = (sets.select("key", F.size("shingles").cast("long").alias("n"), "root", "shingles")
-               .mapInArrow(rarest, "key long, n long, root long, anchors array<long>")
-               .select("key", "n", "root", F.explode("anchors").alias("anchor")))
-    members = written(members, "anchors")
+                shingles = shingles.values.to_numpy()
+                order = np.lexsort((shingles, table.value[shingles.view(np.uint64) >> bits]))
+                found.append(shingles[order[:len(order) - -(-part * len(order) // whole) + 1]])
+            ends = np.cumsum([len(f) for f in found], dtype=np.int32)
+            yield pa.record_batch([*batch.columns[:3], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))],
+                                  names=["key", "n", "root", "anchors"])
+
+    members = written(sets.select("key", F.size("shingles").cast("long").alias("n"), "root", "shingles")
+                      .mapInArrow(rarest, "key long, n long, root long, anchors array<long>")
+                      .select("key", "n", "root", F.posexplode("anchors").alias("place", "anchor"),
+                              F.floor(F.log("n") / np.log(SIZE_CLASS)).alias("kind")), "anchors")
     # Sets of the root that has most of an anchor's sets don't meet each other.
     most = (members.groupBy("anchor", "root").agg(F.count("*").alias("size")).groupBy("anchor")
             .agg(F.max(F.struct("size", "root")).alias("most"), F.count("*").alias("roots"))
             .where("roots > 1").select("anchor", F.col("most.root").alias("most")))
     members = members.join(most, "anchor")
-    one = members.where("root <> most").select("anchor", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    other = members.select("anchor", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    return _pairs(one.join(other, "anchor").where(F.col("root_a") != F.col("root_b")))
-
-
-def _anchors(shingles: np.ndarray, part: int, whole: int) -> np.ndarray:
-    """Names of the shingles, rarest first, that a linked set of each size class must share one of."""
-    size = len(shingles)
-    size_class = lambda n: int(np.log(n) / np.log(SIZE_CLASS))
-    own, names = size_class(size), []
-    for other in range(size_class(-(-size * part // whole)), size_class(size * whole // part) + 1):
-        least = max(int(0.999 * SIZE_CLASS ** other), -(-size * part // whole))
-        shared = -(-part * (size + least) // (whole + part))
-        name = np.uint64(min(own, other) << 32 | max(own, other))
-        names.append(mix(shingles[:max(size - shared + 1, 0)] ^ mix(np.array([name]))))
-    return np.concatenate(names)
+
+    def possible(n_a: str, rest_a: str, n_b: str, rest_b: str):
+        """At the first anchor that two sets share, what is left of either can be enough for a link."""
+        return F.least(F.expr(rest_a), F.expr(rest_b)) * (whole + part) >= (F.col(n_a) + F.col(n_b)) * part
+
+    # A set stays with an anchor only for classes of sizes that hold a possible partner.
+    kinds = members.groupBy("anchor", F.col("kind").alias("other_kind")).agg(
+        F.min("n").alias("least"), F.max(F.col("n") - F.col("place")).alias("rest"), F.min("root").alias("low"), F.max("root").alias("high"))
+    able = members.join(kinds, "anchor").where(possible("n", "n - place", "least", "rest") & F.expr("low <> root OR high <> root"))
+    able = written(able.select("anchor", "kind", "other_kind", "key", "n", "place", "root", "most"), "able")
+    one = able.where("root <> most").select("anchor", "kind", "other_kind", *[F.col(c).alias(f"{c}_a") for c in ("key", "n", "place", "root")])
+    other = able.select("anchor", F.col("kind").alias("other_kind"), F.col("other_kind").alias("kind"),
+                        *[F.col(c).alias(f"{c}_b") for c in ("key", "n", "place", "root")])
+    pairs = one.join(other, ["anchor", "kind", "other_kind"]).where(
+        (F.col("root_a") != F.col("root_b")) & possible("n_a", "n_a - place_a", "n_b", "n_b - place_b"))
+    return _pairs(pairs.select(F.col("key_a").alias("a"), "n_a", F.col("key_b").alias("b"), "n_b"))
 
 
 def _likely(sets: DataFrame, pairs: DataFrame, part: int, whole: int) -> DataFrame:
