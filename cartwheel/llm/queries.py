@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, decontamination, html_text, language_id, license_scan, quality_rules, sharding, surrogates, warc
+from cartwheel.llm import bpe, decontamination, html_text, language_id, license_scan, quality_rules, sharding, surrogates, token_alignment, warc
 from cartwheel.llm.jaccard_join import jaccard_classes
 from cartwheel.llm.setsketch import near_copies
 from cartwheel.llm.tables import written
@@ -100,3 +100,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def sketched_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copy class of every document at a similarity of 0.8 in 4-word shingles, and whether it stays."""
     return near_copies(_table(spark, folder, "documents"), words=4, similarity=(80, 100))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Alignment figures of every document between a byte-level and a SentencePiece tokenizer."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    rows = token_alignment.aligned(_table(spark, folder, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    rows = written(rows.select("*", digest, F.monotonically_increasing_id().alias("row_id")).drop("groups"), "alignments")
+    return token_alignment.with_link_counts(rows)
