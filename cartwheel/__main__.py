@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.plans import gold, reports
+from cartwheel.plans import gold, marketing, order_facts, reports
 from cartwheel.plans.refresh import run_full_refresh
 from cartwheel.session import build_session
 from cartwheel.streaming import counts, dedup, silver, upserts
@@ -42,6 +42,9 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "users_current": upserts.users_current,
         "products_current": upserts.products_current,
         "inventory_current": upserts.inventory_current,
+        "order_lines_point_in_time": order_facts.order_lines_point_in_time,
+        "channel_attribution": marketing.channel_attribution,
+        "purchase_tracking_audit": marketing.purchase_tracking_audit,
     }
     for entity in ("events", "orders", "users", "products", "payments", "inventory", "reviews"):
         found[f"silver_{entity}"] = getattr(silver, f"silver_{entity}")

@@ -132,6 +132,18 @@ def clean_reviews(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     }, keep)
 
 
+def clean_visits(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Visit time parsed as UTC, lower-case channel, tracked order amount as double."""
+    return _project(df, {
+        "visit_id": _text("visit_id"),
+        "user_id": _text("user_id"),
+        "visit_time": parse_instant("visit_time"),
+        "channel": lower_trimmed("channel"),
+        "order_id": _text("order_id"),
+        "order_amount": to_double("order_amount"),
+    }, keep)
+
+
 CLEANERS = {
     "events": clean_events,
     "orders": clean_orders,
@@ -140,6 +152,7 @@ CLEANERS = {
     "payments": clean_payments,
     "inventory": clean_inventory,
     "reviews": clean_reviews,
+    "visits": clean_visits,
 }
 
 
@@ -208,6 +221,12 @@ CLEAN_REVIEWS_SQL = f"""clean_reviews AS (
     _rescued_data, _source_file
   FROM raw_reviews)"""
 
+CLEAN_VISITS_SQL = f"""clean_visits AS (
+  SELECT visit_id, user_id, {INSTANT_TEXT_SQL.format(c='visit_time')} AS visit_time,
+    lower(trim(channel, ' ')) AS channel, order_id, TRY_CAST(trim(order_amount, ' ' || chr(9)) AS DOUBLE) AS order_amount,
+    _rescued_data, _source_file
+  FROM raw_visits)"""
+
 CLEAN_SQL = {
     "events": CLEAN_EVENTS_SQL,
     "orders": CLEAN_ORDERS_SQL,
@@ -216,4 +235,5 @@ CLEAN_SQL = {
     "payments": CLEAN_PAYMENTS_SQL,
     "inventory": CLEAN_INVENTORY_SQL,
     "reviews": CLEAN_REVIEWS_SQL,
+    "visits": CLEAN_VISITS_SQL,
 }

@@ -46,23 +46,34 @@ def inventory_current(inventory_with_file: DataFrame) -> DataFrame:
                          folder_date(F.col("source_file")).alias("snapshot_date"), "source_file")
 
 
-def users_history(users_with_file: DataFrame) -> DataFrame:
-    """Validity intervals of each user's distinct consecutive profile versions."""
-    values = ["email", "signup_date", "city", "device"]
-    rows = (users_with_file.filter(F.col("user_id").isNotNull())
-            .select("user_id", *values, "_source_file").distinct())
-    order = Window.partitionBy("user_id").orderBy("_source_file", *values)
+def change_history(rows_with_file: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Validity intervals of each key's distinct consecutive versions of ``values``.
+
+    Rows follow each other by ``_source_file``, those of one file by their values.
+    """
+    rows = (rows_with_file.filter(F.col(key).isNotNull())
+            .select(key, *values, "_source_file").distinct())
+    order = Window.partitionBy(key).orderBy("_source_file", *values)
     prev = F.struct(*[F.lag(c).over(order) for c in values])
     first = F.row_number().over(order) == 1
     same = F.struct(*[F.col(c) for c in values]).eqNullSafe(prev)
     starts = (rows.withColumn("_new", first | ~same)
               .filter("_new")
-              .select("user_id", *values, folder_date(F.col("_source_file")).alias("valid_from"),
+              .select(key, *values, folder_date(F.col("_source_file")).alias("valid_from"),
                       F.col("_source_file")))
-    nxt = Window.partitionBy("user_id").orderBy("_source_file", *values)
-    return (starts.withColumn("valid_to", F.lead("valid_from").over(nxt))
-            .withColumn("is_current", F.lead("_source_file").over(nxt).isNull())
-            .select("user_id", *values, "valid_from", "valid_to", "is_current"))
+    return (starts.withColumn("valid_to", F.lead("valid_from").over(order))
+            .withColumn("is_current", F.lead("_source_file").over(order).isNull())
+            .select(key, *values, "valid_from", "valid_to", "is_current"))
+
+
+def users_history(users_with_file: DataFrame) -> DataFrame:
+    """Validity intervals of each user's profile versions."""
+    return change_history(users_with_file, "user_id", ["email", "signup_date", "city", "device"])
+
+
+def products_history(products_with_file: DataFrame) -> DataFrame:
+    """Validity intervals of each product's catalogue entries."""
+    return change_history(products_with_file, "product_id", ["product_name", "category", "price"])
 
 
 def upsert_latest(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -240,21 +240,24 @@ def payment_method_mix(payments: DataFrame) -> DataFrame:
                     "success_amount"))
 
 
+def order_totals(orders: DataFrame) -> DataFrame:
+    """Sum of line prices per non-NULL order id; a line delivered twice counts once."""
+    return (orders.distinct().filter(F.col("order_id").isNotNull())
+            .groupBy("order_id").agg(F.sum("price").alias("order_total"), F.lit(True).alias("has_lines")))
+
+
 def payment_reconciliation(orders: DataFrame, payments: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Classify each order id as match, mismatch, unpaid or orphan_payment.
 
     Both sides are reduced to one row per order id before the full outer
     join, so the join is one-to-one whatever the number of lines or attempts.
     """
-    totals = (orders.distinct().filter(F.col("order_id").isNotNull())
-              .groupBy("order_id").agg(F.sum("price").alias("order_total"),
-                                       F.lit(True).alias("_has_lines")))
     paid = (payments.distinct().filter(F.col("order_id").isNotNull())
             .groupBy("order_id")
             .agg(F.sum(F.when(F.col("payment_status") == "success", F.col("amount"))).alias("paid_amount")))
-    joined = totals.join(paid, "order_id", "full")
+    joined = order_totals(orders).join(paid, "order_id", "full")
     difference = F.col("paid_amount") - F.col("order_total")
-    outcome = (F.when(F.col("_has_lines").isNull(), "orphan_payment")
+    outcome = (F.when(F.col("has_lines").isNull(), "orphan_payment")
                .when(F.col("paid_amount").isNull(), "unpaid")
                # Cent amounts differ by exact multiples of 0.01; the epsilon absorbs
                # binary floating-point error at the boundary (100.00 - 99.99).

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -61,6 +62,11 @@ class IngestResult:
     batches: int
 
 
+def exact_path(path: str) -> str:
+    """A pattern that matches only the file with this name, whatever characters it has."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def _csv_reader(spark: SparkSession, schema: T.StructType, multiline: bool):
     return (spark.read.schema(schema)
             .option("header", "true")
@@ -169,11 +175,11 @@ def pin_schema(spark: SparkSession, source: str, schema_path: str) -> T.StructTy
 
 
 def rescue_json(extra: dict[str, Column]) -> Column:
-    """JSON object of the non-empty values of ``extra`` columns by name; NULL when none."""
+    """JSON object of the non-NULL values of ``extra`` columns by name, empty text included; NULL when none."""
     if not extra:
         return F.lit(None).cast("string")
     entries = F.array(*[F.struct(F.lit(n).alias("k"), value.alias("v")) for n, value in extra.items()])
-    kept = F.filter(entries, lambda e: e["v"].isNotNull() & (e["v"] != F.lit("")))
+    kept = F.filter(entries, lambda e: e["v"].isNotNull())
     return F.when(F.size(kept) > 0, F.to_json(F.map_from_entries(kept)))
 
 
@@ -208,7 +214,7 @@ def read_csv_files(spark: SparkSession, paths: list[str], pinned: T.StructType,
             continue
         schema = T.StructType(text_schema([column_at(i) for i in range(len(header))]).fields
                               + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
-        raw = _csv_reader(spark, schema, multiline).csv(group)
+        raw = _csv_reader(spark, schema, multiline).csv([exact_path(p) for p in group])
         parts.append(align_to_schema(raw, list(header), pinned))
     if not parts:
         return spark.createDataFrame([], out_schema)

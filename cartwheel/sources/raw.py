@@ -14,6 +14,7 @@ RAW_COLUMNS = {
     "payments": ("payment_id", "order_id", "amount", "payment_method", "payment_status"),
     "inventory": ("product_id", "stock_level"),
     "reviews": ("review_id", "user_id", "product_id", "rating"),
+    "visits": ("visit_id", "user_id", "visit_time", "channel", "order_id", "order_amount"),
 }
 RESCUE_COLUMN = "_rescued_data"
 SOURCE_FILE_COLUMN = "_source_file"

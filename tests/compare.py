@@ -15,8 +15,10 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the raw tables of ``source_dir`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for e in ENTITIES:
+    for e in (*ENTITIES, "visits"):
         path = os.path.join(source_dir, f"raw_{e}.parquet")
+        if not os.path.exists(path):
+            continue
         con.execute(f"CREATE VIEW raw_{e} AS SELECT * FROM read_parquet('{path}')")
     return con
 

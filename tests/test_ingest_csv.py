@@ -37,3 +37,19 @@ def test_failed_rename_loses_nothing(spark, scratch_dir, monkeypatch):
         with pytest.raises(Exception):
             load(spark, scratch_dir)
     assert [r.id for r in load(spark, scratch_dir)] == ["1", "2"]
+
+
+def test_empty_text_is_rescued_and_missing_text_is_not(spark, scratch_dir):
+    put(scratch_dir, "a.csv", "id\n1\n")
+    put(scratch_dir, "b.csv", 'id,note,site\n2,"",\n3,,\n')
+    assert [tuple(r) for r in load(spark, scratch_dir)] == [("1", None), ("2", '{"note":""}'), ("3", None)]
+
+
+def test_names_with_pattern_characters_load_their_own_file(spark, scratch_dir):
+    names = ["b[1].csv", "b1.csv", "c{x,y}.csv", "d*.csv", "d1.csv", "e?.csv", "f\\g.csv", "100% h.csv"]
+    put(scratch_dir, "a.csv", "id\nfirst\n")
+    for name in names:
+        put(scratch_dir, name, f"id\n{name.removesuffix('.csv')}\n".replace("c{x,y}", "c"))
+    expected = sorted(["first", *(n.removesuffix(".csv").replace("c{x,y}", "c") for n in names)])
+    assert sorted(r.id for r in load(spark, scratch_dir)) == expected
+    assert len(load(spark, scratch_dir)) == len(expected)

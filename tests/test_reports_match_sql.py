@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.plans import gold, reports
+from cartwheel.plans import gold, marketing, order_facts, reports
 from cartwheel.streaming import counts, dedup, silver, upserts
 from tests.compare import assert_matches_sql
 
@@ -99,6 +99,9 @@ SMALL_ONLY = {
 }
 
 BOTH = {
+    "order_lines_point_in_time": (order_facts.order_lines_point_in_time, order_facts.ORDER_LINES_POINT_IN_TIME_SQL),
+    "channel_attribution": (marketing.channel_attribution, marketing.CHANNEL_ATTRIBUTION_SQL),
+    "purchase_tracking_audit": (marketing.purchase_tracking_audit, marketing.PURCHASE_TRACKING_AUDIT_SQL),
     "top_products_per_category": (reports.top_products_per_category, reports.TOP_PRODUCTS_PER_CATEGORY_SQL),
     "category_month_pivot": (reports.category_month_pivot, reports.CATEGORY_MONTH_PIVOT_SQL),
     "sales_cube_category_month": (reports.sales_cube_category_month, reports.SALES_CUBE_CATEGORY_MONTH_SQL),
