@@ -42,6 +42,8 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "users_current": upserts.users_current,
         "products_current": upserts.products_current,
         "inventory_current": upserts.inventory_current,
+        "monthly_dashboard": gold.monthly_dashboard,
+        "promote_rescued_column": silver.promote_rescued_column,
         "order_lines_point_in_time": order_facts.order_lines_point_in_time,
         "channel_attribution": marketing.channel_attribution,
         "purchase_tracking_audit": marketing.purchase_tracking_audit,

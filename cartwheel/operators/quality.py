@@ -9,7 +9,7 @@ A rule that evaluates to NULL counts as failed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Rule sets per silver entity: rule name -> SQL predicate on cleaned columns.
@@ -87,15 +87,18 @@ def all_pass(rules: dict[str, str]) -> Column:
     return out if out is not None else F.lit(True)
 
 
-def observe_rules(df: DataFrame, rules: dict[str, str], name: str) -> DataFrame:
+def rule_counts(rules: dict[str, str]) -> list[Column]:
+    """Aggregates that count all ``rows`` and, under each rule's name, those that pass it."""
+    return [F.count(F.lit(1)).alias("rows"), *[F.count_if(passes(p)).alias(r) for r, p in rules.items()]]
+
+
+def observe_rules(df: DataFrame, rules: dict[str, str], into: Observation | str) -> DataFrame:
     """Count passes per rule as rows flow through, keeping every row.
 
-    The counts arrive as observed metrics (per micro-batch on a stream) under
-    ``name``: ``rows`` plus one ``<rule>`` pass count per rule.
+    The counts (``rows`` and one under each rule's name) arrive in an ``Observation``,
+    or among the metrics of a stream under a name.
     """
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    metrics += [F.count_if(passes(p)).alias(r) for r, p in rules.items()]
-    return df.observe(name, *metrics)
+    return df.observe(into, *rule_counts(rules))
 
 
 def quality_report(df: DataFrame, rules: dict[str, str]) -> DataFrame:

@@ -5,7 +5,8 @@ commits it by creating a small marker file named after the version.  Readers
 take the newest committed version, so a reader sees either the old table or
 the new one, never a mix, and no row of an older build is visible after a
 rebuild.  Older version folders are left in place for readers still scanning
-them.
+them.  A table can also have a name in the session's catalogue, which always
+shows the newest version to every session and tool that uses the catalogue.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.session import shared_dir
+
 _COMMITS = "_commits"
 _VERSION_PREFIX = "_v"
 
@@ -74,13 +77,30 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` as a whole with ``df`` and return the stored table."""
+def is_name(path: str) -> bool:
+    """Whether this names a catalogue table (``table`` or ``db.table``) and not a folder."""
+    return "/" not in path and ":" not in path
+
+
+def replace_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` as a whole with ``df`` and return what was stored.
+
+    With ``name``, or a plain name for ``path``, the catalogue's table of that
+    name has the new contents too.  It changes in one step: a reader gets the old
+    contents until then and the new ones from then on.  A table given by name
+    alone is stored in the shared folder.
+    """
     spark = df.sparkSession
+    if is_name(path):
+        name, path = path, f"{shared_dir(spark)}/cartwheel/tables/{path}"
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(f"{path}/{_VERSION_PREFIX}{version}")
+    folder = f"{path}/{_VERSION_PREFIX}{version}"
+    df.write.mode("errorifexists").parquet(folder)
     write_marker(spark, f"{path}/{_COMMITS}/{version}")
-    return read_table(spark, path)
+    if name:
+        quoted = ".".join(f"`{part}`" for part in name.replace("`", "``").split("."))
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{folder.replace('`', '``')}`")
+    return spark.read.parquet(folder)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
@@ -94,7 +114,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     A plain name without a folder separator or scheme (``db.table``) is read
     from the session catalog.
     """
-    if "/" not in path and ":" not in path:
+    if is_name(path):
         return spark.table(path)
     version = current_version(spark, path)
     if version is None:
@@ -102,7 +122,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{_VERSION_PREFIX}{version}")
 
 
-def append_batch_once(df: DataFrame, path: str, batch_id: int) -> bool:
+def append_batch_once(df: DataFrame, path: str, batch_id: int | str) -> bool:
     """Append one micro-batch to the table at ``path`` exactly once.
 
     The batch is written to a hidden staging folder and renamed into place as
@@ -121,6 +141,11 @@ def append_batch_once(df: DataFrame, path: str, batch_id: int) -> bool:
     return True
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int | str) -> DataFrame:
+    """Rows of one batch stored with ``append_batch_once``."""
+    return spark.read.parquet(f"{path}/batch={batch_id}")
+
+
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows of a table written with ``append_batch_once``, without the batch column."""
     names = [f.name for f in schema.fields]

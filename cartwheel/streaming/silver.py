@@ -1,24 +1,29 @@
 """Silver layer: stream new source rows through cleaning and rules into silver tables.
 
-Each entity runs as its own streaming query with its own checkpoint and a
-Parquet file sink, whose commit log makes the append exactly-once: a rerun
-with no new input appends nothing, and a batch replayed after a crash is not
-written twice.  Rule counts are gathered with ``observe`` while rows flow, so
-validation costs no extra scan; they arrive per micro-batch and are summed
-over the run.  The ``availableNow`` trigger processes everything present and
-stops, which suits scheduled runs; a continuous trigger works the same way.
+Each entity runs as its own streaming query with its own checkpoint.  Every
+micro-batch is stored once under its number, so a rerun with no new input
+appends nothing, and a batch replayed after a crash is not written twice.
+Rule counts are gathered with ``observe`` while rows flow, so validation costs
+no extra scan.  They are stored per micro-batch too, before the stream moves
+on: whatever moment a run dies at, the next one finds or recounts them.  The
+``availableNow`` trigger processes everything present and stops, which suits
+scheduled runs; a continuous trigger works the same way.
+
+A silver table can take over columns that only arrived as rescued JSON, see
+``promote_column``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import json
 import logging
-import time
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,15 +34,20 @@ from cartwheel.operators.cleaning import (
     INSTANT_TEXT_SQL,
     INT_TEXT_SQL,
     SILVER_COLUMNS,
+    clean,
     clean_events_int_ids,
 )
-from cartwheel.operators.quality import EVENT_INT_ID_RULES, RULES, drop_invalid, observe_rules, split_quarantine
+from cartwheel.operators.quality import (
+    EVENT_INT_ID_RULES,
+    RULES,
+    drop_invalid,
+    observe_rules,
+    rule_counts,
+    split_quarantine,
+)
 from cartwheel.session import prepare, storage_root
-from cartwheel.sources.raw import read_raw_stream
-from cartwheel.sources.tables import append_batch_once, read_batches
-
-# Keep the progress report of every micro-batch: a run's rule counts are their sum.
-_PROGRESS_HISTORY = str(2**31 - 1)
+from cartwheel.sources.raw import RESCUE_COLUMN, raw_schema, read_raw_stream
+from cartwheel.sources.tables import append_batch_once, list_names, read_batch, read_batches, read_text, write_marker
 
 
 @dataclass
@@ -51,6 +61,13 @@ class RunMetrics:
     def failed(self, rule: str) -> int:
         return self.rows - self.passed.get(rule, 0)
 
+    def add(self, counts: dict[str, int]) -> None:
+        self.batches += 1
+        self.rows += counts["rows"]
+        for rule, passed in counts.items():
+            if rule != "rows":
+                self.passed[rule] = self.passed.get(rule, 0) + passed
+
 
 def silver_path(root: str, table: str) -> str:
     return f"{root}/silver/{table}"
@@ -60,11 +77,8 @@ def checkpoint_path(root: str, table: str) -> str:
     return f"{root}/_checkpoints/{table}"
 
 
-def run_available(stream: DataFrame, table_path: str, checkpoint: str,
-                  observed_as: str | None = None, rules: dict[str, str] | None = None) -> RunMetrics:
+def run_available(stream: DataFrame, table_path: str, checkpoint: str) -> None:
     """Append everything now available from ``stream`` to a Parquet table, then stop."""
-    spark = stream.sparkSession
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", _PROGRESS_HISTORY)
     query = (stream.writeStream.format("parquet")
              .option("path", table_path)
              .option("checkpointLocation", checkpoint)
@@ -72,40 +86,105 @@ def run_available(stream: DataFrame, table_path: str, checkpoint: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    metrics = RunMetrics()
-    for progress in query.recentProgress:
-        observed = (progress.observedMetrics or {}).get(observed_as) if observed_as else None
-        if progress.numInputRows:
-            metrics.batches += 1
-        if observed is None:
-            continue
-        values = observed.asDict()
-        metrics.rows += int(values.get("rows") or 0)
-        for rule in rules or {}:
-            metrics.passed[rule] = metrics.passed.get(rule, 0) + int(values.get(rule) or 0)
-    return metrics
 
 
-def refresh_silver(spark: SparkSession, entity: str, source: DataFrame, root: str) -> RunMetrics:
-    """Clean the streaming ``source`` of ``entity`` into its silver table, counting its rules."""
+def new_run() -> str:
+    """A name for a run that has none of its own: the time it starts."""
+    return dt.datetime.now(dt.timezone.utc).isoformat()
+
+
+def refresh_silver(spark: SparkSession, entity: str, source: DataFrame, root: str, run: str | None = None) -> RunMetrics:
+    """Clean the streaming ``source`` of ``entity`` into its silver table, counting its rules.
+
+    The counts go to the quality history under ``run``.  A run that died is
+    repeated under the same name; what it had counted is not counted again.
+    """
     prepare(spark)
-    rules = RULES[entity]
-    name = f"quality_{entity}_{uuid.uuid4().hex[:8]}"
-    cleaned = observe_rules(CLEANERS[entity](source), rules, name)
-    table = f"silver_{entity}"
-    return run_available(cleaned, silver_path(root, table), checkpoint_path(root, table), name, rules)
+    run = run or new_run()
+    open_run(spark, root, run, [entity])
+    return _refresh(spark, entity, source, root, promoted_columns(spark, root, entity), run)
+
+
+def _refresh(spark: SparkSession, entity: str, source: DataFrame, root: str, promoted: Sequence[str],
+             run: str | None) -> RunMetrics:
+    """Append new source rows to the silver table with these promoted columns; without ``run``, count nothing."""
+    rules, table = RULES[entity], table_name(entity, promoted)
+    path, metrics = silver_path(root, table), RunMetrics()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counted = Observation()
+        rows = observe_rules(clean_with(entity, batch, promoted), rules, counted)
+        added = append_batch_once(rows, path, batch_id)
+        if run is None:
+            return
+        # A replayed batch is stored already; its counts may not be.
+        counts = counted.get if added else read_batch(spark, path, batch_id).agg(*rule_counts(rules)).first().asDict()
+        _record(spark, root, f"{table}-{batch_id}", run, [(entity, r, counts[r], counts["rows"] - counts[r]) for r in rules])
+        metrics.add(counts)
+
+    query = (source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path(root, table))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return metrics
+
+
+# --- rescued columns that became real ones -----------------------------------
+
+def clean_with(entity: str, raw: DataFrame, promoted: Sequence[str]) -> DataFrame:
+    """Cleaned rows, plus the text that their rescued JSON holds under each of the ``promoted`` names."""
+    if not promoted:
+        return clean(entity, raw)
+    return clean(entity, raw, keep=(RESCUE_COLUMN,)).select(
+        "*", F.json_tuple(RESCUE_COLUMN, *promoted).alias(*promoted)).drop(RESCUE_COLUMN)
+
 
+def table_name(entity: str, promoted: Sequence[str]) -> str:
+    """Each set of promoted columns has a stored table of its own."""
+    if not promoted:
+        return f"silver_{entity}"
+    return f"silver_{entity}-{hashlib.sha1(json.dumps(list(promoted)).encode('utf-8')).hexdigest()[:12]}"
 
-def silver_schema(spark: SparkSession, entity: str) -> T.StructType:
+
+def _promotions(root: str, entity: str) -> str:
+    return f"{root}/silver/_promoted/{entity}"
+
+
+def promoted_columns(spark: SparkSession, root: str, entity: str) -> list[str]:
+    """Names of the silver table's columns that once were rescued JSON, in the order of their promotion."""
+    steps = list_names(spark, _promotions(root, entity))
+    return json.loads(read_text(spark, f"{_promotions(root, entity)}/{steps[-1]}")) if steps else []
+
+
+def promote_column(spark: SparkSession, entity: str, column: str, source: DataFrame, root: str) -> bool:
+    """Turn a column that was only rescued as JSON into a text column of the silver table, for all history.
+
+    Silver rows don't keep rescued text, so all rows of the streaming ``source``
+    are cleaned anew, into a table beside the present one.  Readers and later
+    refreshes change over to it once it is complete; a promotion that died
+    goes on where it stopped.  Rule counts stay as they are.  Returns whether
+    there was anything to do: a second promotion of a column changes nothing.
+    """
+    prepare(spark)
+    before = promoted_columns(spark, root, entity)
+    if column in before:
+        return False
+    if column.lower() in {c.lower() for c in [*SILVER_COLUMNS[entity], *before]}:
+        raise ValueError(f"silver_{entity} has a column {column} already")
+    columns = [*before, column]
+    _refresh(spark, entity, source, root, columns, run=None)
+    write_marker(spark, f"{_promotions(root, entity)}/{len(columns):05d}", json.dumps(columns))
+    return True
+
+
+def silver_schema(spark: SparkSession, entity: str, promoted: Sequence[str] = ()) -> T.StructType:
     """Schema of a silver table, derived from its cleaner over an empty raw frame."""
-    from cartwheel.sources.raw import raw_schema
-    empty = spark.createDataFrame([], raw_schema(entity))
-    return CLEANERS[entity](empty).schema
+    return clean_with(entity, spark.createDataFrame([], raw_schema(entity)), promoted).schema
 
 
 def read_silver(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    path = silver_path(root, f"silver_{entity}")
-    return spark.read.schema(silver_schema(spark, entity)).parquet(path)
+    """The stored silver table of ``entity``, empty before its first refresh."""
+    promoted = promoted_columns(spark, root, entity)
+    return read_batches(spark, silver_path(root, table_name(entity, promoted)), silver_schema(spark, entity, promoted))
 
 
 def metrics_frame(spark: SparkSession, results: dict[str, RunMetrics | None]) -> DataFrame:
@@ -121,15 +200,20 @@ def metrics_frame(spark: SparkSession, results: dict[str, RunMetrics | None]) ->
 
 
 def refresh_all(spark: SparkSession, sources: dict[str, Callable[[], DataFrame]], root: str,
-                entities=ENTITIES) -> tuple[dict[str, RunMetrics | None], dict[str, str]]:
-    """Refresh each silver table from its own source.
+                entities=ENTITIES, run: str | None = None) -> tuple[dict[str, RunMetrics | None], dict[str, str]]:
+    """Refresh each silver table from its own source, as one run of the quality history.
 
     Entities share no state, so their streaming queries run concurrently; one
     failing entity is reported and does not stop the rest.
     """
+    prepare(spark)
+    run = run or new_run()
+    open_run(spark, root, run, entities)
+
     def refresh(entity: str):
         try:
-            return entity, refresh_silver(spark, entity, sources[entity](), root), None
+            promoted = promoted_columns(spark, root, entity)
+            return entity, _refresh(spark, entity, sources[entity](), root, promoted, run), None
         except Exception as exc:
             logging.getLogger(__name__).exception("silver_%s was not refreshed", entity)
             return entity, None, f"{type(exc).__name__}: {exc}"
@@ -149,8 +233,7 @@ def refresh_all(spark: SparkSession, sources: dict[str, Callable[[], DataFrame]]
 def _silver_job(entity: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         root = storage_root(spark, source_dir, scope=f"silver_{entity}")
-        metrics = refresh_silver(spark, entity, read_raw_stream(spark, source_dir, entity), root)
-        publish_metrics(metrics_frame(spark, {entity: metrics}), root)
+        refresh_silver(spark, entity, read_raw_stream(spark, source_dir, entity), root)
         return read_silver(spark, root, entity)
     job.__name__ = f"silver_{entity}"
     job.__doc__ = (f"Stream new raw {entity} rows through cleaning into silver_{entity}, "
@@ -167,7 +250,10 @@ silver_inventory = _silver_job("inventory")
 silver_reviews = _silver_job("reviews")
 
 
+# --- quality history -----------------------------------------------------------
+
 QUALITY_RUNS_SCHEMA = T.StructType([
+    T.StructField("run", T.StringType()),
     T.StructField("run_time", T.TimestampType()),
     T.StructField("entity", T.StringType()),
     T.StructField("rule", T.StringType()),
@@ -176,26 +262,43 @@ QUALITY_RUNS_SCHEMA = T.StructType([
 ])
 
 
-def publish_metrics(metrics: DataFrame, root: str) -> None:
-    """Append one run's rule metrics to the ``quality_runs`` table, at most once per run."""
-    run = time.time_ns()
-    stamped = metrics.select(F.current_timestamp().alias("run_time"), "entity", "rule", "passed", "failed")
-    append_batch_once(stamped, silver_path(root, "quality_runs"), run)
+def _record(spark: SparkSession, root: str, key: str, run: str, counts: list[tuple[str, str, int, int]]) -> None:
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = spark.createDataFrame([(run, now, *c) for c in counts], QUALITY_RUNS_SCHEMA)
+    append_batch_once(rows.coalesce(1), silver_path(root, "quality_runs"), key)
+
+
+def open_run(spark: SparkSession, root: str, run: str, entities: Sequence[str]) -> None:
+    """Enter a run in the quality history, with zero counts until its batches are stored."""
+    key = hashlib.sha1(json.dumps([run, *entities]).encode("utf-8")).hexdigest()
+    _record(spark, root, f"run-{key}", run, [(e, rule, 0, 0) for e in entities for rule in RULES[e]])
 
 
 def quality_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Rule metrics of every published refresh run, for trending data quality over time."""
-    return read_batches(spark, silver_path(root, "quality_runs"), QUALITY_RUNS_SCHEMA)
+    """Passed and failed counts per run, entity and rule of every silver refresh, to follow data quality over time.
+
+    The counts are those of the rows that the run added; ``run_time`` is when it first started.
+    """
+    stored = read_batches(spark, silver_path(root, "quality_runs"), QUALITY_RUNS_SCHEMA)
+    return stored.groupBy("run", "entity", "rule").agg(
+        F.min("run_time").alias("run_time"), F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
 
 
 def silver_refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh all seven silver tables from the raw tables; publish and return the run's rule metrics."""
+    """Refresh all seven silver tables from the raw tables; store and return the run's rule counts."""
     root = storage_root(spark, source_dir, scope="silver_refresh_all")
     sources = {e: (lambda e=e: read_raw_stream(spark, source_dir, e)) for e in ENTITIES}
     results, _ = refresh_all(spark, sources, root)
-    metrics = metrics_frame(spark, results)
-    publish_metrics(metrics, root)
-    return metrics
+    return metrics_frame(spark, results)
+
+
+def promote_rescued_column(spark: SparkSession, source_dir: str, entity: str = "orders",
+                           column: str = "coupon_code") -> DataFrame:
+    """Refresh a silver table, give it a real column for one that was only rescued, and return it."""
+    root = storage_root(spark, source_dir, scope=f"promoted_{entity}")
+    refresh_silver(spark, entity, read_raw_stream(spark, source_dir, entity), root)
+    promote_column(spark, entity, column, read_raw_stream(spark, source_dir, entity), root)
+    return read_silver(spark, root, entity)
 
 
 def silver_events_int_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,6 +357,11 @@ def _silver_sql(entity: str) -> str:
     return f"WITH {CLEAN_SQL[entity]} SELECT {', '.join(cols)} FROM clean_{entity}"
 
 
+PROMOTE_RESCUED_COLUMN_SQL = f"""WITH {CLEAN_SQL['orders']}
+SELECT {', '.join(SILVER_COLUMNS['orders'])},
+       CASE WHEN json_valid(_rescued_data) THEN json_extract_string(_rescued_data, '$.coupon_code') END AS coupon_code
+FROM clean_orders"""
+
 SILVER_EVENTS_SQL = _silver_sql("events")
 SILVER_ORDERS_SQL = _silver_sql("orders")
 SILVER_USERS_SQL = _silver_sql("users")

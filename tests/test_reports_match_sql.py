@@ -99,6 +99,8 @@ SMALL_ONLY = {
 }
 
 BOTH = {
+    "monthly_dashboard": (gold.monthly_dashboard, gold.MONTHLY_DASHBOARD_SQL),
+    "promote_rescued_column": (silver.promote_rescued_column, silver.PROMOTE_RESCUED_COLUMN_SQL),
     "order_lines_point_in_time": (order_facts.order_lines_point_in_time, order_facts.ORDER_LINES_POINT_IN_TIME_SQL),
     "channel_attribution": (marketing.channel_attribution, marketing.CHANNEL_ATTRIBUTION_SQL),
     "purchase_tracking_audit": (marketing.purchase_tracking_audit, marketing.PURCHASE_TRACKING_AUDIT_SQL),

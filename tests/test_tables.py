@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from cartwheel.sources import tables
 from cartwheel.sources.tables import append_batch_once, read_batches, read_table, replace_table
 
 
@@ -32,3 +33,21 @@ def test_append_batch_once_skips_replays(spark, scratch_dir):
 def test_read_table_by_catalog_name(spark):
     spark.createDataFrame([(7,)], "x int").createOrReplaceTempView("cartwheel_example_view")
     assert [r.x for r in read_table(spark, "cartwheel_example_view").collect()] == [7]
+
+
+def test_a_named_table_is_swapped_for_every_session(spark, monkeypatch):
+    other, name = spark.newSession(), "cartwheel_example_table"
+    assert [r.x for r in replace_table(spark.createDataFrame([(1,)], "x int"), name).collect()] == [1]
+    assert [r.x for r in other.table(name).collect()] == [1]
+    during, commit = [], tables.write_marker
+
+    def read_before_commit(*args):
+        """The new contents are written by now, but not yet in place."""
+        during.extend(other.table(name).collect())
+        commit(*args)
+
+    monkeypatch.setattr(tables, "write_marker", read_before_commit)
+    replace_table(spark.createDataFrame([(2,), (3,)], "x int"), name)
+    assert [r.x for r in during] == [1]
+    assert sorted(r.x for r in other.table(name).collect()) == [2, 3]
+    assert sorted(r.x for r in read_table(other, name).collect()) == [2, 3]
