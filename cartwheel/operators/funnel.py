@@ -2,15 +2,14 @@
 
 Per-session and per-user figures come from map-side-combined aggregations,
 so a session or account with a huge share of events never sorts in one task.
-Ordered funnels chain one aggregation per step: each step joins the previous
-step's one-row-per-session reach times to that step's events only.
+Ordered funnels fold a session's events hour by hour.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.activity import active_events
@@ -42,28 +41,43 @@ def _sessions(events: DataFrame) -> DataFrame:
     return active_events(events).filter(F.col("session_id").isNotNull())
 
 
+def steps_reached(events: DataFrame, steps: Sequence[str] = DEFAULT_STEPS) -> DataFrame:
+    """How many ``steps`` each session reached in order, each strictly later than the one before: column ``reached``.
+
+    Sessions that reached none may be missing.  A session's events are folded hour by
+    hour into a table that says, for each number of steps reached before the
+    hour, how many are reached after it.  The session then goes through its
+    hours' tables.  So no task holds more than an hour of a session, however
+    busy it is: at most one event of each kind per instant.
+    """
+    numbers = F.array_compact(F.array(*[F.when(F.col("event_type") == s, F.lit(i)) for i, s in enumerate(steps, start=1)]))
+    marks = (_sessions(events).filter(F.col("event_type").isin(*steps))
+             .select("user_id", "session_id", F.explode(numbers).alias("step"), F.col("event_time").alias("at")))
+    never = F.lit(None).cast("timestamp")
+    before = F.array(*[F.struct(F.lit(i).alias("reached"), never.alias("at")) for i in range(len(steps))])
+
+    def advance(states: Column, mark: Column) -> Column:
+        return F.transform(states, lambda state: F.when(
+            (state["reached"] + 1 == mark["step"]) & (state["at"].isNull() | (mark["at"] > state["at"])),
+            F.struct(mark["step"].alias("reached"), mark["at"].alias("at"))).otherwise(state))
+
+    hours = (marks.groupBy("user_id", "session_id", F.date_trunc("hour", "at").alias("hour"))
+             .agg(F.array_sort(F.collect_set(F.struct("at", "step"))).alias("marks"))
+             .select("user_id", "session_id", "hour", F.aggregate("marks", before, advance, lambda s: s["reached"]).alias("after")))
+    return (hours.groupBy("user_id", "session_id").agg(F.array_sort(F.collect_list(F.struct("hour", "after"))).alias("hours"))
+            .select("user_id", "session_id", F.aggregate(
+                "hours", F.lit(0), lambda reached, hour: F.coalesce(F.get(hour["after"], reached), reached)).alias("reached")))
+
+
 def funnel_conversion(events: DataFrame, steps: Sequence[str] = DEFAULT_STEPS) -> DataFrame:
     """Sessions reaching each step strictly after reaching the previous one."""
-    ev = _sessions(events).select("user_id", "session_id", "event_type", "event_time")
-    key = ["user_id", "session_id"]
-    reach = (ev.filter(F.col("event_type") == steps[0]).groupBy(*key)
-             .agg(F.min("event_time").alias("reached")))
-    def counted(frame: DataFrame, i: int) -> DataFrame:
-        return frame.agg(F.lit(i).alias("step"), F.lit(steps[i - 1]).alias("event_type"),
-                         F.count(F.lit(1)).alias("sessions"))
-
-    frame = counted(reach, 1)
-    for i, step in enumerate(steps[1:], start=2):
-        later = (ev.filter(F.col("event_type") == step)
-                 .join(reach.withColumnRenamed("reached", "_prev"), key)
-                 .filter(F.col("event_time") > F.col("_prev")))
-        reach = later.groupBy(*key).agg(F.min("event_time").alias("reached"))
-        frame = frame.unionByName(counted(reach, i))
+    counts = steps_reached(events, steps).agg(*[F.count_if(F.col("reached") >= i).alias(f"c{i}") for i in range(1, len(steps) + 1)])
     # One row per step: the rates below run over a handful of rows.
     order = Window.orderBy("step")
     prev = F.lag("sessions").over(order)
     first = F.first("sessions").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    return (frame.withColumn("step_rate", F.when(prev > 0, F.col("sessions") / prev))
+    return (_steps_frame(counts, steps, "sessions")
+            .withColumn("step_rate", F.when(prev > 0, F.col("sessions") / prev))
             .withColumn("overall_rate", F.when(first > 0, F.col("sessions") / first)))
 
 

@@ -9,11 +9,13 @@ serve as independent checks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import ENTITIES
-from cartwheel.operators import activity, approx, baskets, current, customers, funnel, hygiene, models, quality, sales
+from cartwheel.operators import activity, approx, baskets, current, customers, forecast, funnel, hygiene, models, quality, sales
 from cartwheel.operators.cleaning import CLEAN_SQL, clean_events_int_ids
 from cartwheel.plans import gold, inputs
 from cartwheel.plans.gold import FIRST_PURCHASE_CTE
@@ -162,6 +164,11 @@ def time_to_first_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.time_to_first_purchase(inputs.users_current(spark, source_dir), cleaned(spark, source_dir, "orders"))
 
 
+def demand_forecast(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2025, 3, 4), days: int = 28) -> DataFrame:
+    """Units of each product expected to sell in the four weeks from ``start``, and those really sold."""
+    return forecast.demand_forecast(cleaned(spark, source_dir, "orders"), start, days)
+
+
 # --- current state --------------------------------------------------------
 
 def users_current(spark: SparkSession, source_dir: str) -> DataFrame:
