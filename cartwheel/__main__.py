@@ -42,6 +42,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "users_current": upserts.users_current,
         "products_current": upserts.products_current,
         "inventory_current": upserts.inventory_current,
+        "users_history": upserts.users_history,
         "monthly_dashboard": gold.monthly_dashboard,
         "promote_rescued_column": silver.promote_rescued_column,
         "order_lines_point_in_time": order_facts.order_lines_point_in_time,

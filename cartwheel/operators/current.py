@@ -46,10 +46,11 @@ def inventory_current(inventory_with_file: DataFrame) -> DataFrame:
                          folder_date(F.col("source_file")).alias("snapshot_date"), "source_file")
 
 
-def change_history(rows_with_file: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def change_history(rows_with_file: DataFrame, key: str, values: Sequence[str], keep_file: bool = False) -> DataFrame:
     """Validity intervals of each key's distinct consecutive versions of ``values``.
 
     Rows follow each other by ``_source_file``, those of one file by their values.
+    With ``keep_file``, each version keeps the first file that has it.
     """
     rows = (rows_with_file.filter(F.col(key).isNotNull())
             .select(key, *values, "_source_file").distinct())
@@ -63,12 +64,15 @@ def change_history(rows_with_file: DataFrame, key: str, values: Sequence[str]) -
                       F.col("_source_file")))
     return (starts.withColumn("valid_to", F.lead("valid_from").over(order))
             .withColumn("is_current", F.lead("_source_file").over(order).isNull())
-            .select(key, *values, "valid_from", "valid_to", "is_current"))
+            .select(key, *values, "valid_from", "valid_to", "is_current", *["_source_file"] * keep_file))
+
+
+PROFILE = ("email", "signup_date", "city", "device")
 
 
 def users_history(users_with_file: DataFrame) -> DataFrame:
     """Validity intervals of each user's profile versions."""
-    return change_history(users_with_file, "user_id", ["email", "signup_date", "city", "device"])
+    return change_history(users_with_file, "user_id", PROFILE)
 
 
 def products_history(products_with_file: DataFrame) -> DataFrame:

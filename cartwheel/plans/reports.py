@@ -688,17 +688,18 @@ INVENTORY_CURRENT_SQL = f"""WITH {CLEAN_SQL['inventory']}, {_current_cte('invent
 SELECT product_id, stock_level, {_FOLDER_DATE.format(c='source_file')} AS snapshot_date, source_file
 FROM inventory_current"""
 
+_VERSION_ORDER = "_source_file, email NULLS FIRST, signup_date NULLS FIRST, city NULLS FIRST, device NULLS FIRST"
 USERS_HISTORY_SQL = f"""WITH {CLEAN_SQL['users']},
 r AS (SELECT DISTINCT user_id, email, signup_date, city, device, _source_file FROM clean_users
       WHERE user_id IS NOT NULL),
 l AS (SELECT *, lag(struct_pack(email, signup_date, city, device)) OVER w AS prev,
              row_number() OVER w AS rn
-      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY _source_file, email, signup_date, city, device)),
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY {_VERSION_ORDER})),
 s AS (SELECT * FROM l WHERE rn = 1 OR prev IS DISTINCT FROM struct_pack(email, signup_date, city, device))
 SELECT user_id, email, signup_date, city, device, {_FOLDER_DATE.format(c='_source_file')} AS valid_from,
        lead({_FOLDER_DATE.format(c='_source_file')}) OVER w AS valid_to,
        lead(_source_file) OVER w IS NULL AS is_current
-FROM s WINDOW w AS (PARTITION BY user_id ORDER BY _source_file, email, signup_date, city, device)"""
+FROM s WINDOW w AS (PARTITION BY user_id ORDER BY {_VERSION_ORDER})"""
 
 LOW_STOCK_PRODUCTS_SQL = f"""WITH {CLEAN_SQL['inventory']}, {CLEAN_SQL['products']},
 {_current_cte('inventory')}, {_current_cte('products')}

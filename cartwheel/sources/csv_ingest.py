@@ -25,13 +25,14 @@ import json
 import logging
 import re
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.session import setting
 from cartwheel.sources.raw import MAX_FILE_AGE, RESCUE_COLUMN
 from cartwheel.sources.tables import (
     hadoop_path,
@@ -249,21 +250,9 @@ def ingest_csv_incremental(spark: SparkSession, source: str, bronze_path: str, c
         return _ingest(spark, source, bronze_path, checkpoint, max_files_per_trigger, multiline, target_bytes)
 
 
-@contextmanager
 def listing_threshold_set(spark: SparkSession, threshold: int | None):
     """Temporarily set how many paths Spark lists from the driver (None: leave as is)."""
-    if threshold is None:
-        yield
-        return
-    previous = spark.conf.get(_LISTING_CONF, None)
-    spark.conf.set(_LISTING_CONF, str(threshold))
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_LISTING_CONF)
-        else:
-            spark.conf.set(_LISTING_CONF, previous)
+    return nullcontext() if threshold is None else setting(spark, _LISTING_CONF, str(threshold))
 
 
 def _ingest(spark: SparkSession, source: str, bronze_path: str, checkpoint: str,

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +68,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match the pattern."""
+    fs, hpath = hadoop_path(spark, pattern)
+    return [str(s.getPath().toString()) for s in fs.globStatus(hpath) or []]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a folder; atomic on HDFS and local file systems."""
     fs, src = hadoop_path(spark, source)
@@ -122,7 +129,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{_VERSION_PREFIX}{version}")
 
 
-def append_batch_once(df: DataFrame, path: str, batch_id: int | str) -> bool:
+def append_batch_once(df: DataFrame, path: str, batch_id: int | str, partition_by: Sequence[str] = ()) -> bool:
     """Append one micro-batch to the table at ``path`` exactly once.
 
     The batch is written to a hidden staging folder and renamed into place as
@@ -135,12 +142,17 @@ def append_batch_once(df: DataFrame, path: str, batch_id: int | str) -> bool:
     if exists(spark, target):
         return False
     staging = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
-    df.write.parquet(staging)
+    df.write.partitionBy(*partition_by).parquet(staging)
     if not rename(spark, staging, target) and not exists(spark, target):
         raise OSError(f"batch {batch_id} could not be moved into place at {target}")
     return True
 
 
+def run_through(batch: DataFrame) -> None:
+    """Compute a batch without storing it: the state of a streaming aggregation is only saved if its batch runs."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def read_batch(spark: SparkSession, path: str, batch_id: int | str) -> DataFrame:
     """Rows of one batch stored with ``append_batch_once``."""
     return spark.read.parquet(f"{path}/batch={batch_id}")

@@ -3,9 +3,8 @@
 A streaming aggregation over one-hour event-time windows runs in update
 mode without a watermark, so a row counts in full however late it arrives;
 the state holds one counter per (hour, event type), which grows with time,
-not with traffic.  Each micro-batch's updated counters are merged into a
-stored table that is replaced as a whole, so readers always see a
-consistent set of counts.
+not with traffic.  Each micro-batch's updated counters replace the stored ones,
+which are kept by day, so that a batch only rewrites the days it has events of.
 """
 
 from __future__ import annotations
@@ -16,8 +15,9 @@ from pyspark.sql import types as T
 
 from cartwheel.operators.cleaning import clean_events
 from cartwheel.session import prepare, storage_root
+from cartwheel.sources.parted import merge_batch, read_parts
 from cartwheel.sources.raw import read_raw_stream
-from cartwheel.sources.tables import current_version, read_table, replace_table
+from cartwheel.sources.tables import run_through
 from cartwheel.streaming.silver import checkpoint_path, silver_path
 
 COUNT_SCHEMA = T.StructType([
@@ -46,19 +46,16 @@ def merge_counts(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def run_hourly_counts(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+    day = F.to_date("window_start").cast("string")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        if current_version(spark, table_path) is None:
-            current = spark.createDataFrame([], COUNT_SCHEMA)
-        else:
-            current = read_table(spark, table_path)
-        replace_table(merge_counts(current, batch), table_path)
+        if not merge_batch(batch, table_path, day, COUNT_SCHEMA, merge_counts, batch_id):
+            run_through(batch)
 
     query = (hourly_counts(stream).writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    if current_version(spark, table_path) is None:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return read_table(spark, table_path)
+    return read_parts(spark, table_path, COUNT_SCHEMA)
 
 
 def streaming_hourly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:

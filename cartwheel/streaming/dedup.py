@@ -1,10 +1,10 @@
 """Streaming deduplication of events by id, keeping the copy from the earliest file.
 
-Within a micro-batch the earliest copy per id is chosen with one
-map-side-combined ``min_by``; ids already stored are removed with an
-anti-join against the deduplicated table; the batch is then appended at most
-once (a replay after a crash finds its batch folder and skips).  Results are
-the same however the stream is split and after any restart.
+The ids seen so far are streaming state, kept by key in RocksDB: on local disk
+while the query runs, and saved with its checkpoint.  So a micro-batch only
+looks up its own ids, however many events are stored.  An id is new if it was
+first and last seen in the same micro-batch; only then is its copy appended.
+Results are the same however the stream is split and after any restart.
 """
 
 from __future__ import annotations
@@ -13,22 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.cleaning import SILVER_COLUMNS, clean_events
-from cartwheel.session import prepare, storage_root
+from cartwheel.session import prepare, setting, storage_root
 from cartwheel.sources.raw import read_raw_stream
-from cartwheel.sources.tables import append_batch_once, read_batches
+from cartwheel.sources.tables import append_batch_once, read_batches, run_through
 from cartwheel.streaming.silver import checkpoint_path, silver_path
 
 _COLS = list(SILVER_COLUMNS["events"])
+_STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def first_copies(batch: DataFrame) -> DataFrame:
-    """One row per non-NULL event id: a copy from its earliest ``_source_file``."""
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Per non-NULL event id: a copy from its earliest ``_source_file``, and when it was first and last seen.
+
+    Within a micro-batch the time stands still; a replayed one has its old time.
+    """
     payload = F.struct(*[F.col(c) for c in _COLS if c != "event_id"])
-    return (batch.filter(F.col("event_id").isNotNull())
+    return (stream.filter(F.col("event_id").isNotNull())
+            .withColumn("_now", F.current_timestamp())
             .groupBy("event_id")
-            .agg(F.min_by(payload, F.col("_source_file")).alias("_row"))
-            .select("event_id", "_row.*")
-            .select(*_COLS))
+            .agg(F.min_by(payload, F.col("_source_file")).alias("copy"),
+                 F.min("_now").alias("first_seen"), F.max("_now").alias("last_seen")))
 
 
 def dedup_stream(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
@@ -36,13 +41,14 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, table_path: str, checkp
     schema = stream.select(*_COLS).schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_copies(batch)
-        seen = read_batches(spark, table_path, schema).select("event_id")
-        append_batch_once(fresh.join(seen, "event_id", "left_anti"), table_path, batch_id)
-
-    query = (stream.writeStream.foreachBatch(write)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+        fresh = batch.filter(F.col("first_seen") == F.col("last_seen")).select("event_id", "copy.*").select(*_COLS)
+        if not append_batch_once(fresh, table_path, batch_id):
+            run_through(batch)
+
+    with setting(spark, *_STATE_STORE):
+        query = (first_copies(stream).writeStream.outputMode("update").foreachBatch(write)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
     return read_batches(spark, table_path, schema)
 

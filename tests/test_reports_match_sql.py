@@ -99,6 +99,7 @@ SMALL_ONLY = {
 }
 
 BOTH = {
+    "users_history_stream": (upserts.users_history, reports.USERS_HISTORY_SQL),
     "monthly_dashboard": (gold.monthly_dashboard, gold.MONTHLY_DASHBOARD_SQL),
     "promote_rescued_column": (silver.promote_rescued_column, silver.PROMOTE_RESCUED_COLUMN_SQL),
     "order_lines_point_in_time": (order_facts.order_lines_point_in_time, order_facts.ORDER_LINES_POINT_IN_TIME_SQL),

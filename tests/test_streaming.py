@@ -96,6 +96,54 @@ def test_dedup_same_for_any_split(spark, small_dir, tmp_path):
     assert many.count() == cleaned.filter(F.col("event_id").isNotNull()).select("event_id").distinct().count()
 
 
+def test_dedup_emits_no_copy_twice_after_a_crash(spark, small_dir, tmp_path, monkeypatch):
+    split_dir = split_events(spark, small_dir, str(tmp_path / "split"))
+    root = storage_root(spark, split_dir)
+
+    def run():
+        stream = clean_events(read_raw_stream(spark, split_dir, "events", max_files_per_trigger=1), keep=("_source_file",))
+        return dedup.dedup_stream(spark, stream, f"{root}/dedup", f"{root}/dedup_ck")
+
+    real, dead = dedup.append_batch_once, []
+
+    def dies_in_the_second_batch(df, path, batch_id):
+        real(df, path, batch_id)
+        if batch_id == 1 and not dead:
+            dead.append(batch_id)
+            raise RuntimeError("killed")
+
+    monkeypatch.setattr(dedup, "append_batch_once", dies_in_the_second_batch)
+    with pytest.raises(Exception):
+        run()
+    ids = [r.event_id for r in run().collect()]
+    expected = read_raw(spark, small_dir, "events").filter("event_id IS NOT NULL").select("event_id").distinct().count()
+    assert len(ids) == len(set(ids)) == expected
+
+
+def test_hourly_counts_go_on_after_a_crash(spark, small_dir, tmp_path, monkeypatch):
+    split_dir = split_events(spark, small_dir, str(tmp_path / "split"))
+    root = storage_root(spark, split_dir)
+
+    def run():
+        stream = clean_events(read_raw_stream(spark, split_dir, "events", max_files_per_trigger=1))
+        return counts.run_hourly_counts(spark, stream, f"{root}/hourly", f"{root}/hourly_ck")
+
+    real, dead = counts.merge_batch, []
+
+    def dies_in_the_second_batch(*args):
+        stored = real(*args)
+        if args[-1] == 1 and not dead:
+            dead.append(True)
+            raise RuntimeError("killed")
+        return stored
+
+    monkeypatch.setattr(counts, "merge_batch", dies_in_the_second_batch)
+    with pytest.raises(Exception):
+        run()
+    timed = clean_events(read_raw(spark, small_dir, "events")).filter("event_time IS NOT NULL").count()
+    assert run().agg(F.sum("events")).first()[0] == timed
+
+
 def test_hourly_counts_same_for_any_split(spark, small_dir, tmp_path):
     one = counts.streaming_hourly_event_counts(spark, fresh_copy(small_dir, str(tmp_path / "one")))
     split_dir = split_events(spark, small_dir, str(tmp_path / "split"))
