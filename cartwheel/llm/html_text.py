@@ -24,7 +24,8 @@ LABELLED_PAGES = 5000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>?"
-    r"|<(/?[a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|[^<]+|<", re.S | re.I)
+    # Never given back once matched, so that a page cut off inside a tag takes no longer than another.
+    r"|<(/?[a-zA-Z][^\s/><]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|[^<]++|<", re.S | re.I)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Inline tags do not end a block of text.
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -34,22 +35,59 @@ _SHARED = _INLINE | {"dd", "dl", "dt", "li", "ol", "ul"}
 _CONTAINERS = set("article aside body dialog div fieldset figure footer form header html main menu nav section table ul ol select button head title".split())
 # Elements that never hold content, and words in a class, id or role that say so.
 _CHROME_TAGS = set("aside button dialog fieldset footer form head menu nav select title".split())
-_CHROME_WORDS = re.compile(
-    r"(?:^|[\s_-])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|replies|respond|share|sharing|"
-    r"sidebar|signup|site-header|social|sponsored|sponsor|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+_CHROME_WORDS = set(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs complementary contentinfo cookie cookies consent footer masthead "
+    "menu modal nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar signup social sponsored "
+    "sponsor subscribe toolbar widget".split())
+_COMMENT_WORDS = set("comment comments disqus replies respond".split())
+# ``with-sidebar`` or ``has-nav`` says what stands beside an element, not what it is.
+_BESIDE = set("has is no with without".split())
 _NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def _named_as(attributes: str) -> tuple[bool, bool]:
+    """Whether a class, id or role names navigation, adverts and the like, and whether it names reader comments."""
+    chrome = comments = False
+    for found in _NAMED.findall(attributes):
+        for name in "".join(found).lower().split():
+            parts = re.split("[_-]+", name)
+            if parts[0] not in _BESIDE:
+                chrome |= not _CHROME_WORDS.isdisjoint(parts) or name == "site-header"
+                comments |= not _COMMENT_WORDS.isdisjoint(parts)
+    return chrome, comments
+
+
+def _words_inside(found: list[re.Match]) -> tuple[dict[int, int], int]:
+    """Words between each container's tags, by the place of its opening tag, and those of the page."""
+    inside, open_tags, words = {}, [], 0
+    for i, match in enumerate(found):
+        if match[2] is None:
+            if match[1] is None and not match[0].startswith(("<!", "<?")):
+                words += len(match[0].split())
+            continue
+        name = match[2].lower()
+        if name in _CONTAINERS and not match[3].endswith("/"):
+            open_tags.append((name, i, words))
+        elif name[1:] in _CONTAINERS and any(n == name[1:] for n, _, _ in open_tags):
+            closed = None
+            while closed != name[1:]:
+                closed, at, before = open_tags.pop()
+                inside[at] = words - before
+    return inside | {at: words - before for _, at, before in open_tags}, words
+
+
 def segments(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """Yield (kind, text, labelled, hidden) for each tag and text of a page.
 
     kind is a tag name, ``word`` for text, or ``chrome`` for text in navigation, forms,
     adverts and the like; labelled is True inside ``article`` or ``main``, and hidden
-    for such text and the tags around and inside it.
+    for such text and the tags around and inside it.  An element that holds most of the
+    page's words is not hidden for its name, unless that says that they are comments.
     """
     open_tags: list[tuple[str, bool]] = []
-    for match in _TOKEN.finditer(page):
+    found = list(_TOKEN.finditer(page))
+    words_inside, words = _words_inside(found)
+    for i, match in enumerate(found):
         tag, attributes = match[2], match[3]
         inside = any(name in ("article", "main") for name, _ in open_tags)
         chrome = any(c for _, c in open_tags)
@@ -64,8 +102,9 @@ def segments(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                     pass
             inside = any(n in ("article", "main") for n, _ in open_tags)
         elif name in _CONTAINERS and not attributes.endswith("/"):
-            named = " ".join(filter(None, (x for m in _NAMED.findall(attributes) for x in m)))
-            hidden = name not in ("html", "body", "article", "main") and bool(_CHROME_WORDS.search(named))
+            surrounding, comments = _named_as(attributes)
+            hidden = name not in ("html", "body", "article", "main") and (
+                comments or surrounding and 2 * words_inside[i] <= words)
             open_tags.append((name, name in _CHROME_TAGS or hidden or (name == "header" and not inside)))
         yield name, "", inside, chrome or any(c for _, c in open_tags)
 

@@ -1,5 +1,9 @@
 """Main text of small pages with every kind of surrounding matter."""
 
+import time
+
+import pytest
+
 from cartwheel.llm import html_text
 
 ARTICLE = "<h1>Title &amp; more</h1><p>First <b>bold</b>\n  words of the text.<br><p>Second&nbsp;block, with a <a href='/x>y'>link</a> inside it.</p>"
@@ -35,3 +39,25 @@ def test_lists_and_adverts_do_not_cut_an_article(spark):
         frame = spark.createDataFrame([(i, p) for i, p in enumerate(pages + plain * 10)], "page_id long, html string")
         got = {r.page_id: r.text for r in html_text.extracted(frame).where("page_id < 3").collect()}
         assert got == {0: "\n".join([first, *items, last]), 1: "\n".join([first, *items, last]), 2: f"{first}\n{last}"}
+
+
+WEIGHTS = {"word": 1.0, "chrome": -1.0}
+
+
+@pytest.mark.parametrize("name", ["content with-sidebar", "has-nav page", "elementor-widget-text-editor", "entry share-enabled"])
+def test_a_class_name_hides_no_article(name):
+    article = " ".join(f"word{i}" for i in range(200))
+    page = f"<body><div class='sidebar-menu'>one two</div><div class='{name}'><p>{article}</p><div id='comment-list'>{article}</div></div></body>"
+    assert html_text.main_text(page, WEIGHTS) == article
+
+
+@pytest.mark.parametrize("page", ["<p>text</p><a " + " ".join(f"a{i}='b' c=\"d\"" for i in range(20_000)), "<a " * 100_000, "<a \"" * 100_000,
+                                  "<a b='" * 99_999, "<" * 100_000, "<div>" * 3_000])
+def test_pages_cut_off_inside_a_tag_take_no_time(page):
+    start = time.monotonic()
+    html_text.main_text(page, WEIGHTS)
+    assert time.monotonic() - start < 5
+
+
+def test_empty_table(spark):
+    assert html_text.extracted(spark.createDataFrame([], "page_id long, html string")).count() == 0
