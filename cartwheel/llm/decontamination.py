@@ -5,6 +5,9 @@ m - q + 1 - k * q of its q-grams with the document, all on nearby diagonals (pla
 document minus place in the passage).  Shared q-grams are counted in overlapping
 bands of diagonals; bands that reach the bound are aligned.  Both sides are
 compared in lower case with single spaces, as UTF-8 bytes.
+
+Lines to fill in and the like are made of q-grams that repeat one to three characters.
+They stand in too many places to tell passages apart, so neither side counts them.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ GRAM = 12
 CHARS_PER_EDIT = 20
 # Passages are sent to the tasks in blocks of about this many characters.
 BLOCK_CHARS = 8_000_000
+# Shared q-grams of a text that are counted at a time.
+_COUNTED = 4_000_000
 _TABLE_BITS = 22
 
 
@@ -34,8 +39,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
 
     Columns: the document's id, the passage's id (item_column), begin and end (bytes in the document's
     text in lower case with single spaces) and edits.  A document with several occurrences of a passage
-    gets a row for each band of diagonals that holds one.  NULL and empty texts match nothing; neither do
-    passages shorter than a q-gram.  The passages may be any number: each block of them is compared with all documents.
+    gets a row for each band of diagonals that holds one.  NULL and empty texts match nothing.  A passage
+    shorter than a q-gram, or one that only repeats up to three characters, says too little to be found inside
+    a text: it counts where it is the whole text.  The passages may be any number: each block of them is compared with all documents.
     """
     start(docs.sparkSession)
     slim = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -83,6 +89,7 @@ class Index:
     item: np.ndarray
     place: np.ndarray
     table: np.ndarray
+    whole: dict[bytes, list[int]]  # passages that only count as a whole text
 
 
 def _plain(text: str) -> bytes:
@@ -100,20 +107,34 @@ def _grams(text: bytes) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def _telling(text: bytes) -> np.ndarray:
+    """Places of the q-grams that do more than repeat one to three characters."""
+    characters = np.frombuffer(text, dtype=np.uint8)
+    repeats = np.zeros(max(len(text) - GRAM + 1, 0), dtype=bool)
+    for period in range(1, 4):
+        same = np.concatenate([[0], np.cumsum(characters[period:] == characters[:-period])])
+        repeats |= same[GRAM - period:][:len(repeats)] - same[:len(repeats)] == GRAM - period
+    return np.flatnonzero(~repeats)
+
+
 def _index(items: list[tuple[object, bytes]]) -> Index:
-    items = [(name, text) for name, text in items if len(text) >= GRAM]
-    size = np.array([len(t) for _, t in items], dtype=np.int64)
+    found = [(name, text, _telling(text) if len(text) >= GRAM else np.zeros(0, np.int64)) for name, text in items if text]
+    found.sort(key=lambda x: not len(x[2]))
+    places = [at for _, _, at in found if len(at)]
+    whole: dict[bytes, list[int]] = {}
+    for i in range(len(places), len(found)):
+        whole.setdefault(found[i][1], []).append(i)
+    size, telling = np.array([len(t) for _, t, at in found if len(at)], dtype=np.int64), np.array([len(at) for at in places], dtype=np.int64)
     # Short passages get fewer edits, so that at least one q-gram must be shared.
-    budgets = np.minimum(size // CHARS_PER_EDIT, (size - GRAM) // GRAM)
-    grams = [_grams(t) for _, t in items]
-    all_grams = np.concatenate([*grams, np.zeros(0, np.uint64)])
-    item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
-    place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])
+    budgets = np.minimum(size // CHARS_PER_EDIT, (telling - 1) // GRAM)
+    all_grams = np.concatenate([*(_grams(t)[at] for (_, t, _), at in zip(found, places)), np.zeros(0, np.uint64)])
+    item = np.repeat(np.arange(len(places)), telling)
+    place = np.concatenate([*places, np.zeros(0, np.int64)])
     order = np.argsort(all_grams, kind="stable")
     table = np.zeros(1 << _TABLE_BITS, dtype=bool)
     table[all_grams >> np.uint64(64 - _TABLE_BITS)] = True
-    return Index([n for n, _ in items], [t for _, t in items], budgets, size - GRAM + 1 - budgets * GRAM,
-                 all_grams[order], item[order], place[order], table)
+    return Index([n for n, _, _ in found], [t for _, t, _ in found], budgets, telling - budgets * GRAM,
+                 all_grams[order], item[order], place[order], table, whole)
 
 
 def _search(index):
@@ -132,6 +153,7 @@ def _search(index):
 
 def _occurrences(text: bytes, known: Index) -> Iterator[tuple[int, int, int, int]]:
     """Passage number, begin, end and edits of each occurrence in a text."""
+    yield from ((i, 0, len(text), 0) for i in known.whole.get(text, ()))
     grams = _grams(text)
     at = np.flatnonzero(known.table[grams >> np.uint64(64 - _TABLE_BITS)])
     if not len(at) or not len(known.grams):
@@ -141,12 +163,16 @@ def _occurrences(text: bytes, known: Index) -> Iterator[tuple[int, int, int, int
     at, low, count = at[count > 0], low[count > 0], count[count > 0]
     if not len(at):
         return
-    entry = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-    item, diagonal = known.item[entry], np.repeat(at, count) - known.place[entry]
-    width = known.budgets[item] + 1
-    band = diagonal // width
-    # Each band spans two widths and shares one with the next, so that no run of diagonals is cut.
-    keys, hits = np.unique(np.stack([np.tile(item, 2), np.concatenate([band, band - 1])]), axis=1, return_counts=True)
+    keys, hits = np.zeros((2, 0), np.int64), np.zeros(0, np.int64)
+    for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(count) // _COUNTED)) + 1):
+        some = count[part]
+        entry = np.repeat(low[part] - np.concatenate([[0], np.cumsum(some)[:-1]]), some) + np.arange(some.sum())
+        item, diagonal = known.item[entry], np.repeat(at[part], some) - known.place[entry]
+        band = diagonal // (known.budgets[item] + 1)
+        # Each band spans two widths and shares one with the next, so that no run of diagonals is cut.
+        more, times = np.unique(np.stack([np.tile(item, 2), np.concatenate([band, band - 1])]), axis=1, return_counts=True)
+        keys, one_of = np.unique(np.concatenate([keys, more], axis=1), axis=1, return_inverse=True)
+        hits = np.bincount(one_of.ravel(), np.concatenate([hits, times]), minlength=keys.shape[1]).astype(np.int64)
     best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
     for i, b in keys[:, hits >= known.needed[keys[0]]].T.tolist():
         budget, passage = int(known.budgets[i]), known.texts[i]

@@ -1,6 +1,7 @@
 """Leaks found equal those of a plain edit-distance search."""
 
 import random
+import time
 
 import numpy as np
 
@@ -43,6 +44,29 @@ def test_leaks_equal_brute_force(spark):
         assert best_edits(dc._plain(dict(items)[r.item_id]), dc._plain(texts[r.doc_id])[r.begin:r.end]) <= r.edits
 
 
+def test_lines_to_fill_in_take_no_time(monkeypatch):
+    """Made-up questions with gaps against texts of nothing but gaps, and against one that holds a question."""
+    questions = [(i, dc._plain(f"Question {i}: the river {i * 7919 % 1000} flows into {'_' * 40} near {'. ' * 20}")) for i in range(1000)]
+    index = dc._index(questions)
+    start = time.monotonic()
+    assert not list(dc._occurrences(b"_" * 100_000, index)) + list(dc._occurrences(b". " * 50_000, index))
+    # Questions that differ in a number or two are found with edits.
+    found = dc._occurrences(b"_" * 50_000 + questions[5][1] + b" _" * 9_000, index)
+    assert (5, 50_000, 0) in {(index.names[i], begin, edits) for i, begin, _, edits in found}
+    assert time.monotonic() - start < 5
+    text = b" ".join(t for _, t in questions[:40])
+    whole = sorted(dc._occurrences(text, index))
+    monkeypatch.setattr(dc, "_COUNTED", 1000)
+    assert sorted(dc._occurrences(text, index)) == whole and len(whole) >= 40
+
+
+def test_passages_that_say_little_count_as_whole_texts(spark):
+    items = spark.createDataFrame([(1, "Yes."), (2, "_" * 30), (3, "yes.")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " YES. "), (2, "Yes. And more."), (3, "_" * 30), (4, "_" * 31)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in dc.leaks(docs, items).collect()} == {(1, 1), (1, 3), (3, 2)}
+    assert sorted(r.doc_id for r in dc.without_leaks(docs, items).collect()) == [2, 4]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
