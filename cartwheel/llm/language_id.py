@@ -82,7 +82,8 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     idf = np.log((1 + counts[-1]) / (1 + counts[:-1])).astype(np.float32) + np.float32(1)
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000))
-    sample = known.join(sizes, "lang").where(draw * F.col("n") < SAMPLE_PER_LANGUAGE * 1_000_000).select("lang", "text", draw.alias("draw"), F.lit(1).alias("part"))
+    # One row per language: small enough for every task, so that only sampled texts move.
+    sample = known.join(F.broadcast(sizes), "lang").where(draw * F.col("n") < SAMPLE_PER_LANGUAGE * 1_000_000).select("lang", "text", draw.alias("draw"), F.lit(1).alias("part"))
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"model": [pickle.dumps(fit_sample(frame.sort_values(["draw", "text"]), idf))]})
