@@ -5,11 +5,12 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Callable
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.session import prepare, shared_dir
+from cartwheel.session import prepare, setting, shared_dir
 
 # Rows per Arrow batch sent to Python: texts can be long, so batches stay short.
 ARROW_ROWS = 512
@@ -28,21 +29,19 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/cartwheel/corpus/{name}-{uuid.uuid4().hex}"
 
 
-def written(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` as Parquet in the shared folder and read it back, which cuts its lineage.
+@contextmanager
+def shuffles_freed(spark: SparkSession):
+    """Shuffle files behind a write go once it is done, so a job of many steps holds those of one step at a time."""
+    with setting(spark, _FREE_SHUFFLES, "true"):
+        yield
 
-    The shuffle files behind it go once it is written, so a job of many steps
-    holds those of one step at a time.
-    """
-    spark = frame.sparkSession
-    path = new_folder(spark, name)
-    before = spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` as Parquet in the shared folder and read it back, which cuts its lineage."""
+    path = new_folder(frame.sparkSession, name)
+    with shuffles_freed(frame.sparkSession):
         frame.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def merge_arrays(parts: DataFrame, add: Callable[[np.ndarray, np.ndarray], np.ndarray],

@@ -22,11 +22,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import new_folder, start
+from cartwheel.llm.tables import new_folder, shuffles_freed, start
 
 # Equal payloads of at least this many bytes are stored once.
 REVISIT_BYTES = 100
 BLOCK_CAPTURES = 3000
+# Records are read in stretches of about this many bytes of a file, and so many bytes by a task.
+STRETCH_BYTES, TASK_BYTES = 8 << 20, 64 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CAPTURE = "url_key string, file string, offset long, length long"
 _RECORD = ("page_id string, url string, record_type string, record_id string, refers_to_id string, "
@@ -51,7 +53,8 @@ def write_archives(pages: DataFrame, id_column: str = "page_id", url_column: str
              .agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
     rows = rows.join(first, "digest", "left")
     revisit = F.coalesce(F.col("first_id") != F.col("id"), F.col("first_id").isNotNull())
-    rows.select(_record(revisit, date).alias("value")).write.option("lineSep", "\n").text(folder)
+    with shuffles_freed(spark):
+        rows.select(_record(revisit, date).alias("value")).write.option("lineSep", "\n").text(folder)
     return folder
 
 
@@ -105,8 +108,9 @@ def write_index(spark: SparkSession, archives: str, folder: str | None = None) -
     # The salt spreads a URL captured very often over several ranges.
     captures = files.mapInPandas(scan, _CAPTURE)
     schema = "first_key string, last_key string, captures binary"
-    (captures.repartitionByRange("url_key", "file", "offset").sortWithinPartitions("url_key", "file", "offset")
-     .mapInPandas(pack, schema).write.parquet(folder))
+    with shuffles_freed(spark):
+        (captures.repartitionByRange("url_key", "file", "offset").sortWithinPartitions("url_key", "file", "offset")
+         .mapInPandas(pack, schema).write.parquet(folder))
     return spark.read.schema(schema).parquet(folder)
 
 
@@ -182,8 +186,11 @@ def read_records(captures: DataFrame) -> DataFrame:
                     rows = [_parsed(file.read_at(int(n), int(o))) for o, n in zip(group["offset"], group["length"])]
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in _RECORD.split(", ")])
 
-    # One task reads a file from front to back; files are of similar size.
-    return captures.repartition("file").mapInPandas(read, _RECORD)
+    # A task reads stretches of files from front to back. Captures are small, their records are not,
+    # so the number of tasks follows the records' bytes.
+    size = captures.agg(F.sum("length")).first()[0] or 0
+    tasks = max(captures.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    return (captures.repartition(tasks, "file", F.floor(F.col("offset") / STRETCH_BYTES)).mapInPandas(read, _RECORD))
 
 
 def _parsed(record: bytes) -> tuple:
