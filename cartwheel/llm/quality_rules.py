@@ -165,7 +165,8 @@ def only_kept(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     # Text key and host are never NULL; they spread the rows, and the id is compared with NULL as a value.
     same = ((F.xxhash64(_text(text_column)) == F.col("_text_key")) & (_host(host_column) == F.col("_host"))
             & F.col(id_column).eqNullSafe(F.col("_id")))
-    kept = docs.join(verdicts, same, "left").where(F.coalesce("_kept", F.lit(True)))
+    # The slim verdicts are hashed, so that whole texts need no sorting.
+    kept = docs.join(verdicts.hint("shuffle_hash"), same, "left").where(F.coalesce("_kept", F.lit(True)))
     kept = kept.withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split(text_column, "\n", -1)))
     places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     left = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
