@@ -33,8 +33,12 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
     named = docs.withColumn("_row", row)
     classes = jaccard_classes(named, id_column="_row", words=5, similarity=(80, 100))
-    copies = classes.where("component_id <> _row").select("_row").distinct()
-    return named.join(copies, "_row", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    rows = written(classes.groupBy("_row").agg(F.max(F.col("component_id") != F.col("_row")).alias("copy"), F.count("*").alias("times"))
+                   .where("copy OR times > 1"), "copies")
+    # Slim rows are hashed, and only repeated rows are grouped: whole texts need no sorting.
+    single = named.join(rows.hint("shuffle_hash"), "_row", "left_anti")
+    repeated = named.join(rows.where("NOT copy").hint("shuffle_hash"), "_row", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
