@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 # Version of the stored-table layout; a new version starts from empty tables
 # and checkpoints instead of reading ones written in an older layout.
-LAYOUT_VERSION = 5
+LAYOUT_VERSION = 6
 
 # Settings the jobs rely on: UTC for every date and time, AQE for runtime
 # re-planning of joins and skewed partitions.
