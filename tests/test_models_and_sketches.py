@@ -128,6 +128,38 @@ def test_recommendations_skip_reviewed_products(spark, small_dir):
     assert per_user.filter((F.col("n") > 10) | (F.col("n") != F.col("top"))).count() == 0
 
 
+def test_best_products_equal_all_pairs_though_few_are_scored(spark, monkeypatch):
+    import numpy as np
+    from cartwheel.operators import models
+    monkeypatch.setattr(models, "_BLOCK", 40)
+    scored = spark.sparkContext.accumulator(0)
+    score_block = models._score_block
+
+    def counted(top):
+        score = score_block(top)
+
+        def count(users, products):
+            scored.add(len(users) * len(products))
+            return score(users, products)
+        return count
+
+    monkeypatch.setattr(models, "_score_block", counted)
+    random = np.random.default_rng(3)
+    users, products = random.random((90, 3)), random.random((400, 3)) * random.random((400, 1)) ** 2
+    reviewed = [random.choice(400, n % 7 + 1, replace=False) for n in range(89)] + [np.arange(395)]
+    users, products = users.astype("float32"), products.astype("float32")
+    found = models.best_products(
+        spark.createDataFrame([(u, users[u].tolist(), reviewed[u].tolist()) for u in range(90)],
+                              "u int, factors array<float>, reviewed array<int>"),
+        spark.createDataFrame([(p, products[p].tolist()) for p in range(400)], "p int, factors array<float>"), 10).collect()
+    scores = users @ products.T
+    for u in range(90):
+        scores[u, reviewed[u]] = -1
+    expected = {(u, r + 1, int(p)) for u in range(90) for r, p in enumerate(np.argsort(-scores[u])[:10]) if scores[u, p] >= 0}
+    assert {(r.u, r["rank"], r.p) for r in found} == expected
+    assert scored.value < 90 * 400 / 2
+
+
 def test_churn_scores_are_probabilities(spark, small_dir):
     rows = reports.churn_prediction(spark, small_dir).collect()
     assert rows
