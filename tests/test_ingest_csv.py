@@ -53,3 +53,18 @@ def test_names_with_pattern_characters_load_their_own_file(spark, scratch_dir):
     expected = sorted(["first", *(n.removesuffix(".csv").replace("c{x,y}", "c") for n in names)])
     assert sorted(r.id for r in load(spark, scratch_dir)) == expected
     assert len(load(spark, scratch_dir)) == len(expected)
+
+
+def test_many_files_are_listed_in_few_tasks(spark, scratch_dir):
+    for n in range(150):
+        put(scratch_dir, f"{n:03d}.csv", f"id\n{n}\n")
+    paths = f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    with csv_ingest.listing_threshold_set(spark, 20):
+        assert spark.read.text([f"{scratch_dir}/in/{n:03d}.csv" for n in range(150)]).count() == 300
+    jobs = [tracker.getJobInfo(j) for j in set(tracker.getJobIdsForGroup(None)) - before]
+    tasks = [tracker.getStageInfo(s).numTasks for job in jobs for s in job.stageIds if tracker.getStageInfo(s)]
+    assert jobs and max(tasks) < 150
+    csv_ingest.ingest_csv_incremental(spark, f"{scratch_dir}/in", *paths)
+    assert csv_ingest.read_bronze(spark, *paths).count() == 150
