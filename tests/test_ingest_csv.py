@@ -68,3 +68,16 @@ def test_many_files_are_listed_in_few_tasks(spark, scratch_dir):
     assert jobs and max(tasks) < 150
     csv_ingest.ingest_csv_incremental(spark, f"{scratch_dir}/in", *paths)
     assert csv_ingest.read_bronze(spark, *paths).count() == 150
+
+
+def test_files_of_a_batch_are_looked_up_without_a_job(spark, scratch_dir):
+    for n in range(50):
+        put(scratch_dir, f"{n:03d}.csv", f"id\n{n}\n")
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup(None))
+    with csv_ingest.listing_threshold_set(spark, 20), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(csv_ingest, "_LOOKUP_FILES", 15)
+        rows = csv_ingest.read_csv_files(spark, [f"{scratch_dir}/in/{n:03d}.csv" for n in range(50)],
+                                         csv_ingest.text_schema(["id"]))
+    assert len(tracker.getJobIdsForGroup(None)) == before
+    assert sorted(r.id for r in rows.collect()) == sorted(str(n) for n in range(50))
