@@ -51,16 +51,25 @@ def orphan_references(tables: Mapping[str, DataFrame], relations=RELATIONS) -> D
     return union_all(parts)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """The rows with equal ones in one partition, in eight times as many partitions as before.
+
+    Grouping mostly distinct rows where they are read holds a whole file split in
+    memory.  After this, a task groups only a fraction of one, however large the input.
+    """
+    return rows.repartition(8 * rows.rdd.getNumPartitions(), *rows.columns)
+
+
 def duplicate_keys(raw: DataFrame, table_name: str, key: str, ignore: Sequence[str] = ("_source_file",)) -> DataFrame:
     """Row count, NULL keys, distinct and repeated keys, and fully repeated rows of one table."""
-    per_key = raw.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    per_key = spread(raw.select(key)).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     key_stats = per_key.agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(F.col(key).isNull(), F.col("n"))).alias("null_keys"),
         F.count(F.col(key)).alias("distinct_keys"),
         F.count_if(F.col(key).isNotNull() & (F.col("n") > 1)).alias("repeated_keys"))
     cols = [c for c in raw.columns if c not in ignore]
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(F.count(F.lit(1))).scalar()
+    distinct_rows = spread(raw.select(*cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(F.count(F.lit(1))).scalar()
     return (key_stats.withColumn("distinct_rows", distinct_rows)
             .select(F.lit(table_name).alias("table_name"),
                     F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
