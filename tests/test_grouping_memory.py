@@ -13,7 +13,8 @@ def test_equal_rows_meet_in_one_of_more_partitions(spark):
     rows = spark.range(0, 600, 1, 3).select((F.col("id") % 200).alias("a"), F.lit(None).cast("string").alias("b"))
     spread = hygiene.spread(rows)
     assert spread.rdd.getNumPartitions() == 24
-    places = spread.groupBy("a", "b").agg(F.count_distinct(F.spark_partition_id()).alias("n"), F.count("*").alias("rows"))
+    places = (spread.withColumn("place", F.spark_partition_id()).groupBy("a", "b")
+              .agg(F.count_distinct("place").alias("n"), F.count("*").alias("rows")))
     assert {(r.n, r["rows"]) for r in places.collect()} == {(1, 3)}
 
 
