@@ -29,6 +29,8 @@ REVISIT_BYTES = 100
 BLOCK_CAPTURES = 3000
 # Records are read in stretches of about this many bytes of a file, and so many bytes by a task.
 STRETCH_BYTES, TASK_BYTES = 8 << 20, 64 << 20
+# Pages are written in this many shares, so that only one share's texts lie in shuffle files at a time.
+SHARES = 4
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CAPTURE = "url_key string, file string, offset long, length long"
 _RECORD = ("page_id string, url string, record_type string, record_id string, refers_to_id string, "
@@ -48,14 +50,22 @@ def write_archives(pages: DataFrame, id_column: str = "page_id", url_column: str
     folder = folder or new_folder(spark, "warc")
     html = F.coalesce(F.col(html_column).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).cast("string").alias("url"), html.alias("html"))
+    # Equal payloads are in one share.
+    for share in range(SHARES):
+        records = _records(rows.where(F.pmod(F.xxhash64("html"), F.lit(SHARES)) == share), date)
+        with shuffles_freed(spark):
+            records.write.mode("append" if share else "errorifexists").option("lineSep", "\n").text(folder)
+    return folder
+
+
+def _records(rows: DataFrame, date: str) -> DataFrame:
+    """A record per row, in the column value; the first of equal payloads is looked for in these rows."""
     rows = rows.withColumn("digest", F.sha2("html", 256))
     first = (rows.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest")
              .agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
     rows = rows.join(first, "digest", "left")
     revisit = F.coalesce(F.col("first_id") != F.col("id"), F.col("first_id").isNotNull())
-    with shuffles_freed(spark):
-        rows.select(_record(revisit, date).alias("value")).write.option("lineSep", "\n").text(folder)
-    return folder
+    return rows.select(_record(revisit, date).alias("value"))
 
 
 def _record(revisit: Column, date: str) -> Column:

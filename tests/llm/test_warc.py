@@ -1,5 +1,7 @@
 """Archives round-trip, revisits refer to the first equal page, and the index finds URLs."""
 
+import glob
+
 from cartwheel.llm import warc
 
 
@@ -26,3 +28,14 @@ def test_round_trip_and_search(spark):
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.find_captures(warc.write_index(spark, warc.write_archives(frame))).count() == 0
+
+
+def test_pages_are_written_in_shares_that_keep_equal_payloads_together(spark):
+    frame = spark.createDataFrame([(i, "u", str(i % 40) * 100) for i in range(80)], "page_id long, url string, html string")
+    folder = warc.write_archives(frame)
+    # A part file is named after its number and the write that made it.
+    writes = {path.split("/part-")[1][6:42] for path in glob.glob(folder.removeprefix("file:") + "/part-*")}
+    assert len(writes) == warc.SHARES > 1
+    records = warc.read_records(warc.find_captures(warc.write_index(spark, folder))).collect()
+    assert {int(r.page_id) for r in records if r.record_type == "response"} == set(range(40))
+    assert len(records) == 80
