@@ -18,15 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     so a node with very many links is no single task's work.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    before = None
     while True:
         edges = written(_small_star(_large_star(edges)), "components")
-        # Roots are final when no node is both a child and a parent and each child has one parent.
-        state = edges.agg(F.count("*"), F.sum(F.hash("u", "v").cast("long"))).first()
-        if state == before:
+        if _settled(edges):
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
                 edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
-        before = state
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether each child has one parent and no parent is a child: then the parents are the roots."""
+    ends = edges.select("u", F.lit(1).alias("parents"), F.lit(0).alias("children")).unionByName(
+        edges.select(F.col("v").alias("u"), F.lit(0).alias("parents"), F.lit(1).alias("children")))
+    nodes = ends.groupBy("u").agg(F.sum("parents").alias("parents"), F.max("children").alias("children"))
+    return nodes.agg(F.count_if(F.expr("parents + children > 1"))).first()[0] == 0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
