@@ -25,9 +25,13 @@ def touch_counts(placed: DataFrame, visits: DataFrame, days: int = 30) -> DataFr
     order's window are counted: those of earlier hours from hourly totals, the
     rest within the one hour.  So the largest sort is one account's hour, and
     totals grow with time, not with traffic.
+
+    Both groupings are dealt to eight times as many tasks as there are file splits
+    of visits, so that what a task holds does not grow with the tables.
     """
-    seen = (visits.select("visit_id", "user_id", "visit_time", "channel").distinct()
-            .dropna(subset=["user_id", "visit_time"])
+    tasks = max(1, 8 * visits.rdd.getNumPartitions())
+    seen = (visits.select("visit_id", "user_id", "visit_time", "channel").dropna(subset=["user_id", "visit_time"])
+            .repartition(tasks, "user_id", "channel", "visit_time").distinct()
             .groupBy("user_id", "channel", F.col("visit_time").alias("at")).agg(F.count("*").alias("visits")))
     used = seen.select("user_id", "channel").distinct()
     # At equal times, a window's start comes before the visits and its end after them.
@@ -35,7 +39,7 @@ def touch_counts(placed: DataFrame, visits: DataFrame, days: int = 30) -> DataFr
     last = F.struct(F.col("ordered_at").alias("at"), F.lit(2).alias("place"), F.lit(1).alias("sign"))
     ends = placed.join(used, "user_id").select("order_id", "user_id", "channel", F.inline(F.array(first, last)))
     marks = (seen.withColumn("place", F.lit(1)).unionByName(ends, allowMissingColumns=True)
-             .withColumn("hour", F.date_trunc("hour", "at")))
+             .withColumn("hour", F.date_trunc("hour", "at")).repartition(tasks, "user_id", "channel", "hour"))
     in_hour = Window.partitionBy("user_id", "channel", "hour").orderBy("at", "place")
     counted = (marks.withColumn("in_hour", F.coalesce(F.sum("visits").over(in_hour), F.lit(0)))
                .filter(F.col("sign").isNotNull()).drop("visits", "at", "place"))
