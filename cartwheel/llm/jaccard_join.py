@@ -13,7 +13,8 @@ least a given similarity:
 3. *Windows.*  A boundary document, outside the ball, is compared only with members whose
    distance to the pivot differs by at most the link distance (triangle inequality).
 4. *Recursion.*  Boundary documents get pivots of their own for ``levels`` levels;
-   what then remains is compared pair by pair.
+   what then remains is compared pair by pair, first by sketches of a bit or two per
+   shingle: only pairs that these leave open need their full sets.
 
 Every filter is a necessary condition for a link, so no link is lost.  The shingle
 order comes from a fixed-size table of counts over all documents: its errors
@@ -58,7 +59,8 @@ def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = written(_members(fronts), "regions")
     links, seen = None, None
     for level in range(levels + 1):
-        pairs = _pivot_pairs(members, part, whole) if level < levels else _remaining_pairs(members, part, whole)
+        pairs = (_pivot_pairs(members, part, whole) if level < levels
+                 else _alike(_remaining_pairs(members, part, whole), fronts, part, whole))
         compared = written(compared_sets(texts, pairs, words), "distances")
         linked = compared.where(_linked("shared", "n_a", "n_b", part, whole)).select("a", "b")
         links = linked if links is None else links.unionByName(linked)
@@ -80,7 +82,7 @@ def _linked(shared: str, n_a: str, n_b: str, part: int, whole: int):
 
 
 def _fronts(texts: DataFrame, words: int, part: int, whole: int) -> DataFrame:
-    """Per row: set size, set key, and the rarest shingles that any linked document must share one of.
+    """Per row: set size, set key, sketch, and the rarest shingles that any linked document must share one of.
 
     ``density`` is their mean count, in hundredths: highest for the text in the
     middle of a group of near copies, which has no shingles of its own.
@@ -102,7 +104,7 @@ def _fronts(texts: DataFrame, words: int, part: int, whole: int) -> DataFrame:
     def front(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared_counts.value
         for batch in batches:
-            sizes, keys, densities, anchors = [], [], [], []
+            sizes, keys, densities, sketches, anchors = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 common = table[shingles >> bits]
                 length = len(shingles) - -(-part * len(shingles) // whole) + 1 if len(shingles) else 0
@@ -110,24 +112,57 @@ def _fronts(texts: DataFrame, words: int, part: int, whole: int) -> DataFrame:
                 sizes.append(len(shingles))
                 keys.append(set_key(shingles))
                 densities.append(int(100 * common[order].sum(dtype=np.int64) // length) if length else 0)
+                sketches.append(sketch(shingles))
                 anchors.append(shingles[order].view(np.int64))
             ends = np.cumsum([0, *map(len, anchors)], dtype=np.int32)
             flat = pa.array(np.concatenate(anchors) if anchors else np.zeros(0, np.int64))
             yield pa.record_batch(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(densities, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), flat)],
-                names=["id", "n_shingles", "key", "density", "anchors"])
+                 pa.array(densities, pa.int64()), pa.array(sketches, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends), flat)],
+                names=["id", "n_shingles", "key", "density", "sketch", "anchors"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(front, f"id {kind}, n_shingles long, key long, density long, anchors array<long>")
+    return texts.mapInArrow(front, f"id {kind}, n_shingles long, key long, density long, sketch binary, anchors array<long>")
+
+
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each of one to two slots per shingle, whether an odd number of the set's shingles falls into it."""
+    slots = 1 << max(3, (len(shingles) - 1).bit_length())
+    filled = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((filled & 1).astype(bool)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Two sets with these sketches differ in at least so many shingles: each slot that differs needs one."""
+    short, long = sorted((np.frombuffer(x, dtype=np.uint8) for x in (a, b)), key=len)
+    while len(long) > len(short):
+        long = long[:len(long) // 2] ^ long[len(long) // 2:]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
+def _alike(pairs: DataFrame, fronts: DataFrame, part: int, whole: int) -> DataFrame:
+    """The pairs whose sketches differ in no more shingles than a link allows."""
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, first, second = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            kept = [least_difference(x, y) * (whole + part) <= n * (whole - part) for n, x, y in zip(sizes, first, second)]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    sketches = fronts.groupBy("key").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    first, second = (sketches.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+                     for x in "ab")
+    both = pairs.join(first, "a").join(second, "b").select("a", "b", F.expr("n_a + n_b"), "sketch_a", "sketch_b")
+    return both.mapInArrow(alike, "a long, b long")
 
 
 def _members(fronts: DataFrame) -> DataFrame:
     """Regions of at least two different sets: anchor, key, place of the anchor, set size, density."""
     placed = fronts.select("key", "n_shingles", "density", F.posexplode("anchors").alias("place", "anchor"))
-    shared = (placed.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-              .where("low <> high").select("anchor"))
-    return (placed.join(shared, "anchor", "left_semi")
+    # Written first, so that the shuffle files behind it are gone before all anchors are dealt again.
+    shared = written(placed.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                     .where("low <> high").select("anchor"), "shared")
+    return (placed.join(shared.hint("merge"), "anchor", "left_semi")
             .groupBy("anchor", "key").agg(F.min("place").alias("place"), F.min("n_shingles").alias("n"),
                                           F.min("density").alias("density"))
             .withColumn("ball", F.lit(None).cast("long")).withColumn("pivot", F.lit(None).cast("long"))

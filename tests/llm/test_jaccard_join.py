@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from cartwheel.llm.jaccard_join import jaccard_classes
+from cartwheel.llm import jaccard_join
+from cartwheel.llm.jaccard_join import jaccard_classes, least_difference, sketch
 
 
 def brute_force(docs, words, part, whole):
@@ -41,3 +43,26 @@ def test_classes_equal_all_pairs(spark, words, part, levels):
 
 def test_empty_table(spark):
     assert jaccard_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_full_sets_are_compared_only_where_sketches_allow_a_link(spark, monkeypatch):
+    # Made-up texts: each two share a rare beginning, but go on with different common passages.
+    words = lambda name, count: " ".join(f"{name}_{i}" for i in range(count))
+    texts = [f"{words(f'rare{k}', 20)} {words(passage, 60)}" for k in range(8) for passage in ("one", "two")]
+    texts += [words("copy", 90), words("copy", 91)]
+    compared, compare = [], jaccard_join.compared_sets
+    monkeypatch.setattr(jaccard_join, "compared_sets", lambda docs, pairs, n: (compared.append(pairs.count()), compare(docs, pairs, n))[1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_classes(docs, words=4, similarity=(85, 100), levels=0).collect()}
+    assert got == {i: min(i, 16) for i in range(18)}
+    assert compared == [1]
+
+
+@pytest.mark.parametrize("sizes", [(1, 1), (5, 90), (60, 70), (1000, 1030), (3000, 3000)])
+def test_sketches_never_overstate_a_difference(sizes):
+    pick = np.random.default_rng(sizes[1])
+    pool = pick.integers(0, 1 << 64, size=sizes[1] + 40, dtype=np.uint64)
+    for _ in range(20):
+        a, b = (np.unique(pick.choice(pool, size, replace=False)) for size in sizes)
+        assert least_difference(sketch(a), sketch(b)) <= len(np.setxor1d(a, b))
+        assert least_difference(sketch(a), sketch(a)) == 0
