channel_attribution: let orders meet only the channels of their own window

Symptom: The job wrote 745 MB to shuffles for 32 MB of visits and orders, and read 759 MB.
Evidence: Each order was copied twice for every channel its buyer had ever used, and these 3.3 million rows were shuffled again for the hourly totals, the running counts and the join of both.
Fix: Whole hours of visits are added up once per hour in which an account orders. Single visits are only counted in the hours where a window starts and ends, for the channels seen there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1333 -> 876 s, shuffle 7.84 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.78 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 537 -> 210 MB; at 6 GB of input CPU 6176 -> 2898 s, shuffle 48.05 -> 14.66 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 4.65 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 403 -> 570 MB; with hot keys, at 1 GB of input CPU 1173 -> 746 s, shuffle 7.42 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.76 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 202 MB.

@@ -21,36 +21,48 @@ def touch_counts(placed: DataFrame, visits: DataFrame, days: int = 30) -> DataFr
 
     Returns (order_id, user_id, channel, touches), without zeros.  Orders and
     visits never meet in pairs, which would multiply for an automated account
-    that makes many of both.  Instead, the visits before each end of an
-    order's window are counted: those of earlier hours from hourly totals, the
-    rest within the one hour.  So the largest sort is one account's hour, and
-    totals grow with time, not with traffic.
-
-    Both groupings are dealt to eight times as many tasks as there are file splits
-    of visits, so that what a task holds does not grow with the tables.
+    that makes many of both.  Instead, whole hours of visits are added up once
+    per hour in which an account orders, and single visits are only counted
+    within the hours where a window starts and ends.  So the largest sort is one
+    account's hour, and totals grow with time, not with traffic.  Orders meet
+    only the channels that their own window holds, not all that an account used.
+
+    Visits are dealt to eight times as many tasks as they have file splits, so
+    that what a task holds does not grow with the tables.
     """
     tasks = max(1, 8 * visits.rdd.getNumPartitions())
-    seen = (visits.select("visit_id", "user_id", "visit_time", "channel").dropna(subset=["user_id", "visit_time"])
-            .repartition(tasks, "user_id", "channel", "visit_time").distinct()
-            .groupBy("user_id", "channel", F.col("visit_time").alias("at")).agg(F.count("*").alias("visits")))
-    used = seen.select("user_id", "channel").distinct()
-    # At equal times, a window's start comes before the visits and its end after them.
-    first = F.struct((F.col("ordered_at") - F.expr(f"INTERVAL {days} DAYS")).alias("at"), F.lit(0).alias("place"), F.lit(-1).alias("sign"))
-    last = F.struct(F.col("ordered_at").alias("at"), F.lit(2).alias("place"), F.lit(1).alias("sign"))
-    ends = placed.join(used, "user_id").select("order_id", "user_id", "channel", F.inline(F.array(first, last)))
-    marks = (seen.withColumn("place", F.lit(1)).unionByName(ends, allowMissingColumns=True)
-             .withColumn("hour", F.date_trunc("hour", "at")).repartition(tasks, "user_id", "channel", "hour"))
-    in_hour = Window.partitionBy("user_id", "channel", "hour").orderBy("at", "place")
-    counted = (marks.withColumn("in_hour", F.coalesce(F.sum("visits").over(in_hour), F.lit(0)))
-               .filter(F.col("sign").isNotNull()).drop("visits", "at", "place"))
-    earlier = Window.partitionBy("user_id", "channel").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (marks.groupBy("user_id", "channel", "hour").agg(F.sum("visits").alias("visits"))
-              .select(F.col("user_id").alias("_user"), F.col("channel").alias("_channel"), F.col("hour").alias("_hour"),
-                      F.coalesce(F.sum("visits").over(earlier), F.lit(0)).alias("before")))
-    same = ((F.col("user_id") == F.col("_user")) & (F.col("hour") == F.col("_hour"))
-            & F.col("channel").eqNullSafe(F.col("_channel")))
-    return (counted.join(totals, same).groupBy("order_id", "user_id", "channel")
-            .agg(F.sum(F.col("sign") * (F.col("before") + F.col("in_hour"))).alias("touches"))
+    length = F.expr(f"INTERVAL {days} DAYS")
+    order_hour = F.date_trunc("hour", "ordered_at").alias("hour")
+    visits = (visits.select("visit_id", "user_id", F.col("visit_time").alias("at"), "channel").dropna(subset=["user_id", "at"])
+              .withColumn("hour", F.date_trunc("hour", "at")))
+    seen = visits.repartition(tasks, "user_id", "channel", "hour").distinct()
+
+    # Whole hours, from the one where the window starts to the last before the order's own.
+    # Periods are longer than windows, so these hours lie in the order's period or the one before.
+    period = F.floor(F.unix_seconds("hour") / (86400 * (days + 1)))
+    asked = (placed.select("user_id", order_hour).distinct().withColumn("period", F.explode(F.array(period - 1, period)))
+             .repartition(tasks, "user_id", "period"))
+    totals = (seen.groupBy("user_id", "channel", "hour").agg(F.count("*").alias("touches"))
+              .select("user_id", period.alias("period"), F.col("hour").alias("visited"), "channel", "touches"))
+    whole = (asked.join(totals, ["user_id", "period"])
+             .filter((F.col("visited") >= F.col("hour") - length) & (F.col("visited") < F.col("hour")))
+             .groupBy("user_id", "period", "hour", "channel").agg(F.sum("touches").alias("touches")))
+    in_whole_hours = placed.select("order_id", "user_id", order_hour).join(whole, ["user_id", "hour"])
+
+    # Less the visits before the window's start in its hour, plus those up to the order in its own hour.
+    # Visits have sign 0: at equal times, a window's start comes before them and its end after them.
+    start = F.struct((F.col("ordered_at") - length).alias("at"), F.lit(-1).alias("sign"))
+    end = F.struct(F.col("ordered_at").alias("at"), F.lit(1).alias("sign"))
+    ends = placed.select("order_id", "user_id", F.inline(F.array(start, end))).withColumn("hour", F.date_trunc("hour", "at"))
+    channels = visits.select("user_id", "hour", "channel").repartition(tasks, "user_id", "hour").distinct()
+    marks = seen.select("user_id", "channel", "hour", "at", F.lit(0).alias("sign")).unionByName(
+        ends.join(channels, ["user_id", "hour"]).repartition(tasks, "user_id", "channel", "hour"), allowMissingColumns=True)
+    so_far = Window.partitionBy("user_id", "channel", "hour").orderBy("at", "sign")
+    at_ends = marks.withColumn("touches", F.col("sign") * F.count_if(F.col("sign") == 0).over(so_far)).filter(F.col("touches") != 0)
+
+    columns = ["order_id", "user_id", "channel", "touches"]
+    return (in_whole_hours.select(columns).unionByName(at_ends.select(columns))
+            .groupBy("order_id", "user_id", "channel").agg(F.sum("touches").alias("touches"))
             .filter(F.col("touches") > 0))
 
 

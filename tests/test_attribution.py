@@ -11,7 +11,8 @@ from collections import Counter
 
 import pytest
 
-from cartwheel.operators.attribution import channel_attribution
+from cartwheel.operators.attribution import channel_attribution, touch_counts
+from tests.plans import shuffled_rows
 
 START = dt.datetime(2024, 1, 1)
 CHANNELS = ["email", "social", None, "untracked"]
@@ -64,3 +65,22 @@ def test_without_visits_every_order_is_untracked(tables):
     _, _, order_rows, visit_rows = tables
     assert [(r.channel, r.touches) for r in channel_attribution(order_rows, visit_rows.limit(0)).collect()] == [("untracked", 0)]
     assert channel_attribution(order_rows.limit(0), visit_rows).count() == 0
+
+
+def test_orders_meet_only_channels_of_their_window(spark):
+    """Channels that an account used at other times send no rows between tasks for each of its orders."""
+    visits = spark.range(200).selectExpr("string(id) AS visit_id", "'u' AS user_id", "timestamp '2023-01-01' AS visit_time", "'c' || id AS channel")
+    placed = spark.range(200).selectExpr("string(id) AS order_id", "'u' AS user_id", "timestamp '2024-01-01' AS ordered_at")
+    touches = touch_counts(placed, visits)
+    assert touches.collect() == []
+    assert shuffled_rows(touches) < 5000
+
+
+def test_windows_end_on_the_second_and_may_cross_any_hour(spark):
+    at = dt.datetime(2024, 3, 1, 10, 30)
+    month = dt.timedelta(days=30)
+    second = dt.timedelta(seconds=1)
+    times = [at - month - second, at - month, at - month + second, at - month + dt.timedelta(hours=1), at - dt.timedelta(hours=1), at, at + second]
+    visits = spark.createDataFrame([(None, "u", t, None) for t in [*times, at]], "visit_id string, user_id string, visit_time timestamp, channel string")
+    placed = spark.createDataFrame([("o", "u", at), ("p", "u", at - month), ("q", "v", at)], "order_id string, user_id string, ordered_at timestamp")
+    assert {tuple(r) for r in touch_counts(placed, visits).collect()} == {("o", "u", None, 5), ("p", "u", None, 2)}
