@@ -22,8 +22,9 @@ def in_force(rows: DataFrame, key: str, day: Column, history: DataFrame, values:
     it starts is never in force.  The values are NULL where no version had
     started yet, or the key or day is NULL.  Every row of ``rows`` stays once.
     """
-    asked = (rows.select(F.col(key).alias("_key"), day.alias("_day")).distinct()
-             .filter(F.col("_key").isNotNull() & F.col("_day").isNotNull()))
+    # A set of days per key meets the key's versions after one exchange; distinct pairs would take two.
+    asked = (rows.select(F.col(key).alias("_key"), day.alias("_day")).filter(F.col("_key").isNotNull() & F.col("_day").isNotNull())
+             .groupBy("_key").agg(F.collect_set("_day").alias("_days")).select("_key", F.explode("_days").alias("_day")))
     lasting = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
     started = (history.filter(F.col(key).isNotNull() & F.col("valid_from").isNotNull() & lasting)
                .select(F.col(key).alias("_key"), F.col("valid_from").alias("_day"), F.struct(*values).alias("_version")))

@@ -20,9 +20,11 @@ def order_lines_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame
     users = users_history(cleaned(spark, source_dir, "users", keep=("_source_file",)))
     lines = cleaned(spark, source_dir, "orders")
     day = F.to_date("order_date")
-    lines = in_force(lines, "product_id", day, products.withColumnRenamed("price", "list_price"),
-                     ["product_name", "category", "list_price"])
-    return in_force(lines, "user_id", day, users, ["city", "device"])
+    listed = ["product_name", "category", "list_price"]
+    # Profiles first: lines then take only city and device along to the catalogue, not long product names to the profiles.
+    located = in_force(lines, "user_id", day, users, ["city", "device"])
+    facts = in_force(located, "product_id", day, products.withColumnRenamed("price", "list_price"), listed)
+    return facts.select(*lines.columns, *listed, "city", "device")
 
 
 def _versions_sql(entity: str, key: str, values: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.current import change_history
 from cartwheel.operators.point_in_time import in_force
+from tests.plans import shuffled_rows
 
 START = dt.date(2024, 1, 1)
 
@@ -46,3 +47,13 @@ def test_later_changes_leave_lines_alone_and_empty_history_gives_null(spark):
     for files, name in ((before, "old"), (later, "old"), ([], None)):
         history = change_history(spark.createDataFrame(files, kinds), "product_id", ["name"])
         assert [tuple(r) for r in in_force(rows, "product_id", F.col("day"), history, ["name"]).collect()] == [(1, "p", START, name)]
+
+
+def test_days_of_a_key_are_sent_to_its_versions_once(spark):
+    """Per line day, only the line itself and the version found for it are moved between tasks."""
+    history = change_history(spark.createDataFrame([("p", "old", "products/2023-01-01/a.csv")], "product_id string, name string, _source_file string"),
+                             "product_id", ["name"])
+    rows = spark.range(0, 500, 1, 4).selectExpr("'p' AS product_id", "date_add(date '2024-01-01', int(id)) AS day")
+    found = in_force(rows, "product_id", F.col("day"), history, ["name"])
+    assert {r.name for r in found.collect()} == {"old"}
+    assert shuffled_rows(found) < 1100
