@@ -252,9 +252,11 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame, tolerance: fl
     Both sides are reduced to one row per order id before the full outer
     join, so the join is one-to-one whatever the number of lines or attempts.
     """
-    paid = (payments.distinct().filter(F.col("order_id").isNotNull())
-            .groupBy("order_id")
-            .agg(F.sum(F.when(F.col("payment_status") == "success", F.col("amount"))).alias("paid_amount")))
+    # Other attempts only show that the order id exists, so all of an order's become one row.
+    counts = (F.col("payment_status") == "success") & F.col("amount").isNotNull()
+    details = [F.when(counts, F.col(c)).alias(c) for c in payments.columns if c not in ("order_id", "payment_status")]
+    paid = (payments.filter(F.col("order_id").isNotNull()).select("order_id", *details).distinct()
+            .groupBy("order_id").agg(F.sum("amount").alias("paid_amount")))
     joined = order_totals(orders).join(paid, "order_id", "full")
     difference = F.col("paid_amount") - F.col("order_total")
     outcome = (F.when(F.col("has_lines").isNull(), "orphan_payment")
